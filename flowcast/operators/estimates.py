@@ -178,3 +178,76 @@ def feed_coverage(snapshot: DataFrame, movements: DataFrame) -> DataFrame:
             F.count_if(F.col("landed").isNotNull()).alias("n_landed"),
         )
     )
+
+
+# --- Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
+
+_VALID = r"CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+
+
+def _daily_sql(table: str, suffix: str) -> str:
+    return (
+        f"(SELECT *, regexp_extract(member, '[^/]*$') AS fn FROM {table}) "
+        f"WHERE regexp_full_match(fn, '[^_]+_\\d{{4}}-\\d{{2}}-\\d{{2}}\\.{suffix}\\.csv') "
+        "AND try_strptime(regexp_extract(fn, '_(\\d{4}-\\d{2}-\\d{2})\\.', 1), '%Y-%m-%d') IS NOT NULL"
+    )
+
+
+#: Typed estimate log, input-hour messages, latest message per flight and feed, fused snapshot.
+ESTIMATE_CTES = f"""
+parsed_estimates AS (
+  SELECT split_part(fn, '_', 1) AS site,
+         CASE WHEN starts_with(archive, 'test/') THEN 'test' ELSE 'train' END AS split,
+         'tfm' AS feed, coalesce(gufi, '') AS entity_id,
+         {_VALID.format(c='timestamp')} AS issued_at,
+         {_VALID.format(c='arrival_runway_estimated_time')} AS predicted_at
+  FROM {_daily_sql('tfm_track', 'TFM_track_data_set')}
+  UNION ALL
+  SELECT split_part(fn, '_', 1),
+         CASE WHEN starts_with(archive, 'test/') THEN 'test' ELSE 'train' END,
+         'tbfm', coalesce(gufi, ''),
+         {_VALID.format(c='timestamp')},
+         {_VALID.format(c='arrival_runway_sta')}
+  FROM {_daily_sql('tbfm_track', 'TBFM_data_set')}),
+input_hour_messages AS (
+  SELECT *, date_trunc('hour', issued_at) + INTERVAL 1 HOUR AS origin
+  FROM parsed_estimates WHERE issued_at IS NOT NULL AND hour(issued_at) % 4 = 0),
+latest_estimate AS (
+  SELECT site, feed, entity_id, issued_at, predicted_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY site, feed, entity_id
+                                 ORDER BY issued_at DESC, predicted_at DESC NULLS LAST) AS rn
+    FROM input_hour_messages) WHERE rn = 1),
+fused_base AS (
+  SELECT coalesce(t.site, b.site) AS site, coalesce(t.entity_id, b.entity_id) AS entity_id,
+         t.predicted_at AS tfm_arrival, t.issued_at AS tfm_timestamp,
+         b.predicted_at AS tbfm_arrival, b.issued_at AS tbfm_timestamp,
+         b.entity_id IS NOT NULL AS has_tbfm
+  FROM (SELECT * FROM latest_estimate WHERE feed = 'tfm') t
+  FULL OUTER JOIN (SELECT * FROM latest_estimate WHERE feed = 'tbfm') b
+    ON t.site = b.site AND t.entity_id = b.entity_id),
+fused_snapshot AS (
+  SELECT site, entity_id, tfm_arrival, tfm_timestamp, tbfm_arrival, tbfm_timestamp,
+         CASE WHEN has_tbfm THEN tbfm_arrival ELSE tfm_arrival END AS combined
+  FROM fused_base)"""
+
+PARSED_ESTIMATES_SQL = f"WITH {ESTIMATE_CTES} SELECT * FROM parsed_estimates"
+INPUT_HOUR_MESSAGES_SQL = f"WITH {ESTIMATE_CTES} SELECT * FROM input_hour_messages"
+LATEST_ESTIMATE_SQL = f"WITH {ESTIMATE_CTES} SELECT * FROM latest_estimate"
+FUSED_SNAPSHOT_SQL = f"WITH {ESTIMATE_CTES} SELECT * FROM fused_snapshot"
+FUSED_SNAPSHOT_NULL_FALLBACK_SQL = f"""WITH {ESTIMATE_CTES}
+SELECT site, entity_id, tfm_arrival, tfm_timestamp, tbfm_arrival, tbfm_timestamp,
+       coalesce(tbfm_arrival, tfm_arrival) AS combined FROM fused_base"""
+BLOCKED_FALLBACK_SQL = f"""WITH {ESTIMATE_CTES}
+SELECT site, entity_id, tfm_arrival, tbfm_timestamp FROM fused_base
+WHERE has_tbfm AND tbfm_arrival IS NULL AND tfm_arrival IS NOT NULL"""
+STALE_LATEST_ESTIMATES_SQL = f"""WITH {ESTIMATE_CTES}
+SELECT site, feed, entity_id, issued_at, predicted_at,
+       CAST(floor((epoch(issued_at) - epoch(predicted_at)) / 60) AS BIGINT) AS lag_min,
+       hour(predicted_at) % 4 <> 0 AS in_target
+FROM latest_estimate WHERE predicted_at IS NOT NULL AND predicted_at < issued_at"""
+LATEST_ESTIMATE_AS_OF_CYCLE_SQL = f"""WITH {ESTIMATE_CTES}
+SELECT site, feed, origin, entity_id, issued_at, predicted_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY site, feed, origin, entity_id
+                               ORDER BY issued_at DESC, predicted_at DESC) AS rn
+  FROM input_hour_messages
+  WHERE predicted_at >= origin AND predicted_at < origin + INTERVAL 3 HOUR) WHERE rn = 1"""

@@ -60,3 +60,42 @@ def daily_throughput(deduped: DataFrame) -> DataFrame:
     return deduped.groupBy("site", "split", F.to_date("event_at").alias("day"), "kind").agg(
         F.count("*").alias("n")
     )
+
+
+# --- Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
+
+_VALID = r"CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+
+#: Typed movement log, distinct movements per kind, and dense actual counts.
+MOVEMENT_CTES = f"""
+parsed_movements AS (
+  SELECT split_part(fn, '_', 1) AS site,
+         CASE WHEN starts_with(archive, 'test/') THEN 'test' ELSE 'train' END AS split,
+         coalesce(gufi, '') AS entity_id,
+         {_VALID.format(c='arrival_runway_actual_time')} AS arrived_at,
+         {_VALID.format(c='departure_runway_actual_time')} AS departed_at
+  FROM (SELECT *, regexp_extract(member, '[^/]*$') AS fn FROM runways)
+  WHERE regexp_full_match(fn, '[^_]+_\\d{{4}}-\\d{{2}}-\\d{{2}}\\.runways_data_set\\.csv')
+    AND try_strptime(regexp_extract(fn, '_(\\d{{4}}-\\d{{2}}-\\d{{2}})\\.', 1), '%Y-%m-%d') IS NOT NULL),
+dedupe_movements AS (
+  SELECT DISTINCT site, split, 'arrival' AS kind, entity_id, arrived_at AS event_at
+  FROM parsed_movements WHERE arrived_at IS NOT NULL
+  UNION
+  SELECT DISTINCT site, split, 'departure', entity_id, departed_at
+  FROM parsed_movements WHERE departed_at IS NOT NULL),
+movement_counts AS (
+  SELECT site, split, kind, time_bucket(INTERVAL 15 MINUTE, event_at) AS bucket, count(*) AS n
+  FROM dedupe_movements GROUP BY ALL),
+movement_spans AS (
+  SELECT site, split, kind, unnest(generate_series(min(bucket), max(bucket), INTERVAL 15 MINUTE)) AS bucket
+  FROM movement_counts GROUP BY site, split, kind),
+actual_counts AS (
+  SELECT s.site, s.split, s.kind, s.bucket, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+  FROM movement_spans s LEFT JOIN movement_counts c
+    ON c.site = s.site AND c.split = s.split AND c.kind = s.kind AND c.bucket = s.bucket)"""
+
+PARSED_MOVEMENTS_SQL = f"WITH {MOVEMENT_CTES} SELECT * FROM parsed_movements"
+DEDUPE_MOVEMENTS_SQL = f"WITH {MOVEMENT_CTES} SELECT * FROM dedupe_movements"
+ACTUAL_COUNTS_SQL = f"WITH {MOVEMENT_CTES} SELECT * FROM actual_counts"
+DAILY_THROUGHPUT_SQL = f"""WITH {MOVEMENT_CTES}
+SELECT site, split, CAST(event_at AS DATE) AS day, kind, count(*) AS n FROM dedupe_movements GROUP BY ALL"""

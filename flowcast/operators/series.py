@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.operators.estimates import ESTIMATE_CTES
 from flowcast.functions.times import (
     BUCKET_SECONDS,
     floor_to_bucket,
@@ -149,3 +150,32 @@ def predicted_counts_as_of_cycle(cycle_snapshot: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for name, _ in PREDICTED_SERIES],
     )
     return _with_hour_columns(target_buckets(rows)).select(*PREDICTED_COLUMNS)
+
+
+# --- Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
+
+#: Dense predicted counts: union of the three series' spans per site, target hours only.
+PREDICTED_COUNT_CTES = f"""{ESTIMATE_CTES},
+predicted_events AS (
+  SELECT site, 'tfm' AS s, tfm_arrival AS t FROM fused_snapshot WHERE tfm_arrival IS NOT NULL
+  UNION ALL SELECT site, 'tbfm', tbfm_arrival FROM fused_snapshot WHERE tbfm_arrival IS NOT NULL
+  UNION ALL SELECT site, 'combined', combined FROM fused_snapshot WHERE combined IS NOT NULL),
+predicted_bucket_counts AS (
+  SELECT site, s, time_bucket(INTERVAL 15 MINUTE, t) AS bucket, count(*) AS n FROM predicted_events GROUP BY ALL),
+predicted_grid AS (
+  SELECT DISTINCT site, bucket FROM (
+    SELECT site, unnest(generate_series(min(bucket), max(bucket), INTERVAL 15 MINUTE)) AS bucket
+    FROM predicted_bucket_counts GROUP BY site, s)),
+predicted_counts AS (
+  SELECT g.site, g.bucket,
+         CAST(coalesce(a.n, 0) AS BIGINT) AS tfm_arrivals,
+         CAST(coalesce(b.n, 0) AS BIGINT) AS tbfm_arrivals,
+         CAST(coalesce(c.n, 0) AS BIGINT) AS combined_arrivals,
+         CAST(hour(g.bucket) AS INTEGER) AS hour, CAST(minute(g.bucket) // 15 AS INTEGER) AS minute_interval
+  FROM predicted_grid g
+  LEFT JOIN predicted_bucket_counts a ON a.site = g.site AND a.bucket = g.bucket AND a.s = 'tfm'
+  LEFT JOIN predicted_bucket_counts b ON b.site = g.site AND b.bucket = g.bucket AND b.s = 'tbfm'
+  LEFT JOIN predicted_bucket_counts c ON c.site = g.site AND c.bucket = g.bucket AND c.s = 'combined'
+  WHERE hour(g.bucket) % 4 <> 0)"""
+
+PREDICTED_COUNTS_SQL = f"WITH {PREDICTED_COUNT_CTES} SELECT * FROM predicted_counts"

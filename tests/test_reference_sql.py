@@ -1,0 +1,33 @@
+"""Each query against its DuckDB reference SQL on the smallest tables and on the odd copy."""
+
+import pytest
+
+from flowcast import queries as q
+from flowcast.operators import estimates, movements, series
+
+from .helpers import assert_same_rows, duck
+
+CASES = {
+    "parsed_estimates": (q.parsed_estimates, estimates.PARSED_ESTIMATES_SQL),
+    "input_hour_messages": (q.input_hour_messages, estimates.INPUT_HOUR_MESSAGES_SQL),
+    "latest_estimate": (q.latest_estimate, estimates.LATEST_ESTIMATE_SQL),
+    "fused_snapshot": (q.fused_snapshot, estimates.FUSED_SNAPSHOT_SQL),
+    "fused_snapshot_null_fallback": (q.fused_snapshot_null_fallback, estimates.FUSED_SNAPSHOT_NULL_FALLBACK_SQL),
+    "blocked_fallback": (q.blocked_fallback, estimates.BLOCKED_FALLBACK_SQL),
+    "stale_latest_estimates": (q.stale_latest_estimates, estimates.STALE_LATEST_ESTIMATES_SQL),
+    "latest_estimate_as_of_cycle": (q.latest_estimate_as_of_cycle, estimates.LATEST_ESTIMATE_AS_OF_CYCLE_SQL),
+    "predicted_counts": (q.predicted_counts, series.PREDICTED_COUNTS_SQL),
+    "parsed_movements": (q.parsed_movements, movements.PARSED_MOVEMENTS_SQL),
+    "dedupe_movements": (q.dedupe_movements, movements.DEDUPE_MOVEMENTS_SQL),
+    "actual_counts": (q.actual_counts, movements.ACTUAL_COUNTS_SQL),
+    "daily_throughput": (q.daily_throughput, movements.DAILY_THROUGHPUT_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, folder, name):
+    data_dir = f"{data_root}/{folder}"
+    fn, sql = CASES[name]
+    n = assert_same_rows(fn(spark, data_dir), duck(data_dir), sql)
+    assert n > 0
