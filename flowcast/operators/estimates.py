@@ -26,27 +26,38 @@ PREDICTED_COLUMN = {"tfm": "arrival_runway_estimated_time", "tbfm": "arrival_run
 ESTIMATE_COLUMNS = ["site", "split", "feed", "entity_id", "issued_at", "predicted_at"]
 
 
-def parse_estimates(tfm_raw: DataFrame, tbfm_raw: DataFrame) -> DataFrame:
+def _estimate_rows(raw: DataFrame, spec, input_hours_only: bool) -> DataFrame:
+    pred = PREDICTED_COLUMN[spec.feed]
+    rows = raw.select("gufi", "timestamp", pred, "archive", "member")
+    if input_hours_only:
+        # Cheap text test first: only about a quarter of the messages are issued in an
+        # input hour, so the costlier checks and parsing below run on those alone.
+        rows = rows.filter(F.substring("timestamp", 12, 2).isin(*INPUT_HOUR_TEXT))
+    return daily_rows(rows, spec).select(
+        "site",
+        "split",
+        F.lit(spec.feed).alias("feed"),
+        F.coalesce(F.col("gufi"), F.lit("")).alias("entity_id"),
+        parse_time(F.col("timestamp")).alias("issued_at"),
+        parse_time(F.col(pred)).alias("predicted_at"),
+    )
+
+
+#: Hour text of the input hours, as it appears at offset 12 of a time cell.
+INPUT_HOUR_TEXT = ("00", "04", "08", "12", "16", "20")
+
+
+def parse_estimates(tfm_raw: DataFrame, tbfm_raw: DataFrame, input_hours_only: bool = False) -> DataFrame:
     """Typed estimate log of both feeds: one row per daily-file message.
 
     Missing cells, tokens and junk read as null; a null flight key becomes ''.
-    Only the three columns used are read from each raw table.
+    Only the columns used are read from each raw table.  With
+    ``input_hours_only`` rows whose issue-time text is outside the input
+    hours are dropped before any parsing.
     """
-    parts = []
-    for spec, raw in ((TFM, tfm_raw), (TBFM, tbfm_raw)):
-        pred = PREDICTED_COLUMN[spec.feed]
-        rows = daily_rows(raw.select("gufi", "timestamp", pred, "archive", "member"), spec)
-        parts.append(
-            rows.select(
-                "site",
-                "split",
-                F.lit(spec.feed).alias("feed"),
-                F.coalesce(F.col("gufi"), F.lit("")).alias("entity_id"),
-                parse_time(F.col("timestamp")).alias("issued_at"),
-                parse_time(F.col(pred)).alias("predicted_at"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    return _estimate_rows(tfm_raw, TFM, input_hours_only).unionByName(
+        _estimate_rows(tbfm_raw, TBFM, input_hours_only)
+    )
 
 
 def input_hour_messages(estimates: DataFrame) -> DataFrame:

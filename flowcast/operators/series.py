@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.operators.estimates import ESTIMATE_CTES
@@ -22,7 +22,6 @@ from flowcast.functions.times import (
     minute_interval,
 )
 
-SLOTS_PER_DAY = 24 * 3600 // BUCKET_SECONDS
 
 
 def bucket_counts(events: DataFrame, keys: Sequence[str], time_col: str, out: str = "n") -> DataFrame:
@@ -34,40 +33,30 @@ def bucket_counts(events: DataFrame, keys: Sequence[str], time_col: str, out: st
     )
 
 
-def span_grid(spans: DataFrame, keys: Sequence[str], lo: str = "lo", hi: str = "hi") -> DataFrame:
-    """Every bucket from ``lo`` to ``hi`` for each row of ``spans``.
+def gap_fill(counts: DataFrame, keys: Sequence[str], values: Sequence[str] = ("n",)) -> DataFrame:
+    """Dense series: every bucket between each series' first and last bucket, 0 where empty.
 
-    Days are exploded first and the 96 slots of each day second, so a span
-    stretched by one far-off time still spreads across tasks instead of
-    building one giant array.
+    Each counted bucket emits itself and the empty buckets up to the next
+    counted bucket of its series (found with ``lead``), so the fill needs no
+    grid table and no join.  The window holds one series (bounded by its
+    time span, not by the number of events), and a gap stretched by a
+    far-off time is still produced by one row, not collected anywhere.
     """
-    days = spans.select(
+    w = Window.partitionBy(*keys).orderBy("bucket")
+    step = F.expr(f"INTERVAL {BUCKET_SECONDS} SECONDS")
+    with_next = counts.withColumn("_next", F.lead("bucket").over(w))
+    last = F.coalesce(F.timestamp_add("SECOND", F.lit(-BUCKET_SECONDS), F.col("_next")), F.col("bucket"))
+    spread = with_next.select(
         *keys,
-        lo,
-        hi,
-        F.explode(F.sequence(F.to_date(lo), F.to_date(hi), F.expr("INTERVAL 1 DAY"))).alias("day"),
+        F.col("bucket").alias("_counted"),
+        *values,
+        F.explode(F.sequence(F.col("bucket"), last, step)).alias("bucket"),
     )
-    slots = days.select(
+    own = F.col("bucket") == F.col("_counted")
+    return spread.select(
         *keys,
-        lo,
-        hi,
-        "day",
-        F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))).alias("slot"),
-    )
-    bucket = F.timestamp_seconds(F.unix_seconds(F.to_timestamp("day")) + F.col("slot") * BUCKET_SECONDS)
-    return (
-        slots.withColumn("bucket", bucket)
-        .filter((F.col("bucket") >= F.col(lo)) & (F.col("bucket") <= F.col(hi)))
-        .select(*keys, "bucket")
-    )
-
-
-def gap_fill(counts: DataFrame, keys: Sequence[str], n: str = "n") -> DataFrame:
-    """Dense series: every bucket between each series' first and last bucket, 0 where empty."""
-    spans = counts.groupBy(*keys).agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
-    grid = span_grid(spans, keys)
-    return grid.join(counts, [*keys, "bucket"], "left").select(
-        *keys, "bucket", F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n)
+        "bucket",
+        *[F.when(own, F.col(v)).otherwise(F.lit(0)).cast("bigint").alias(v) for v in values],
     )
 
 
@@ -112,6 +101,7 @@ def _series_events(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _pivot_series(dense: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per (keys, bucket) with a count column per series; a series absent there counts 0."""
     aggs = [
         F.coalesce(F.sum(F.when(F.col("series") == name, F.col("n"))), F.lit(0)).cast("bigint").alias(name)
         for name, _ in PREDICTED_SERIES
@@ -141,15 +131,9 @@ def predicted_counts(snapshot: DataFrame) -> DataFrame:
 def predicted_counts_as_of_cycle(cycle_snapshot: DataFrame) -> DataFrame:
     """Counts from per-origin fused flights; rows span each site's first to last counted bucket."""
     counts = bucket_counts(_series_events(cycle_snapshot, ["site"]), ["site", "series"], "at")
-    spans = counts.groupBy("site").agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
-    grid = span_grid(spans, ["site"])
-    pivot = _pivot_series(counts, ["site"])
-    rows = grid.join(pivot, ["site", "bucket"], "left").select(
-        "site",
-        "bucket",
-        *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for name, _ in PREDICTED_SERIES],
-    )
-    return _with_hour_columns(target_buckets(rows)).select(*PREDICTED_COLUMNS)
+    per_bucket = _pivot_series(counts, ["site"])
+    dense = gap_fill(per_bucket, ["site"], values=[name for name, _ in PREDICTED_SERIES])
+    return _with_hour_columns(target_buckets(dense)).select(*PREDICTED_COLUMNS)
 
 
 # --- Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check ---

@@ -15,6 +15,7 @@ from flowcast.operators import movements as mov
 from flowcast.operators import series
 from flowcast.operators import features as feat
 from flowcast.operators import forecast as fc
+from flowcast.operators import monitoring, quality
 from flowcast.operators import validation as val
 from flowcast.session import configure
 from flowcast.sources.feeds import RUNWAYS, TBFM, TFM, read_feed, table_path
@@ -27,7 +28,9 @@ def _estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return est.input_hour_messages(_estimates(spark, data_dir))
+    configure(spark)
+    raw = est.parse_estimates(read_feed(spark, data_dir, TFM), read_feed(spark, data_dir, TBFM), input_hours_only=True)
+    return est.input_hour_messages(raw)
 
 
 def _snapshot(spark: SparkSession, data_dir: str, fallback: str = "absent") -> DataFrame:
@@ -241,3 +244,55 @@ def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.unmatched_requests(_requests(spark, data_dir), _features(spark, data_dir))
+
+
+# --- feed quality and monitoring -------------------------------------------------------
+
+
+def _raw_feeds(spark: SparkSession, data_dir: str):
+    configure(spark)
+    return [(spec, read_feed(spark, data_dir, spec)) for spec in (TFM, TBFM, RUNWAYS)]
+
+
+def feed_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.feed_file_catalog(_raw_feeds(spark, data_dir))
+
+
+def site_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.site_day_completeness(quality.feed_file_catalog(_raw_feeds(spark, data_dir)))
+
+
+def raw_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.raw_missing_profile(_raw_feeds(spark, data_dir))
+
+
+def time_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.time_parse_quarantine(_raw_feeds(spark, data_dir))
+
+
+def late_delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_delivery_rows(_raw_feeds(spark, data_dir))
+
+
+def repeated_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_feed_rows(_raw_feeds(spark, data_dir))
+
+
+def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.matched_estimates(_estimates(spark, data_dir), mov.dedupe_movements(_movements(spark, data_dir)))
+
+
+def estimate_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.estimate_error_by_lead(_matched(spark, data_dir))
+
+
+def approx_estimate_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.approx_estimate_error_quantiles(_matched(spark, data_dir))
+
+
+def approx_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.approx_distinct_flights(_estimates(spark, data_dir))
+
+
+def arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.arrival_profile(_actual(spark, data_dir))

@@ -66,17 +66,21 @@ def read_feed(spark: SparkSession, data_dir: str, spec: FeedSpec) -> DataFrame:
 
 def file_name(member: Column) -> Column:
     """Member path after its last '/'."""
-    return F.regexp_extract(member, r"([^/]*)$", 1)
+    return F.substring_index(member, "/", -1)
 
 
 def daily_name_regex(spec: FeedSpec) -> str:
-    return r"^([^_]+)_(\d{4}-\d{2}-\d{2})\." + spec.suffix.replace(".", r"\.") + r"\.csv$"
+    """A daily file name of ``spec``: ``SITE_yyyy-MM-dd.<suffix>.csv`` with no '_' in SITE."""
+    return r"^[^_]+_\d{4}-\d{2}-\d{2}\." + spec.suffix.replace(".", r"\.") + r"\.csv$"
+
+
+def _date_text(name: Column) -> Column:
+    return F.substring(name, F.length(F.substring_index(name, "_", 1)) + 2, 10)
 
 
 def file_date(spec: FeedSpec, name: Column) -> Column:
-    """Date of a daily file name; null for month files and any other name."""
-    text = F.regexp_extract(name, daily_name_regex(spec), 2)
-    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+    """Date of a daily file name; null for month files, impossible dates and any other name."""
+    return F.when(name.rlike(daily_name_regex(spec)), F.try_to_date(_date_text(name), "yyyy-MM-dd"))
 
 
 def site_of(name: Column) -> Column:
@@ -92,16 +96,30 @@ def split_of(archive: Column) -> Column:
 def with_file_info(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """Adds feed, file_name, site, file_date, split and is_daily derived from provenance."""
     name = file_name(F.col("member"))
-    return (
-        df.withColumn("feed", F.lit(spec.feed))
-        .withColumn("file_name", name)
-        .withColumn("site", site_of(F.col("file_name")))
-        .withColumn("file_date", file_date(spec, F.col("file_name")))
-        .withColumn("split", split_of(F.col("archive")))
-        .withColumn("is_daily", F.col("file_date").isNotNull())
+    date = file_date(spec, name)
+    return df.select(
+        "*",
+        F.lit(spec.feed).alias("feed"),
+        name.alias("file_name"),
+        site_of(name).alias("site"),
+        date.alias("file_date"),
+        split_of(F.col("archive")).alias("split"),
+        date.isNotNull().alias("is_daily"),
     )
 
 
 def daily_rows(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Raw rows of daily files only, with site, split and file_date attached."""
-    return with_file_info(df, spec).filter(F.col("is_daily"))
+    """Raw rows of daily files only, with feed, site, split and file_date attached.
+
+    The file-name test runs once per row in the filter; the attached columns
+    are plain string slices of the same name.
+    """
+    name = file_name(F.col("member"))
+    kept = df.filter(file_date(spec, name).isNotNull())
+    return kept.select(
+        "*",
+        F.lit(spec.feed).alias("feed"),
+        site_of(name).alias("site"),
+        split_of(F.col("archive")).alias("split"),
+        F.to_date(_date_text(name)).alias("file_date"),
+    )
