@@ -7,7 +7,7 @@ interleaved, so later weeks also train earlier folds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.operators.features import LABEL
@@ -93,3 +93,9 @@ def horizon_error_profile(labelled: DataFrame, predictor: str = "combined_arriva
         F.avg(F.abs(e)).alias("mae"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
     )
+
+
+def rank_importance(importances: DataFrame, keys) -> DataFrame:
+    """Adds ``rank``: 1 for the most important feature per ``keys``, ties broken by feature name."""
+    w = Window.partitionBy(*keys).orderBy(F.desc("importance"), F.asc("feature"))
+    return importances.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -7,6 +7,9 @@ the whole input; nothing is collected.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,10 @@ from flowcast.operators import features as feat
 from flowcast.operators import forecast as fc
 from flowcast.operators import monitoring, quality
 from flowcast.operators import validation as val
-from flowcast.session import configure
+from flowcast.models.boosting import QUICK, BoostingPreset
+from flowcast.models.store import ModelStore
+from flowcast.plans import forecasting, training
+from flowcast.session import checkpoint_root, configure
 from flowcast.sources.feeds import RUNWAYS, TBFM, TFM, read_feed, table_path
 from flowcast.sources.requests import decode_requests, read_template
 
@@ -296,3 +302,112 @@ def approx_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.arrival_profile(_actual(spark, data_dir))
+
+
+# --- models ------------------------------------------------------------------------------------
+
+#: Learner settings of the registered model queries; pass ``preset=FULL`` for the full budget.
+MODEL_PRESET: BoostingPreset = QUICK
+
+
+def _input_fingerprint(data_dir: str) -> str:
+    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
+    for t in ("tfm_track", "tbfm_track", "runways", "request_template"):
+        p = table_path(data_dir, t)
+        if os.path.exists(p):
+            st = os.stat(p)
+            parts.append(f"{t}:{st.st_size}:{int(st.st_mtime)}")
+    return "|".join(parts)
+
+
+def model_store(spark: SparkSession, data_dir: str, variant: str = "standard", preset: BoostingPreset | None = None) -> ModelStore:
+    """The model store for ``data_dir``, trained on first use and reused afterwards.
+
+    It lives in the session's shared checkpoint folder, keyed by the input
+    tables, the feature variant and the learner settings.
+    """
+    preset = preset or MODEL_PRESET
+    key = hashlib.sha1(f"{_input_fingerprint(data_dir)}|{variant}|{preset}".encode()).hexdigest()[:16]
+    store = ModelStore(configure(spark), f"{checkpoint_root(spark)}/model-store-{variant}-{key}")
+    if store.current_version() is None:
+        features = _honest_features(spark, data_dir) if variant == "honest" else _features(spark, data_dir)
+        training.train_fold_models(spark, features, store, preset)
+    return store
+
+
+def fit_fold_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_store(spark, data_dir).manifest()
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.stored_table(model_store(spark, data_dir), "metrics").select(*val.METRIC_COLUMNS)
+
+
+def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.stored_table(model_store(spark, data_dir), "early_stopping_curve").select(
+        "site", "fold", "iteration", "validation_rmse", "best"
+    )
+
+
+def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.stored_table(model_store(spark, data_dir), "fold_predictions").select(
+        "site", "fold", "role", "bucket", "label", "prediction"
+    )
+
+
+def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return val.cv_summary(cross_validate(spark, data_dir))
+
+
+def _importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.stored_table(model_store(spark, data_dir), "feature_importance")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return val.rank_importance(_importances(spark, data_dir), ["site", "fold"]).select(
+        "site", "fold", "feature", "importance", "rank"
+    )
+
+
+def mean_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    means = _importances(spark, data_dir).groupBy("site", "feature").agg(F.avg("importance").alias("importance"))
+    return val.rank_importance(means, ["site"]).select("site", "feature", "importance", "rank")
+
+
+def ensemble_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.ensemble_predict(model_store(spark, data_dir), _features(spark, data_dir))
+
+
+def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    preds = forecasting.ensemble_predict(model_store(spark, data_dir), _features(spark, data_dir))
+    return fc.in_template_order(fc.fill_requests(_requests(spark, data_dir), preds))
+
+
+def model_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = cv_summary(spark, data_dir).filter(F.col("role") == "validation").select("site", F.col("rmse").alias("model_rmse"))
+    combined = baseline_cv_summary(spark, data_dir).filter(F.col("role") == "validation").select(
+        "site", F.col("rmse").alias("combined_rmse")
+    )
+    mean = (
+        constant_mean_metrics(spark, data_dir)
+        .filter(F.col("role") == "validation")
+        .groupBy("site")
+        .agg(F.avg("rmse").alias("mean_rmse"))
+    )
+    return (
+        model.join(combined, "site", "left")
+        .join(mean, "site", "left")
+        .withColumn("beats_baselines", F.col("model_rmse") < F.least("combined_rmse", "mean_rmse"))
+    )
+
+
+def honest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.stored_table(model_store(spark, data_dir, variant="honest"), "metrics").select(*val.METRIC_COLUMNS)
+
+
+def retrain_site(spark: SparkSession, data_dir: str, site: str | None = None) -> DataFrame:
+    """Refits one site's four models (by default the first site of the manifest) and swaps them in."""
+    store = model_store(spark, data_dir)
+    if site is None:
+        site = store.manifest().agg(F.min("site")).first()[0]
+    return training.train_fold_models(spark, _features(spark, data_dir), store, MODEL_PRESET, sites=[site])

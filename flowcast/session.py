@@ -25,8 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the folder must be set by the deployment (a shared file
     system that every executor can reach).  Only a local session without the
-    setting gets a fresh folder of its own, which is then registered as the
-    session's checkpoint folder.
+    setting falls back to a folder of its own, which is then registered as
+    the session's checkpoint folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -36,7 +36,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder that all executors reach"
         )
-    root = tempfile.mkdtemp(prefix="flowcast-")
+    # A local session without the setting uses one stable folder per user, so that
+    # stored results (such as trained models) are found again by later local runs.
+    root = os.path.join(tempfile.gettempdir(), f"flowcast-{os.getuid()}")
+    os.makedirs(root, exist_ok=True)
     sc.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root
