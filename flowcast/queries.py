@@ -411,3 +411,15 @@ def retrain_site(spark: SparkSession, data_dir: str, site: str | None = None) ->
     if site is None:
         site = store.manifest().agg(F.min("site")).first()[0]
     return training.train_fold_models(spark, _features(spark, data_dir), store, MODEL_PRESET, sites=[site])
+
+
+# --- ingest ------------------------------------------------------------------------------------
+
+
+def ingest_feeds(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Compacts the three raw feeds into a feed store (a fresh one in the shared folder by default)."""
+    from flowcast.plans.ingest import ingest_feeds as run_ingest
+    from flowcast.session import new_work_dir
+
+    store_root = store_root or new_work_dir(spark, "feed-store")
+    return run_ingest(spark, _raw_feeds(spark, data_dir), store_root)
