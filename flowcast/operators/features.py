@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowcast.operators.movements import MOVEMENT_CTES
+from flowcast.operators.series import PREDICTED_COUNT_CTES
 from flowcast.functions.times import (
     cycle_origin,
     day_of_week,
@@ -218,3 +220,116 @@ def split_statistics(holdout_rows: DataFrame) -> DataFrame:
         F.avg(F.col("x").cast("double")).alias("mean"),
         F.stddev_samp(F.col("x").cast("double")).alias("stddev"),
     )
+
+
+# --- Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
+
+
+def _lookback_joins() -> tuple[str, str]:
+    cols, joins = [], []
+    for kind, name in (("arrival", "arrivals"), ("departure", "departures")):
+        for i in range(1, 5):
+            a = f"{name[0]}{i}"
+            cols.append(f"{a}.n AS floor_num_{name}_{i}")
+            joins.append(
+                f"LEFT JOIN actual_counts {a} ON {a}.site = c.site AND {a}.split = c.split AND {a}.kind = '{kind}' "
+                f"AND {a}.bucket = c.origin - INTERVAL {(5 - i) * 15} MINUTE"
+            )
+    return ",\n         ".join(cols), "\n  ".join(joins)
+
+
+_LB_COLS, _LB_JOINS = _lookback_joins()
+
+
+def _null_aware_total(name: str) -> str:
+    parts = [f"floor_num_{name}_{i}" for i in range(1, 5)]
+    all_null = " AND ".join(f"{p} IS NULL" for p in parts)
+    total = " + ".join(f"coalesce({p}, 0)" for p in parts)
+    return f"CASE WHEN {all_null} THEN NULL ELSE CAST({total} AS BIGINT) END"
+
+
+def _shift(direction: str, c: str) -> str:
+    if direction == "next":
+        return (
+            f'CASE WHEN "interval" <> 11 THEN lead({c}) OVER (PARTITION BY site, split, "interval" = 11 '
+            f"ORDER BY bucket) END AS next_{c}"
+        )
+    return (
+        f'CASE WHEN "interval" <> 0 THEN lag({c}) OVER (PARTITION BY site, split, "interval" = 0 '
+        f"ORDER BY bucket) END AS prev_{c}"
+    )
+
+
+def feature_ctes() -> str:
+    """Decoded requests, holdout, calendar, neighbours, look-back and labels, on top of the count CTEs."""
+    shifts = ",\n         ".join(_shift(d, c) for c in COUNT_COLUMNS for d in ("next", "prev"))
+    return f"""{PREDICTED_COUNT_CTES},
+{MOVEMENT_CTES},
+decoded_requests AS (
+  SELECT id, split_part(id, '_', 1) AS site,
+         try_strptime(split_part(id, '_', 2) || '_' || split_part(id, '_', 3), '%y%m%d_%H%M') AS origin,
+         TRY_CAST(split_part(id, '_', 4) AS INTEGER) AS horizon_min,
+         try_strptime(split_part(id, '_', 2) || '_' || split_part(id, '_', 3), '%y%m%d_%H%M')
+           + (TRY_CAST(split_part(id, '_', 4) AS INTEGER) - 15) * INTERVAL 1 MINUTE AS bucket,
+         value
+  FROM request_template),
+held AS (SELECT DISTINCT bucket FROM decoded_requests WHERE bucket IS NOT NULL),
+holdout_split AS (
+  SELECT p.site, p.bucket, CASE WHEN h.bucket IS NOT NULL THEN 'test' ELSE 'train' END AS split,
+         p.tfm_arrivals, p.tbfm_arrivals, p.combined_arrivals
+  FROM predicted_counts p LEFT JOIN held h ON p.bucket = h.bucket),
+calendar AS (
+  SELECT *, CAST(isodow(bucket) - 1 AS INTEGER) AS day_of_week,
+         CAST(CASE WHEN hour(bucket) = 0 THEN 21 ELSE 1 + 4 * ((hour(bucket) - 1) // 4) END AS INTEGER) AS floor_hour
+  FROM holdout_split),
+calendar2 AS (
+  SELECT *, CAST(4 * (hour(bucket) - floor_hour) + minute(bucket) // 15 AS INTEGER) AS "interval",
+         CAST(CAST(bucket AS DATE) AS TIMESTAMP) + floor_hour * INTERVAL 1 HOUR AS origin
+  FROM calendar),
+shifted AS (
+  SELECT *,
+         {shifts}
+  FROM calendar2),
+lookback AS (
+  SELECT c.*,
+         {_LB_COLS}
+  FROM shifted c
+  {_LB_JOINS}),
+feature_table AS (
+  SELECT l.site, l.split, l.bucket, tfm_arrivals, tbfm_arrivals, combined_arrivals, day_of_week, floor_hour, "interval",
+         next_tfm_arrivals, prev_tfm_arrivals, next_tbfm_arrivals, prev_tbfm_arrivals,
+         next_combined_arrivals, prev_combined_arrivals,
+         floor_num_departures_1, floor_num_departures_2, floor_num_departures_3, floor_num_departures_4,
+         floor_num_arrivals_1, floor_num_arrivals_2, floor_num_arrivals_3, floor_num_arrivals_4,
+         {_null_aware_total('arrivals')} AS total_floor_arrivals,
+         {_null_aware_total('departures')} AS total_floor_departures,
+         y.n AS actual_num_arrivals, l.origin
+  FROM lookback l
+  LEFT JOIN actual_counts y ON l.split = 'train' AND y.split = 'train' AND y.kind = 'arrival'
+    AND y.site = l.site AND y.bucket = l.bucket)"""
+
+
+FEATURE_CTES = feature_ctes()
+
+HOLDOUT_SPLIT_SQL = f"WITH {FEATURE_CTES} SELECT * FROM holdout_split"
+CALENDAR_FEATURES_SQL = f"""WITH {FEATURE_CTES}
+SELECT site, split, bucket, day_of_week, floor_hour, "interval", origin FROM calendar2"""
+NEIGHBOUR_SHIFTS_SQL = f"""WITH {FEATURE_CTES}
+SELECT site, split, bucket, next_tfm_arrivals, prev_tfm_arrivals, next_tbfm_arrivals, prev_tbfm_arrivals,
+       next_combined_arrivals, prev_combined_arrivals FROM feature_table"""
+LOOKBACK_FEATURES_SQL = f"""WITH {FEATURE_CTES}
+SELECT site, split, bucket, floor_num_arrivals_1, floor_num_arrivals_2, floor_num_arrivals_3, floor_num_arrivals_4,
+       floor_num_departures_1, floor_num_departures_2, floor_num_departures_3, floor_num_departures_4,
+       total_floor_arrivals, total_floor_departures FROM feature_table"""
+TRAINING_LABELS_SQL = f"""WITH {FEATURE_CTES}
+SELECT site, bucket, actual_num_arrivals FROM feature_table WHERE split = 'train' AND actual_num_arrivals IS NOT NULL"""
+FEATURE_TABLE_SQL = f"WITH {FEATURE_CTES} SELECT * EXCLUDE (origin) FROM feature_table"
+NO_DATA_BUCKETS_SQL = f"""WITH {FEATURE_CTES}
+SELECT site, bucket, origin FROM feature_table
+WHERE split = 'test' AND total_floor_arrivals IS NULL AND total_floor_departures IS NULL"""
+SPLIT_STATISTICS_SQL = f"""WITH {FEATURE_CTES},
+long AS (
+  SELECT site, split, 'tfm_arrivals' AS series, tfm_arrivals AS x FROM holdout_split
+  UNION ALL SELECT site, split, 'tbfm_arrivals', tbfm_arrivals FROM holdout_split
+  UNION ALL SELECT site, split, 'combined_arrivals', combined_arrivals FROM holdout_split)
+SELECT site, split, series, count(*) AS n_rows, avg(x) AS mean, stddev_samp(x) AS stddev FROM long GROUP BY ALL"""

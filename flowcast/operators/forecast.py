@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.operators.features import FEATURE_CTES
+
 #: Value the request template carries before it is filled.
 PLACEHOLDER = 99.0
 
@@ -54,3 +56,24 @@ def unmatched_requests(requests: DataFrame, features: DataFrame) -> DataFrame:
             F.when(F.col("_known"), F.lit("no_bucket")).otherwise(F.lit("unknown_site")).alias("reason"),
         )
     )
+
+
+# --- Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
+
+BASELINE_FORECAST_SQL = f"""WITH {FEATURE_CTES},
+preds AS (
+  SELECT site, bucket,
+         CASE WHEN total_floor_arrivals IS NULL AND total_floor_departures IS NULL THEN 0.0
+              ELSE CAST(combined_arrivals AS DOUBLE) END AS p
+  FROM feature_table WHERE split = 'test'),
+filled AS (
+  SELECT r.id, CASE WHEN p.site IS NOT NULL THEN p.p ELSE r.value END AS v
+  FROM decoded_requests r LEFT JOIN preds p ON p.site = r.site AND p.bucket = r.bucket)
+SELECT id AS "ID", CASE WHEN v = 99 THEN 0.0 WHEN v < 0 THEN 0.0 ELSE v END AS "Value" FROM filled"""
+
+UNMATCHED_REQUESTS_SQL = f"""WITH {FEATURE_CTES},
+known AS (SELECT DISTINCT site FROM feature_table)
+SELECT r.id, r.site, r.bucket,
+       CASE WHEN r.site IN (SELECT site FROM known) THEN 'no_bucket' ELSE 'unknown_site' END AS reason
+FROM decoded_requests r
+WHERE NOT EXISTS (SELECT 1 FROM feature_table f WHERE f.split = 'test' AND f.site = r.site AND f.bucket = r.bucket)"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowcast.operators.features import LABEL
+from flowcast.operators.features import FEATURE_CTES, LABEL
 
 N_FOLDS = 4
 BLOCK_DAYS = 7
@@ -99,3 +99,44 @@ def rank_importance(importances: DataFrame, keys) -> DataFrame:
     """Adds ``rank``: 1 for the most important feature per ``keys``, ties broken by feature name."""
     w = Window.partitionBy(*keys).orderBy(F.desc("importance"), F.asc("feature"))
     return importances.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+# --- Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
+
+#: Labelled rows with blocked folds, and one row per (row, fold k) with its role.
+FOLD_CTES = f"""{FEATURE_CTES},
+labelled AS (SELECT * FROM feature_table WHERE split = 'train' AND actual_num_arrivals IS NOT NULL),
+first_label AS (SELECT site, min(bucket) AS t0 FROM labelled GROUP BY site),
+folded AS (
+  SELECT l.*, CAST(floor((epoch(l.bucket) - epoch(f.t0)) / 604800) % 4 + 1 AS INTEGER) AS fold
+  FROM labelled l JOIN first_label f ON f.site = l.site),
+roles AS (
+  SELECT f.*, CAST(k.k AS INTEGER) AS k, CASE WHEN f.fold = k.k THEN 'validation' ELSE 'train' END AS role
+  FROM folded f, (SELECT range AS k FROM range(1, 5)) k)"""
+
+
+def _metrics_sql(pred: str, source: str) -> str:
+    e = f"(CAST(actual_num_arrivals AS DOUBLE) - CAST({pred} AS DOUBLE))"
+    return f"""SELECT site, k AS fold, role, count(*) AS n_rows, sqrt(avg({e} * {e})) AS rmse, avg(abs({e})) AS mae,
+       CASE WHEN min(actual_num_arrivals) = max(actual_num_arrivals)
+            THEN CASE WHEN sum({e} * {e}) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum({e} * {e}) / (var_pop(actual_num_arrivals) * count(*)) END AS r2
+FROM {source} GROUP BY site, k, role"""
+
+
+BLOCKED_FOLDS_SQL = f"WITH {FOLD_CTES} SELECT site, bucket, fold FROM folded"
+FOLD_ROLES_SQL = f"WITH {FOLD_CTES} SELECT site, bucket, k, role FROM roles"
+BASELINE_METRICS_SQL = f"WITH {FOLD_CTES} {_metrics_sql('combined_arrivals', 'roles')}"
+CONSTANT_MEAN_METRICS_SQL = f"""WITH {FOLD_CTES},
+fold_means AS (SELECT site, k, avg(actual_num_arrivals) AS m FROM roles WHERE role = 'train' GROUP BY site, k),
+scored AS (SELECT r.*, f.m FROM roles r JOIN fold_means f ON f.site = r.site AND f.k = r.k)
+{_metrics_sql('m', 'scored')}"""
+BASELINE_CV_SUMMARY_SQL = f"""WITH {FOLD_CTES}, m AS ({_metrics_sql('combined_arrivals', 'roles')})
+SELECT site, role, CAST(count(*) AS INTEGER) AS folds, avg(rmse) AS rmse, avg(mae) AS mae, avg(r2) AS r2
+FROM m GROUP BY site, role"""
+HORIZON_ERROR_PROFILE_SQL = f"""WITH {FOLD_CTES}
+SELECT site, "interval", count(*) AS n_rows,
+       avg(combined_arrivals - actual_num_arrivals) AS mean_error,
+       avg(abs(combined_arrivals - actual_num_arrivals)) AS mae,
+       sqrt(avg((combined_arrivals - actual_num_arrivals) ^ 2)) AS rmse
+FROM labelled GROUP BY site, "interval\""""

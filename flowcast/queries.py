@@ -22,8 +22,9 @@ from flowcast.operators import monitoring, quality
 from flowcast.operators import validation as val
 from flowcast.models.boosting import QUICK, BoostingPreset
 from flowcast.models.store import ModelStore
-from flowcast.plans import forecasting, training
-from flowcast.session import checkpoint_root, configure
+from flowcast.plans import forecasting, ingest, run, training
+from flowcast.plans.features import feature_table_from
+from flowcast.session import checkpoint_root, configure, new_work_dir
 from flowcast.sources.feeds import RUNWAYS, TBFM, TFM, read_feed, table_path
 from flowcast.sources.requests import decode_requests, read_template
 
@@ -128,20 +129,19 @@ def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.calendar_features(_holdout(spark, data_dir))
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.build_feature_table(
-        predicted_counts(spark, data_dir), _requests(spark, data_dir), _actual(spark, data_dir)
+def _features(spark: SparkSession, data_dir: str, honest: bool = False) -> DataFrame:
+    configure(spark)
+    return feature_table_from(
+        read_feed(spark, data_dir, TFM),
+        read_feed(spark, data_dir, TBFM),
+        read_feed(spark, data_dir, RUNWAYS),
+        read_template(spark, table_path(data_dir, "request_template")),
+        honest=honest,
     )
 
 
 def _honest_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.build_feature_table(
-        predicted_counts_as_of_cycle(spark, data_dir),
-        _requests(spark, data_dir),
-        _actual(spark, data_dir),
-        holdout="date",
-        neighbours="cycle",
-    )
+    return _features(spark, data_dir, honest=True)
 
 
 def _labelled(features: DataFrame) -> DataFrame:
@@ -418,8 +418,13 @@ def retrain_site(spark: SparkSession, data_dir: str, site: str | None = None) ->
 
 def ingest_feeds(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Compacts the three raw feeds into a feed store (a fresh one in the shared folder by default)."""
-    from flowcast.plans.ingest import ingest_feeds as run_ingest
-    from flowcast.session import new_work_dir
-
     store_root = store_root or new_work_dir(spark, "feed-store")
-    return run_ingest(spark, _raw_feeds(spark, data_dir), store_root)
+    return ingest.ingest_feeds(spark, _raw_feeds(spark, data_dir), store_root)
+
+
+def full_forecast_run(spark: SparkSession, data_dir: str, run_root: str | None = None) -> DataFrame:
+    """Runs the staged job into ``run_root`` (a fresh folder by default); rerunning resumes it."""
+    configure(spark)
+    run_root = run_root or new_work_dir(spark, "forecast-run")
+    raw = {spec.feed: read_feed(spark, data_dir, spec) for spec in (TFM, TBFM, RUNWAYS)}
+    return run.full_forecast_run(spark, raw, table_path(data_dir, "request_template"), run_root, MODEL_PRESET)

@@ -3,7 +3,7 @@
 import pytest
 
 from flowcast import queries as q
-from flowcast.operators import estimates, movements, series
+from flowcast.operators import estimates, features, forecast, movements, series, validation
 
 from .helpers import assert_same_rows, duck
 
@@ -21,6 +21,22 @@ CASES = {
     "dedupe_movements": (q.dedupe_movements, movements.DEDUPE_MOVEMENTS_SQL),
     "actual_counts": (q.actual_counts, movements.ACTUAL_COUNTS_SQL),
     "daily_throughput": (q.daily_throughput, movements.DAILY_THROUGHPUT_SQL),
+    "holdout_split": (q.holdout_split, features.HOLDOUT_SPLIT_SQL),
+    "calendar_features": (q.calendar_features, features.CALENDAR_FEATURES_SQL),
+    "neighbour_shifts": (q.neighbour_shifts, features.NEIGHBOUR_SHIFTS_SQL),
+    "lookback_features": (q.lookback_features, features.LOOKBACK_FEATURES_SQL),
+    "training_labels": (q.training_labels, features.TRAINING_LABELS_SQL),
+    "feature_table": (q.feature_table, features.FEATURE_TABLE_SQL),
+    "no_data_buckets": (q.no_data_buckets, features.NO_DATA_BUCKETS_SQL),
+    "split_statistics": (q.split_statistics, features.SPLIT_STATISTICS_SQL),
+    "blocked_folds": (q.blocked_folds, validation.BLOCKED_FOLDS_SQL),
+    "fold_roles": (q.fold_roles, validation.FOLD_ROLES_SQL),
+    "baseline_metrics": (q.baseline_metrics, validation.BASELINE_METRICS_SQL),
+    "constant_mean_metrics": (q.constant_mean_metrics, validation.CONSTANT_MEAN_METRICS_SQL),
+    "baseline_cv_summary": (q.baseline_cv_summary, validation.BASELINE_CV_SUMMARY_SQL),
+    "horizon_error_profile": (q.horizon_error_profile, validation.HORIZON_ERROR_PROFILE_SQL),
+    "baseline_forecast": (q.baseline_forecast, forecast.BASELINE_FORECAST_SQL),
+    "unmatched_requests": (q.unmatched_requests, forecast.UNMATCHED_REQUESTS_SQL),
 }
 
 
