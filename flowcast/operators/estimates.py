@@ -191,7 +191,7 @@ def feed_coverage(snapshot: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
+# --- Expected-result SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
 
 _VALID = r"CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
 

@@ -222,7 +222,7 @@ def split_statistics(holdout_rows: DataFrame) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
+# --- Expected-result SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
 
 
 def _lookback_joins() -> tuple[str, str]:

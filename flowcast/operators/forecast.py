@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.operators.features import FEATURE_CTES
@@ -43,22 +43,27 @@ def in_template_order(filled: DataFrame) -> DataFrame:
 
 
 def unmatched_requests(requests: DataFrame, features: DataFrame) -> DataFrame:
-    """Requests no test row can fill, with reason 'unknown_site' or 'no_bucket'."""
-    test = features.filter(F.col("split") == "test").select("site", "bucket")
-    sites = features.select("site").distinct().withColumn("_known", F.lit(True))
-    return (
-        requests.join(test, ["site", "bucket"], "left_anti")
-        .join(sites, "site", "left")
-        .select(
-            "id",
-            "site",
-            "bucket",
-            F.when(F.col("_known"), F.lit("no_bucket")).otherwise(F.lit("unknown_site")).alias("reason"),
-        )
+    """Requests no test row can fill, with reason 'unknown_site' or 'no_bucket'.
+
+    Requests and feature rows are stacked into one frame and flagged with
+    window aggregates (is the site known, does a test row hold the bucket),
+    so the feature plan is evaluated once rather than once per question.
+    """
+    req = requests.select("id", "site", "bucket", F.lit(None).cast("boolean").alias("_test"))
+    rows = features.select(F.lit(None).cast("string").alias("id"), "site", "bucket", (F.col("split") == "test").alias("_test"))
+    both = req.unionByName(rows)
+    known = F.max(F.col("id").isNull()).over(Window.partitionBy("site"))
+    filled = F.max(F.coalesce(F.col("_test"), F.lit(False))).over(Window.partitionBy("site", "bucket"))
+    flagged = both.withColumn("_known", known).withColumn("_filled", filled)
+    return flagged.filter(F.col("id").isNotNull() & ~F.col("_filled")).select(
+        "id",
+        "site",
+        "bucket",
+        F.when(F.col("_known"), F.lit("no_bucket")).otherwise(F.lit("unknown_site")).alias("reason"),
     )
 
 
-# --- Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
+# --- Expected-result SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
 
 BASELINE_FORECAST_SQL = f"""WITH {FEATURE_CTES},
 preds AS (

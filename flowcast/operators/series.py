@@ -136,7 +136,7 @@ def predicted_counts_as_of_cycle(cycle_snapshot: DataFrame) -> DataFrame:
     return _with_hour_columns(target_buckets(dense)).select(*PREDICTED_COLUMNS)
 
 
-# --- Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
+# --- Expected-result SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
 
 #: Dense predicted counts: union of the three series' spans per site, target hours only.
 PREDICTED_COUNT_CTES = f"""{ESTIMATE_CTES},

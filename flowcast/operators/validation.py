@@ -18,9 +18,11 @@ BLOCK_DAYS = 7
 
 def blocked_folds(labelled: DataFrame, n_folds: int = N_FOLDS, block_days: int = BLOCK_DAYS) -> DataFrame:
     """Adds ``fold`` (1..n_folds) to each labelled row."""
-    t0 = labelled.groupBy("site").agg(F.min("bucket").alias("_t0"))
-    week = F.floor((F.unix_seconds("bucket") - F.unix_seconds("_t0")) / (block_days * 86400))
-    return labelled.join(t0, "site").withColumn("fold", (F.pmod(week, F.lit(n_folds)) + 1).cast("int")).drop("_t0")
+    # A window, not a join back: the first bucket is found in the same pass over the rows,
+    # and a site holds at most one row per bucket, so its window stays small.
+    t0 = F.min("bucket").over(Window.partitionBy("site"))
+    week = F.floor((F.unix_seconds("bucket") - F.unix_seconds(t0)) / (block_days * 86400))
+    return labelled.withColumn("fold", (F.pmod(week, F.lit(n_folds)) + 1).cast("int"))
 
 
 def fold_roles(folded: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
@@ -65,12 +67,10 @@ def baseline_metrics(roles: DataFrame, predictor: str = "combined_arrivals") ->
 
 def constant_mean_metrics(roles: DataFrame) -> DataFrame:
     """Metrics of predicting, per (site, fold), the mean label of that fold's training rows."""
-    means = (
-        roles.filter(F.col("role") == "train")
-        .groupBy("site", "k")
-        .agg(F.avg(F.col(LABEL).cast("double")).alias("_mean"))
+    train_mean = F.avg(F.when(F.col("role") == "train", F.col(LABEL).cast("double"))).over(
+        Window.partitionBy("site", "k")
     )
-    scored = roles.join(means, ["site", "k"], "left").select(
+    scored = roles.withColumn("_mean", train_mean).select(
         "site", F.col("k").alias("fold"), "role", F.col(LABEL).alias("label"), F.col("_mean").alias("prediction")
     )
     return regression_metrics(scored).select(*METRIC_COLUMNS)
@@ -101,7 +101,7 @@ def rank_importance(importances: DataFrame, keys) -> DataFrame:
     return importances.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-# --- Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
+# --- Expected-result SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
 
 #: Labelled rows with blocked folds, and one row per (row, fold k) with its role.
 FOLD_CTES = f"""{FEATURE_CTES},

@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL on the smallest tables and on the odd copy."""
+"""Each query against its DuckDB expected-result SQL on the smallest tables and on the odd copy."""
 
 import pytest
 
@@ -42,7 +42,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     fn, sql = CASES[name]
     n = assert_same_rows(fn(spark, data_dir), duck(data_dir), sql)
