@@ -73,7 +73,7 @@ def train_fold_models(
     store: ModelStore,
     preset: BoostingPreset = QUICK,
     sites: list[str] | None = None,
-    parallelism: int = 8,
+    parallelism: int = 16,
 ) -> DataFrame:
     """Fits N_FOLDS models per site, saves them and publishes a new manifest version.
 
