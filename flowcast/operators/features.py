@@ -99,6 +99,9 @@ def neighbour_shifts(rows: DataFrame, neighbours: str = "filtered") -> DataFrame
     shifts cross cycles and jump held-out gaps.
     ``neighbours='cycle'``: plain lead and lag within one (site, split, origin).
     """
+    # One shuffle by (site, split) serves every window below: each window's partition
+    # keys extend (site, split), so only the sort differs between them.
+    rows = rows.repartition("site", "split")
     if neighbours == "filtered":
         nxt = Window.partitionBy("site", "split", F.col("interval") == 11).orderBy("bucket")
         prv = Window.partitionBy("site", "split", F.col("interval") == 0).orderBy("bucket")
