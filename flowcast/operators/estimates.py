@@ -262,3 +262,18 @@ SELECT site, feed, origin, entity_id, issued_at, predicted_at FROM (
                                ORDER BY issued_at DESC, predicted_at DESC) AS rn
   FROM input_hour_messages
   WHERE predicted_at >= origin AND predicted_at < origin + INTERVAL 3 HOUR) WHERE rn = 1"""
+
+FEED_COVERAGE_SQL = f"""WITH {ESTIMATE_CTES},
+landed AS (
+  SELECT DISTINCT split_part(regexp_extract(member, '[^/]*$'), '_', 1) AS site, coalesce(gufi, '') AS entity_id
+  FROM runways
+  WHERE regexp_full_match(regexp_extract(member, '[^/]*$'), '[^_]+_\\d{{4}}-\\d{{2}}-\\d{{2}}\\.runways_data_set\\.csv')
+    AND try_strptime(regexp_extract(regexp_extract(member, '[^/]*$'), '_(\\d{{4}}-\\d{{2}}-\\d{{2}})\\.', 1), '%Y-%m-%d') IS NOT NULL
+    AND {_VALID.format(c='arrival_runway_actual_time')} IS NOT NULL)
+SELECT f.site, count(*) AS n_flights,
+       count(*) FILTER (WHERE tfm_timestamp IS NOT NULL AND NOT has_tbfm) AS n_tfm_only,
+       count(*) FILTER (WHERE tfm_timestamp IS NULL AND has_tbfm) AS n_tbfm_only,
+       count(*) FILTER (WHERE tfm_timestamp IS NOT NULL AND has_tbfm) AS n_both,
+       count(l.entity_id) AS n_landed
+FROM fused_base f LEFT JOIN landed l ON l.site = f.site AND l.entity_id = f.entity_id
+GROUP BY f.site"""

@@ -336,3 +336,15 @@ long AS (
   UNION ALL SELECT site, split, 'tbfm_arrivals', tbfm_arrivals FROM holdout_split
   UNION ALL SELECT site, split, 'combined_arrivals', combined_arrivals FROM holdout_split)
 SELECT site, split, series, count(*) AS n_rows, avg(x) AS mean, stddev_samp(x) AS stddev FROM long GROUP BY ALL"""
+
+HOLDOUT_BY_DATE_SQL = f"""WITH {FEATURE_CTES},
+held_days AS (SELECT DISTINCT CAST(bucket AS DATE) AS d FROM held)
+SELECT * FROM holdout_split
+WHERE split = 'test' OR CAST(bucket AS DATE) NOT IN (SELECT d FROM held_days)"""
+
+NEIGHBOUR_SHIFTS_CYCLE_SQL = f"""WITH {FEATURE_CTES}
+SELECT site, split, bucket,
+       lead(tfm_arrivals) OVER w AS next_tfm_arrivals, lag(tfm_arrivals) OVER w AS prev_tfm_arrivals,
+       lead(tbfm_arrivals) OVER w AS next_tbfm_arrivals, lag(tbfm_arrivals) OVER w AS prev_tbfm_arrivals,
+       lead(combined_arrivals) OVER w AS next_combined_arrivals, lag(combined_arrivals) OVER w AS prev_combined_arrivals
+FROM calendar2 WINDOW w AS (PARTITION BY site, split, origin ORDER BY bucket)"""

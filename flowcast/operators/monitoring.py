@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.times import day_of_week
+from flowcast.operators.features import FEATURE_CTES
 
 
 def matched_estimates(estimates: DataFrame, deduped: DataFrame) -> DataFrame:
@@ -72,3 +73,26 @@ def arrival_profile(actual: DataFrame) -> DataFrame:
         F.avg(F.col("n").cast("double")).alias("mean_arrivals"),
         F.max("n").cast("bigint").alias("max_arrivals"),
     )
+
+
+# --- Expected-result SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
+
+_MATCHED_CTES = f"""{FEATURE_CTES},
+landings AS (SELECT site, entity_id, min(event_at) AS arrived_at FROM dedupe_movements WHERE kind = 'arrival' GROUP BY ALL),
+msgs AS (SELECT DISTINCT * FROM parsed_estimates
+         WHERE issued_at IS NOT NULL AND predicted_at IS NOT NULL AND entity_id <> ''),
+matched AS (
+  SELECT m.site, m.feed, (epoch(l.arrived_at) - epoch(m.issued_at)) / 60.0 AS lead_min,
+         (epoch(m.predicted_at) - epoch(l.arrived_at)) / 60.0 AS error_min
+  FROM msgs m JOIN landings l ON l.site = m.site AND l.entity_id = m.entity_id)"""
+
+ESTIMATE_ERROR_BY_LEAD_SQL = f"""WITH {_MATCHED_CTES}
+SELECT site, feed, CAST(floor(lead_min / 30) * 30 AS INTEGER) AS lead_band, count(*) AS n,
+       avg(error_min) AS mean_error, avg(abs(error_min)) AS mae, sqrt(avg(error_min * error_min)) AS rmse
+FROM matched GROUP BY ALL"""
+
+ARRIVAL_PROFILE_SQL = f"""WITH {FEATURE_CTES}
+SELECT site, CAST(isodow(bucket) - 1 AS INTEGER) AS day_of_week,
+       CAST(hour(bucket) * 4 + minute(bucket) // 15 AS INTEGER) AS slot,
+       count(*) AS n_buckets, avg(n) AS mean_arrivals, CAST(max(n) AS BIGINT) AS max_arrivals
+FROM actual_counts WHERE kind = 'arrival' AND split = 'train' GROUP BY ALL"""

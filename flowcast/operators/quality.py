@@ -132,3 +132,92 @@ def repeated_feed_rows(feeds: list[tuple[FeedSpec, DataFrame]]) -> DataFrame:
             groups.filter(F.col("copies") >= 2).select(F.lit(spec.feed).alias("feed"), "site", "member", "gufi", "copies")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# --- Expected-result SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
+
+_TIME_RE = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
+_TOKENS_SQL = ", ".join(f"'{t}'" for t in ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "#N/A", "<NA>"))
+
+
+def _junk_sql(c: str) -> str:
+    return (
+        f"({c} IS NOT NULL AND {c} <> '' AND {c} NOT IN ({_TOKENS_SQL}) AND NOT coalesce("
+        f"regexp_full_match({c}, '{_TIME_RE}') AND try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false))"
+    )
+
+
+#: File catalog of the three feeds, with the daily-name rule and the file date.
+CATALOG_CTES = r"""
+suffixes AS (SELECT * FROM (VALUES ('tfm', 'TFM_track_data_set'), ('tbfm', 'TBFM_data_set'),
+                                   ('runways', 'runways_data_set')) AS v(feed, suffix)),
+files AS (
+  SELECT 'tfm' AS feed, archive, member, count(*) AS row_count FROM tfm_track GROUP BY archive, member
+  UNION ALL SELECT 'tbfm', archive, member, count(*) FROM tbfm_track GROUP BY archive, member
+  UNION ALL SELECT 'runways', archive, member, count(*) FROM runways GROUP BY archive, member),
+named AS (SELECT f.*, s.suffix, regexp_extract(member, '[^/]*$') AS file_name FROM files f JOIN suffixes s USING (feed)),
+feed_file_catalog AS (
+  SELECT feed, archive, member, file_name, split_part(file_name, '_', 1) AS site,
+         CASE WHEN regexp_full_match(file_name, '[^_]+_\d{4}-\d{2}-\d{2}\.' || suffix || '\.csv')
+              THEN CAST(try_strptime(regexp_extract(file_name, '_(\d{4}-\d{2}-\d{2})\.', 1), '%Y-%m-%d') AS DATE) END
+           AS file_date,
+         CASE WHEN starts_with(archive, 'test/') THEN 'test' ELSE 'train' END AS split,
+         row_count
+  FROM named)"""
+
+FEED_FILE_CATALOG_SQL = f"""WITH {CATALOG_CTES}
+SELECT feed, archive, member, file_name, site, file_date, split, file_date IS NOT NULL AS is_daily, row_count
+FROM feed_file_catalog"""
+
+SITE_DAY_COMPLETENESS_SQL = f"""WITH {CATALOG_CTES},
+per_day AS (
+  SELECT site, file_date, split,
+         CAST(coalesce(sum(row_count) FILTER (WHERE feed = 'tfm'), 0) AS BIGINT) AS tfm_rows,
+         CAST(coalesce(sum(row_count) FILTER (WHERE feed = 'tbfm'), 0) AS BIGINT) AS tbfm_rows,
+         CAST(coalesce(sum(row_count) FILTER (WHERE feed = 'runways'), 0) AS BIGINT) AS runways_rows
+  FROM feed_file_catalog WHERE file_date IS NOT NULL GROUP BY site, file_date, split)
+SELECT *, CAST((tfm_rows = 0)::INT + (tbfm_rows = 0)::INT + (runways_rows = 0)::INT AS INTEGER) AS missing_feeds
+FROM per_day"""
+
+_DAILY_JOIN = "JOIN feed_file_catalog c ON c.feed = '{feed}' AND c.archive = t.archive AND c.member = t.member AND c.file_date IS NOT NULL"
+
+TIME_PARSE_QUARANTINE_SQL = f"""WITH {CATALOG_CTES},
+cells AS (
+  SELECT 'tfm' AS feed, t.member, t.gufi, 'timestamp' AS column_name, t.timestamp AS raw_value FROM tfm_track t {_DAILY_JOIN.format(feed='tfm')}
+  UNION ALL SELECT 'tfm', t.member, t.gufi, 'arrival_runway_estimated_time', t.arrival_runway_estimated_time FROM tfm_track t {_DAILY_JOIN.format(feed='tfm')}
+  UNION ALL SELECT 'tbfm', t.member, t.gufi, 'timestamp', t.timestamp FROM tbfm_track t {_DAILY_JOIN.format(feed='tbfm')}
+  UNION ALL SELECT 'tbfm', t.member, t.gufi, 'arrival_runway_sta', t.arrival_runway_sta FROM tbfm_track t {_DAILY_JOIN.format(feed='tbfm')}
+  UNION ALL SELECT 'tbfm', t.member, t.gufi, 'arrival_runway_eta', t.arrival_runway_eta FROM tbfm_track t {_DAILY_JOIN.format(feed='tbfm')}
+  UNION ALL SELECT 'runways', t.member, t.gufi, 'timestamp', t.timestamp FROM runways t {_DAILY_JOIN.format(feed='runways')}
+  UNION ALL SELECT 'runways', t.member, t.gufi, 'arrival_runway_actual_time', t.arrival_runway_actual_time FROM runways t {_DAILY_JOIN.format(feed='runways')}
+  UNION ALL SELECT 'runways', t.member, t.gufi, 'departure_runway_actual_time', t.departure_runway_actual_time FROM runways t {_DAILY_JOIN.format(feed='runways')})
+SELECT * FROM cells WHERE {_junk_sql('raw_value')}"""
+
+
+def _valid_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '{_TIME_RE}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+
+
+LATE_DELIVERY_ROWS_SQL = f"""WITH {CATALOG_CTES},
+events AS (
+  SELECT 'tfm' AS feed, c.split, c.site, c.file_date, CAST({_valid_sql('t.timestamp')} AS DATE) AS d
+  FROM tfm_track t {_DAILY_JOIN.format(feed='tfm')}
+  UNION ALL SELECT 'tbfm', c.split, c.site, c.file_date, CAST({_valid_sql('t.timestamp')} AS DATE)
+  FROM tbfm_track t {_DAILY_JOIN.format(feed='tbfm')}
+  UNION ALL SELECT 'runways', c.split, c.site, c.file_date,
+         CAST(coalesce({_valid_sql('t.arrival_runway_actual_time')}, {_valid_sql('t.departure_runway_actual_time')}) AS DATE)
+  FROM runways t {_DAILY_JOIN.format(feed='runways')})
+SELECT feed, split, site, file_date, count(*) AS n_rows, count(*) FILTER (WHERE d < file_date) AS n_late,
+       CAST(max(datediff('day', d, file_date)) FILTER (WHERE d < file_date) AS INTEGER) AS max_days_late
+FROM events GROUP BY feed, split, site, file_date"""
+
+REPEATED_FEED_ROWS_SQL = f"""WITH {CATALOG_CTES}
+SELECT 'tfm' AS feed, c.site, t.member, t.gufi, count(*) AS copies FROM tfm_track t {_DAILY_JOIN.format(feed='tfm')}
+GROUP BY c.site, t.gufi, t.timestamp, t.acid, t.arrival_runway_estimated_time, t.flight_route, t.archive, t.member HAVING count(*) >= 2
+UNION ALL
+SELECT 'tbfm', c.site, t.member, t.gufi, count(*) FROM tbfm_track t {_DAILY_JOIN.format(feed='tbfm')}
+GROUP BY c.site, t.gufi, t.timestamp, t.arrival_runway_sta, t.arrival_runway_eta, t.meter_fix, t.archive, t.member HAVING count(*) >= 2
+UNION ALL
+SELECT 'runways', c.site, t.member, t.gufi, count(*) FROM runways t {_DAILY_JOIN.format(feed='runways')}
+GROUP BY c.site, t.gufi, t.timestamp, t.arrival_runway_actual_time, t.departure_runway_actual_time,
+         t.arrival_runway_actual, t.departure_runway_actual, t.archive, t.member HAVING count(*) >= 2"""

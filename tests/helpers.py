@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime.datetime):
@@ -39,10 +39,24 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _close_rows(a, b) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+
+
 def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     pdf = pdf[list(columns)].astype(object).where(pdf[list(columns)].notna(), None)
     out = [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
 
 
 def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
@@ -51,7 +65,7 @@ def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
     cols = list(got.columns)
     assert sorted(cols) == sorted(want.columns), (cols, list(want.columns))
     g, w = rows_of(got, cols), rows_of(want, cols)
-    if g != w:
+    if len(g) != len(w) or not all(_close_rows(a, b) for a, b in zip(g, w)):
         gs, ws = set(g), set(w)
         raise AssertionError(
             f"{len(g)} rows vs {len(w)} expected; only in result: {sorted(gs - ws, key=str)[:5]}; "

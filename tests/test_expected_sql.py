@@ -3,7 +3,7 @@
 import pytest
 
 from flowcast import queries as q
-from flowcast.operators import estimates, features, forecast, movements, series, validation
+from flowcast.operators import estimates, features, forecast, monitoring, movements, quality, series, validation
 
 from .helpers import assert_same_rows, duck
 
@@ -37,6 +37,16 @@ CASES = {
     "horizon_error_profile": (q.horizon_error_profile, validation.HORIZON_ERROR_PROFILE_SQL),
     "baseline_forecast": (q.baseline_forecast, forecast.BASELINE_FORECAST_SQL),
     "unmatched_requests": (q.unmatched_requests, forecast.UNMATCHED_REQUESTS_SQL),
+    "feed_file_catalog": (q.feed_file_catalog, quality.FEED_FILE_CATALOG_SQL),
+    "site_day_completeness": (q.site_day_completeness, quality.SITE_DAY_COMPLETENESS_SQL),
+    "time_parse_quarantine": (q.time_parse_quarantine, quality.TIME_PARSE_QUARANTINE_SQL),
+    "late_delivery_rows": (q.late_delivery_rows, quality.LATE_DELIVERY_ROWS_SQL),
+    "repeated_feed_rows": (q.repeated_feed_rows, quality.REPEATED_FEED_ROWS_SQL),
+    "holdout_by_date": (q.holdout_by_date, features.HOLDOUT_BY_DATE_SQL),
+    "neighbour_shifts_cycle": (q.neighbour_shifts_cycle, features.NEIGHBOUR_SHIFTS_CYCLE_SQL),
+    "feed_coverage": (q.feed_coverage, estimates.FEED_COVERAGE_SQL),
+    "estimate_error_by_lead": (q.estimate_error_by_lead, monitoring.ESTIMATE_ERROR_BY_LEAD_SQL),
+    "arrival_profile": (q.arrival_profile, monitoring.ARRIVAL_PROFILE_SQL),
 }
 
 
