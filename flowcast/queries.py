@@ -2,7 +2,8 @@
 
 ``data_dir`` holds the raw tables ``tfm_track``, ``tbfm_track``, ``runways``
 and ``request_template`` as Parquet.  Every function builds one lazy plan over
-the whole input; nothing is collected.
+the whole input; apart from small metadata (site lists, model
+manifests) nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -50,46 +51,57 @@ def _movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed estimate log of both feeds: one row per daily-file message, times parsed, junk as null."""
     return _estimates(spark, data_dir)
 
 
 def parsed_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed movement log: one row per daily-file runway row with parsed arrival and departure times."""
     return _movements(spark, data_dir)
 
 
 def input_hour_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate messages issued in the input hours, tagged with the origin they feed."""
     return _messages(spark, data_dir)
 
 
 def latest_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight's latest input-hour message per site and feed; a blank latest estimate stays blank."""
     return est.latest_estimate(_messages(spark, data_dir))
 
 
 def fused_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per flight: latest fallback-feed and preferred-feed estimates and the combined estimate."""
     return _snapshot(spark, data_dir).select(*est.FUSED_COLUMNS)
 
 
 def fused_snapshot_null_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fused snapshot where a null preferred estimate falls back to the other feed."""
     return _snapshot(spark, data_dir, fallback="null").select(*est.FUSED_COLUMNS)
 
 
 def blocked_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights whose blank preferred estimate hides a filled fallback estimate."""
     return est.blocked_fallback(_snapshot(spark, data_dir))
 
 
 def stale_latest_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest estimates issued after the time they predict, with their lag in minutes."""
     return est.stale_latest_estimates(est.latest_estimate(_messages(spark, data_dir)))
 
 
 def latest_estimate_as_of_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin, each flight's latest message of that input hour predicting into its target hours."""
     return est.latest_estimate_as_of_cycle(_messages(spark, data_dir))
 
 
 def predicted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense 15-minute counts of flights predicted to land per site over the target hours."""
     return series.predicted_counts(_snapshot(spark, data_dir))
 
 
 def predicted_counts_as_of_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leak-free predicted counts: each cycle uses only its own input hour's messages."""
     cycle = est.fused_snapshot(
         est.cycle_messages(_messages(spark, data_dir)), keys=("site", "origin", "entity_id")
     )
@@ -97,18 +109,22 @@ def predicted_counts_as_of_cycle(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: flights per estimate feed, flights in both, and how many landed."""
     return est.feed_coverage(_snapshot(spark, data_dir), _movements(spark, data_dir))
 
 
 def dedupe_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct actual arrivals and departures per flight and exact time."""
     return mov.dedupe_movements(_movements(spark, data_dir))
 
 
 def actual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense 15-minute counts of actual arrivals and departures per site and split."""
     return mov.actual_counts(mov.dedupe_movements(_movements(spark, data_dir)))
 
 
 def daily_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual arrivals and departures per site, split and day."""
     return mov.daily_throughput(mov.dedupe_movements(_movements(spark, data_dir)))
 
 
@@ -149,56 +165,68 @@ def _labelled(features: DataFrame) -> DataFrame:
 
 
 def decoded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request IDs decoded into site, origin, horizon and target bucket, with template position."""
     return _requests(spark, data_dir)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted-count buckets split into test (requested at any site) and train."""
     return _holdout(spark, data_dir)
 
 
 def holdout_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout that also drops unrequested buckets on requested dates from training."""
     return _holdout(spark, data_dir, holdout="date")
 
 
 def split_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample standard deviation of the predicted counts per site and split."""
     return feat.split_statistics(_holdout(spark, data_dir))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday, origin hour, cycle position and origin of each target bucket."""
     return _calendar(spark, data_dir).select(
         "site", "split", "bucket", "day_of_week", "floor_hour", "interval", "origin"
     )
 
 
 def neighbour_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next and previous predicted counts across filtered rows (crossing cycles)."""
     return feat.neighbour_shifts(_calendar(spark, data_dir)).select("site", "split", "bucket", *feat.SHIFT_COLUMNS)
 
 
 def neighbour_shifts_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next and previous predicted counts within one forecast cycle."""
     return feat.neighbour_shifts(_calendar(spark, data_dir), neighbours="cycle").select(
         "site", "split", "bucket", *feat.SHIFT_COLUMNS
     )
 
 
 def lookback_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual arrivals and departures in the four quarters of each row's input hour."""
     return feat.lookback_features(_calendar(spark, data_dir), _actual(spark, data_dir)).select(
         "site", "split", "bucket", *feat.LOOKBACK_COLUMNS
     )
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train buckets with their actual arrival count; unlabelled rows are dropped."""
     return feat.training_labels(_holdout(spark, data_dir), _actual(spark, data_dir))
 
 
 def no_data_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test buckets whose input hour has no movement data, so their forecast is 0."""
     return feat.no_data_buckets(_features(spark, data_dir))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 22-feature table per site, split and target bucket, with the label on train rows."""
     return _features(spark, data_dir).select(*feat.FEATURE_TABLE_COLUMNS)
 
 
 def feature_table_honest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leak-free feature table: per-cycle counts, date holdout, neighbours within the cycle."""
     return _honest_features(spark, data_dir).select(*feat.FEATURE_TABLE_COLUMNS)
 
 
@@ -210,28 +238,34 @@ def _roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocked_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation fold (1-4) of each labelled row: interleaved weeks from the site's first label."""
     return val.blocked_folds(_labelled(_features(spark, data_dir))).select("site", "bucket", "fold")
 
 
 def fold_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled row's role ('train' or 'validation') in each of the four folds."""
     return _roles(spark, data_dir).select("site", "bucket", "k", "role")
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MAE and R squared per site, fold and role with combined_arrivals as the forecast."""
     return val.baseline_metrics(_roles(spark, data_dir))
 
 
 def constant_mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of forecasting each fold's mean training label."""
     return val.constant_mean_metrics(_roles(spark, data_dir))
 
 
 def baseline_cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean over folds of the baseline metrics, per site and role."""
     return val.cv_summary(baseline_metrics(spark, data_dir), with_folds=True).select(
         "site", "role", "folds", "rmse", "mae", "r2"
     )
 
 
 def horizon_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline error by position in the forecast cycle."""
     return val.horizon_error_profile(_labelled(_features(spark, data_dir)))
 
 
@@ -244,11 +278,13 @@ def _baseline_predictions(features: DataFrame) -> DataFrame:
 
 
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request template filled with combined_arrivals as the prediction."""
     filled = fc.fill_requests(_requests(spark, data_dir), _baseline_predictions(_features(spark, data_dir)))
     return fc.in_template_order(filled)
 
 
 def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests no prediction can fill, with the reason."""
     return fc.unmatched_requests(_requests(spark, data_dir), _features(spark, data_dir))
 
 
@@ -261,26 +297,32 @@ def _raw_feeds(spark: SparkSession, data_dir: str):
 
 
 def feed_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered feed file with site, date, split, daily flag and row count."""
     return quality.feed_file_catalog(_raw_feeds(spark, data_dir))
 
 
 def site_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and day, rows delivered by each feed and how many feeds are missing."""
     return quality.site_day_completeness(quality.feed_file_catalog(_raw_feeds(spark, data_dir)))
 
 
 def raw_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, split and column: null, empty, token and junk-time cell counts."""
     return quality.raw_missing_profile(_raw_feeds(spark, data_dir))
 
 
 def time_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time cells that are neither missing nor a valid time, with their file and flight."""
     return quality.time_parse_quarantine(_raw_feeds(spark, data_dir))
 
 
 def late_delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily file: rows whose event date precedes the file date, and the largest delay."""
     return quality.late_delivery_rows(_raw_feeds(spark, data_dir))
 
 
 def repeated_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily-file rows that occur more than once, identical in every column."""
     return quality.repeated_feed_rows(_raw_feeds(spark, data_dir))
 
 
@@ -289,18 +331,22 @@ def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate error against the earliest landing, by 30-minute band of lead time."""
     return monitoring.estimate_error_by_lead(_matched(spark, data_dir))
 
 
 def approx_estimate_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of absolute estimate error per site and feed."""
     return monitoring.approx_estimate_error_quantiles(_matched(spark, data_dir))
 
 
 def approx_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct flights per site, feed and issue day."""
     return monitoring.approx_distinct_flights(_estimates(spark, data_dir))
 
 
 def arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and peak actual arrivals per site, weekday and 15-minute slot of the training days."""
     return monitoring.arrival_profile(_actual(spark, data_dir))
 
 
@@ -336,26 +382,31 @@ def model_store(spark: SparkSession, data_dir: str, variant: str = "standard", p
 
 
 def fit_fold_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest of the stored fold models (trained on first use): counts, kept trees, path, features."""
     return model_store(spark, data_dir).manifest()
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, fold and role: rows, RMSE, MAE and R squared of the fold models."""
     return training.stored_table(model_store(spark, data_dir), "metrics").select(*val.METRIC_COLUMNS)
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE after each boosting round of each fold model, with the kept round."""
     return training.stored_table(model_store(spark, data_dir), "early_stopping_curve").select(
         "site", "fold", "iteration", "validation_rmse", "best"
     )
 
 
 def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fold model's predictions on its training and validation rows, with labels."""
     return training.stored_table(model_store(spark, data_dir), "fold_predictions").select(
         "site", "fold", "role", "bucket", "label", "prediction"
     )
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean over folds of the models' metrics per site and role."""
     return val.cv_summary(cross_validate(spark, data_dir))
 
 
@@ -364,26 +415,31 @@ def _importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each feature in each fold model (sums to 100), with its rank."""
     return val.rank_importance(_importances(spark, data_dir), ["site", "fold"]).select(
         "site", "fold", "feature", "importance", "rank"
     )
 
 
 def mean_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean importance of each feature over a site's fold models, ranked."""
     means = _importances(spark, data_dir).groupBy("site", "feature").agg(F.avg("importance").alias("importance"))
     return val.rank_importance(means, ["site"]).select("site", "feature", "importance", "rank")
 
 
 def ensemble_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean prediction of a site's fold models on its test rows; 0 without input-hour data."""
     return forecasting.ensemble_predict(model_store(spark, data_dir), _features(spark, data_dir))
 
 
 def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request template filled with the ensemble predictions, in template order."""
     preds = forecasting.ensemble_predict(model_store(spark, data_dir), _features(spark, data_dir))
     return fc.in_template_order(fc.fill_requests(_requests(spark, data_dir), preds))
 
 
 def model_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: cross-validated model RMSE against the combined-estimate and fold-mean baselines."""
     model = cv_summary(spark, data_dir).filter(F.col("role") == "validation").select("site", F.col("rmse").alias("model_rmse"))
     combined = baseline_cv_summary(spark, data_dir).filter(F.col("role") == "validation").select(
         "site", F.col("rmse").alias("combined_rmse")
@@ -402,6 +458,7 @@ def model_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def honest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validation of models trained on the leak-free feature table."""
     return training.stored_table(model_store(spark, data_dir, variant="honest"), "metrics").select(*val.METRIC_COLUMNS)
 
 
