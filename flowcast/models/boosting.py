@@ -42,6 +42,8 @@ class BoostingPreset:
     max_bins: int = 255
     min_instances_per_node: int = 1
     first_budget: int = 100
+    #: Trees between checkpoints of MLlib's running predictions (cuts lineage on long fits); -1 turns it off.
+    checkpoint_interval: int = 10
 
     @property
     def step_size(self) -> float:
@@ -51,7 +53,7 @@ class BoostingPreset:
 #: The full preset: up to 1000 trees, rate 0.05, depth 7, patience 50, seed 42.
 FULL = BoostingPreset()
 #: A small preset for quick runs and tests: shallow trees and a short budget.
-QUICK = BoostingPreset(max_trees=30, max_depth=4, patience=8, first_budget=30, max_bins=64)
+QUICK = BoostingPreset(max_trees=30, max_depth=4, patience=8, first_budget=16, max_bins=64, checkpoint_interval=-1)
 
 
 def assemble(rows: DataFrame, features=FEATURES) -> DataFrame:
@@ -80,6 +82,7 @@ def _regressor(preset: BoostingPreset, n_trees: int) -> GBTRegressor:
         featureSubsetStrategy="all",
         lossType="squared",
         seed=preset.seed,
+        checkpointInterval=preset.checkpoint_interval,
     )
 
 
