@@ -21,6 +21,7 @@ from flowcast.operators import features as feat
 from flowcast.operators import forecast as fc
 from flowcast.operators import monitoring, quality
 from flowcast.operators import validation as val
+from flowcast import __version__
 from flowcast.models.boosting import QUICK, BoostingPreset
 from flowcast.models.store import ModelStore
 from flowcast.plans import forecasting, ingest, run, training
@@ -369,11 +370,11 @@ def _input_fingerprint(data_dir: str) -> str:
 def model_store(spark: SparkSession, data_dir: str, variant: str = "standard", preset: BoostingPreset | None = None) -> ModelStore:
     """The model store for ``data_dir``, trained on first use and reused afterwards.
 
-    It lives in the session's shared checkpoint folder, keyed by the input
-    tables, the feature variant and the learner settings.
+    It lives in the session's shared checkpoint folder, keyed by the library
+    version, the input tables, the feature variant and the learner settings.
     """
     preset = preset or MODEL_PRESET
-    key = hashlib.sha1(f"{_input_fingerprint(data_dir)}|{variant}|{preset}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{__version__}|{_input_fingerprint(data_dir)}|{variant}|{preset}".encode()).hexdigest()[:16]
     store = ModelStore(configure(spark), f"{checkpoint_root(spark)}/model-store-{variant}-{key}")
     if store.current_version() is None:
         features = _honest_features(spark, data_dir) if variant == "honest" else _features(spark, data_dir)
