@@ -58,6 +58,9 @@ QUICK = BoostingPreset(max_trees=30, max_depth=4, patience=8, first_budget=16, m
 
 def assemble(rows: DataFrame, features=FEATURES) -> DataFrame:
     """Adds the ``features`` vector (missing values as -1) and a double ``label`` when present."""
+    missing = [c for c in features if c not in rows.columns]
+    if missing:
+        raise ValueError(f"feature columns missing from the input: {missing}")
     filled = rows
     for c in features:
         filled = filled.withColumn(f"_f_{c}", F.coalesce(F.col(c).cast("double"), F.lit(MISSING_FEATURE)))

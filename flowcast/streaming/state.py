@@ -34,7 +34,14 @@ def _changelog_writer(path: str):
     return write
 
 
+#: State store suited to state that grows with the number of flights (kept off the JVM heap).
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(updates: DataFrame, changelog: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    spark = updates.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(_changelog_writer(changelog))
