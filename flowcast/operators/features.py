@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.operators.movements import MOVEMENT_CTES
-from flowcast.operators.series import PREDICTED_COUNT_CTES
+from flowcast.operators.series import CYCLE_COUNT_CTES, PREDICTED_COUNT_CTES
 from flowcast.functions.times import (
     cycle_origin,
     day_of_week,
@@ -263,10 +263,25 @@ def _shift(direction: str, c: str) -> str:
     )
 
 
-def feature_ctes() -> str:
-    """Decoded requests, holdout, calendar, neighbours, look-back and labels, on top of the count CTEs."""
-    shifts = ",\n         ".join(_shift(d, c) for c in COUNT_COLUMNS for d in ("next", "prev"))
-    return f"""{PREDICTED_COUNT_CTES},
+def _cycle_shift(direction: str, c: str) -> str:
+    fn = "lead" if direction == "next" else "lag"
+    return f"{fn}({c}) OVER (PARTITION BY site, split, origin ORDER BY bucket) AS {direction}_{c}"
+
+
+def feature_ctes(honest: bool = False) -> str:
+    """Decoded requests, holdout, calendar, neighbours, look-back and labels, on top of the count CTEs.
+
+    ``honest`` switches to per-cycle counts, the date holdout and neighbours within the cycle.
+    """
+    shift = _cycle_shift if honest else _shift
+    shifts = ",\n         ".join(shift(d, c) for c in COUNT_COLUMNS for d in ("next", "prev"))
+    counts_ctes, counts = (CYCLE_COUNT_CTES, "predicted_counts_cycle") if honest else (PREDICTED_COUNT_CTES, "predicted_counts")
+    date_rule = (
+        "WHERE h.bucket IS NOT NULL OR CAST(p.bucket AS DATE) NOT IN (SELECT DISTINCT CAST(bucket AS DATE) FROM held)"
+        if honest
+        else ""
+    )
+    return f"""{counts_ctes},
 {MOVEMENT_CTES},
 decoded_requests AS (
   SELECT id, split_part(id, '_', 1) AS site,
@@ -280,7 +295,8 @@ held AS (SELECT DISTINCT bucket FROM decoded_requests WHERE bucket IS NOT NULL),
 holdout_split AS (
   SELECT p.site, p.bucket, CASE WHEN h.bucket IS NOT NULL THEN 'test' ELSE 'train' END AS split,
          p.tfm_arrivals, p.tbfm_arrivals, p.combined_arrivals
-  FROM predicted_counts p LEFT JOIN held h ON p.bucket = h.bucket),
+  FROM {counts} p LEFT JOIN held h ON p.bucket = h.bucket
+  {date_rule}),
 calendar AS (
   SELECT *, CAST(isodow(bucket) - 1 AS INTEGER) AS day_of_week,
          CAST(CASE WHEN hour(bucket) = 0 THEN 21 ELSE 1 + 4 * ((hour(bucket) - 1) // 4) END AS INTEGER) AS floor_hour
@@ -313,6 +329,7 @@ feature_table AS (
 
 
 FEATURE_CTES = feature_ctes()
+HONEST_FEATURE_CTES = feature_ctes(honest=True)
 
 HOLDOUT_SPLIT_SQL = f"WITH {FEATURE_CTES} SELECT * FROM holdout_split"
 CALENDAR_FEATURES_SQL = f"""WITH {FEATURE_CTES}
@@ -348,3 +365,5 @@ SELECT site, split, bucket,
        lead(tbfm_arrivals) OVER w AS next_tbfm_arrivals, lag(tbfm_arrivals) OVER w AS prev_tbfm_arrivals,
        lead(combined_arrivals) OVER w AS next_combined_arrivals, lag(combined_arrivals) OVER w AS prev_combined_arrivals
 FROM calendar2 WINDOW w AS (PARTITION BY site, split, origin ORDER BY bucket)"""
+
+FEATURE_TABLE_HONEST_SQL = f"WITH {HONEST_FEATURE_CTES} SELECT * EXCLUDE (origin) FROM feature_table"

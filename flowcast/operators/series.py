@@ -163,3 +163,37 @@ predicted_counts AS (
   WHERE hour(g.bucket) % 4 <> 0)"""
 
 PREDICTED_COUNTS_SQL = f"WITH {PREDICTED_COUNT_CTES} SELECT * FROM predicted_counts"
+
+#: Per-cycle counts: each origin's latest qualifying message per flight, fused, counted; rows span each site's hull.
+CYCLE_COUNT_CTES = f"""{ESTIMATE_CTES},
+cycle_latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY site, feed, origin, entity_id
+                                 ORDER BY issued_at DESC, predicted_at DESC) AS rn
+    FROM input_hour_messages
+    WHERE predicted_at >= origin AND predicted_at < origin + INTERVAL 3 HOUR) WHERE rn = 1),
+cycle_fused AS (
+  SELECT coalesce(t.site, b.site) AS site, t.predicted_at AS tfm, b.predicted_at AS tbfm,
+         CASE WHEN b.entity_id IS NOT NULL THEN b.predicted_at ELSE t.predicted_at END AS comb
+  FROM (SELECT * FROM cycle_latest WHERE feed = 'tfm') t
+  FULL OUTER JOIN (SELECT * FROM cycle_latest WHERE feed = 'tbfm') b
+    ON t.site = b.site AND t.origin = b.origin AND t.entity_id = b.entity_id),
+cycle_events AS (
+  SELECT site, 'tfm' AS s, time_bucket(INTERVAL 15 MINUTE, tfm) AS bucket FROM cycle_fused WHERE tfm IS NOT NULL
+  UNION ALL SELECT site, 'tbfm', time_bucket(INTERVAL 15 MINUTE, tbfm) FROM cycle_fused WHERE tbfm IS NOT NULL
+  UNION ALL SELECT site, 'combined', time_bucket(INTERVAL 15 MINUTE, comb) FROM cycle_fused WHERE comb IS NOT NULL),
+cycle_counts AS (
+  SELECT site, bucket, count(*) FILTER (WHERE s = 'tfm') AS a, count(*) FILTER (WHERE s = 'tbfm') AS b,
+         count(*) FILTER (WHERE s = 'combined') AS c
+  FROM cycle_events GROUP BY site, bucket),
+cycle_grid AS (
+  SELECT site, unnest(generate_series(min(bucket), max(bucket), INTERVAL 15 MINUTE)) AS bucket
+  FROM cycle_events GROUP BY site),
+predicted_counts_cycle AS (
+  SELECT g.site, g.bucket, CAST(coalesce(k.a, 0) AS BIGINT) AS tfm_arrivals,
+         CAST(coalesce(k.b, 0) AS BIGINT) AS tbfm_arrivals, CAST(coalesce(k.c, 0) AS BIGINT) AS combined_arrivals,
+         CAST(hour(g.bucket) AS INTEGER) AS hour, CAST(minute(g.bucket) // 15 AS INTEGER) AS minute_interval
+  FROM cycle_grid g LEFT JOIN cycle_counts k ON k.site = g.site AND k.bucket = g.bucket
+  WHERE hour(g.bucket) % 4 <> 0)"""
+
+PREDICTED_COUNTS_AS_OF_CYCLE_SQL = f"WITH {CYCLE_COUNT_CTES} SELECT * FROM predicted_counts_cycle"

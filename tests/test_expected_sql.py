@@ -17,6 +17,7 @@ CASES = {
     "stale_latest_estimates": (q.stale_latest_estimates, estimates.STALE_LATEST_ESTIMATES_SQL),
     "latest_estimate_as_of_cycle": (q.latest_estimate_as_of_cycle, estimates.LATEST_ESTIMATE_AS_OF_CYCLE_SQL),
     "predicted_counts": (q.predicted_counts, series.PREDICTED_COUNTS_SQL),
+    "predicted_counts_as_of_cycle": (q.predicted_counts_as_of_cycle, series.PREDICTED_COUNTS_AS_OF_CYCLE_SQL),
     "parsed_movements": (q.parsed_movements, movements.PARSED_MOVEMENTS_SQL),
     "dedupe_movements": (q.dedupe_movements, movements.DEDUPE_MOVEMENTS_SQL),
     "actual_counts": (q.actual_counts, movements.ACTUAL_COUNTS_SQL),
@@ -27,6 +28,7 @@ CASES = {
     "lookback_features": (q.lookback_features, features.LOOKBACK_FEATURES_SQL),
     "training_labels": (q.training_labels, features.TRAINING_LABELS_SQL),
     "feature_table": (q.feature_table, features.FEATURE_TABLE_SQL),
+    "feature_table_honest": (q.feature_table_honest, features.FEATURE_TABLE_HONEST_SQL),
     "no_data_buckets": (q.no_data_buckets, features.NO_DATA_BUCKETS_SQL),
     "split_statistics": (q.split_statistics, features.SPLIT_STATISTICS_SQL),
     "blocked_folds": (q.blocked_folds, validation.BLOCKED_FOLDS_SQL),
