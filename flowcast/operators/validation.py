@@ -110,9 +110,8 @@ first_label AS (SELECT site, min(bucket) AS t0 FROM labelled GROUP BY site),
 folded AS (
   SELECT l.*, CAST(floor((epoch(l.bucket) - epoch(f.t0)) / 604800) % 4 + 1 AS INTEGER) AS fold
   FROM labelled l JOIN first_label f ON f.site = l.site),
-roles AS (
-  SELECT f.*, CAST(k.k AS INTEGER) AS k, CASE WHEN f.fold = k.k THEN 'validation' ELSE 'train' END AS role
-  FROM folded f, (SELECT range AS k FROM range(1, 5)) k)"""
+expanded AS (SELECT *, CAST(unnest(range(1, 5)) AS INTEGER) AS k FROM folded),
+roles AS (SELECT *, CASE WHEN fold = k THEN 'validation' ELSE 'train' END AS role FROM expanded)"""
 
 
 def _metrics_sql(pred: str, source: str) -> str:
