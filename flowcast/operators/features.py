@@ -181,6 +181,44 @@ def training_labels(holdout_rows: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
+def actual_features(actual: DataFrame) -> DataFrame:
+    """Label and look-back columns keyed by (site, split, bucket), from one pass over the actual counts.
+
+    Each input-hour count is spread by a single generator to the twelve target
+    buckets of its cycle (as look-back anchor 1-4), and each train arrival
+    count also labels its own bucket; one aggregation then gathers both, so
+    the movement branch is evaluated once and joined once.
+    """
+    is_anchor = is_input_hour(F.hour("bucket"))
+    origin = F.timestamp_add("HOUR", F.lit(1), F.date_trunc("hour", "bucket"))
+    anchor = minute_interval(F.col("bucket")) + 1
+    label = F.struct(
+        F.lit("label").alias("role"),
+        F.col("bucket").alias("target"),
+        F.lit(0).alias("anchor"),
+        ((F.col("kind") == "arrival") & (F.col("split") == "train")).alias("keep"),
+    )
+    spread = F.transform(
+        F.sequence(F.lit(0), F.lit(11)),
+        lambda i: F.struct(
+            F.lit("lookback").alias("role"),
+            F.timestamp_add("MINUTE", i * 15, origin).alias("target"),
+            anchor.alias("anchor"),
+            is_anchor.alias("keep"),
+        ),
+    )
+    entries = actual.select(
+        "site", "split", "kind", "n", F.explode(F.concat(F.array(label), spread)).alias("e")
+    ).filter(F.col("e.keep"))
+    role, kind, slot = F.col("e.role"), F.col("kind"), F.col("e.anchor")
+    aggs = [F.max(F.when(role == "label", F.col("n"))).alias(LABEL)]
+    for k, name in (("arrival", "arrivals"), ("departure", "departures")):
+        lb = (role == "lookback") & (kind == k)
+        aggs += [F.max(F.when(lb & (slot == i), F.col("n"))).alias(f"floor_num_{name}_{i}") for i in range(1, 5)]
+        aggs.append(F.sum(F.when(lb, F.col("n"))).cast("bigint").alias(f"total_floor_{name}"))
+    return entries.groupBy("site", "split", F.col("e.target").alias("bucket")).agg(*aggs)
+
+
 def build_feature_table(
     counts: DataFrame,
     requests: DataFrame,
@@ -195,8 +233,7 @@ def build_feature_table(
     """
     rows = calendar_features(holdout_split(counts, requests, holdout=holdout))
     rows = neighbour_shifts(rows, neighbours=neighbours)
-    rows = lookback_features(rows, actual)
-    rows = attach_labels(rows, actual)
+    rows = rows.join(actual_features(actual), ["site", "split", "bucket"], "left")
     return rows.select(*FEATURE_TABLE_COLUMNS, "origin")
 
 
