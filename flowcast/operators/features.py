@@ -207,9 +207,9 @@ def actual_features(actual: DataFrame) -> DataFrame:
             is_anchor.alias("keep"),
         ),
     )
-    entries = actual.select(
-        "site", "split", "kind", "n", F.explode(F.concat(F.array(label), spread)).alias("e")
-    ).filter(F.col("e.keep"))
+    is_label = (F.col("kind") == "arrival") & (F.col("split") == "train")
+    kept = F.filter(F.concat(F.array(label), spread), lambda e: e["keep"])
+    entries = actual.filter(is_anchor | is_label).select("site", "split", "kind", "n", F.explode(kept).alias("e"))
     role, kind, slot = F.col("e.role"), F.col("kind"), F.col("e.anchor")
     aggs = [F.max(F.when(role == "label", F.col("n"))).alias(LABEL)]
     for k, name in (("arrival", "arrivals"), ("departure", "departures")):
