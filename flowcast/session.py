@@ -6,11 +6,14 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: All feed times are naive UTC text, so the session must read and print them in UTC.
 SESSION_TIME_ZONE = "UTC"
 
+#: Folders written by ``staged`` in this process.
+_STAGED: list[str] = []
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every job needs: UTC session time and adaptive execution."""
@@ -25,32 +28,43 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the folder must be set by the deployment (a shared file
     system that every executor can reach).  Only a local session without the
-    setting falls back to a folder of its own, which is then registered as
-    the session's checkpoint folder.
+    setting falls back to one stable folder per user, so that stored results
+    (such as trained models) are found again by later local runs.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder that all executors reach"
-        )
-    # A local session without the setting uses one stable folder per user, so that
-    # stored results (such as trained models) are found again by later local runs.
-    root = os.path.join(tempfile.gettempdir(), f"flowcast-{os.getuid()}")
-    os.makedirs(root, exist_ok=True)
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not sc.master.startswith("local["):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder that all executors reach"
+            )
+        root = os.path.join(tempfile.gettempdir(), f"flowcast-{os.getuid()}")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run of ``name``."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, unique path under the checkpoint root for one run of ``name``; its first writer creates it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once to the shared work folder and reads it back.
+
+    Later uses read the stored rows instead of computing them again, also after
+    executors were lost.  The folder stays until ``drop_staged`` removes it.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    _STAGED.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_staged(spark: SparkSession) -> None:
+    """Removes the folders that ``staged`` wrote in this process, once no result needs them any more."""
+    jvm = spark.sparkContext._jvm
+    while _STAGED:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
