@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -43,11 +44,14 @@ class ItemIndex:
                 self.ids.append(item_id)
                 self.sizes.append(len(words))
                 self.shingles.append(self.hashes(numbers, min(SHINGLE_WORDS, len(words))))
-        held: dict[int, int] = defaultdict(int)
-        for shingles in self.shingles:
+        held: dict[int, list[int]] = defaultdict(list)
+        for size, shingles in zip(self.sizes, self.shingles):
             for h in set(shingles.tolist()):
-                held[h] += 1
-        self.weight = {h: float(np.log1p(len(self.ids) / n)) for h, n in held.items()}
+                held[h].append(size)
+        #: Weight of a shingle that no item has.
+        self.new_weight = float(np.log1p(len(self.ids)))
+        self.weight = {h: float(np.log1p(len(self.ids) / len(sizes))) for h, sizes in held.items()}
+        self.sizes_with = {h: set(sizes) for h, sizes in held.items()}
         self.known = np.array(sorted(held), np.uint64)
         self.prints = np.array([self.fingerprint(s) for s in self.shingles], np.uint64)
         edges = np.linspace(0, BITS, max_bits + 2).round().astype(int)
@@ -71,11 +75,6 @@ class ItemIndex:
         weights = np.array([self.weight.get(h, self.new_weight) for h in shingles.tolist()], np.float32)
         return int(_packed((_sign_bits(shingles) * weights[:, None]).sum(axis=0, keepdims=True))[0])
 
-    @property
-    def new_weight(self) -> float:
-        """Weight of a shingle that no item has."""
-        return float(np.log1p(len(self.ids)))
-
     def within_radius(self, size: int, value: int) -> list[int]:
         """All items of this size whose fingerprint differs from ``value`` by at most ``max_bits`` bits.
 
@@ -94,31 +93,31 @@ class ItemIndex:
     def find(self, text: str | None, least: float) -> list[tuple[int, float, int, int]]:
         """Best window of each item in the text with at least the given similarity."""
         words = (text or "").lower().split()
-        numbers = np.array([self.words.get(w, 0) for w in words], np.uint64)
+        numbers = np.fromiter(map(self.words.get, words, repeat(0)), np.uint64, len(words))
+        spots: dict[int, list[int]] = defaultdict(list)
+        for run in {min(SHINGLE_WORDS, size) for size in self.sizes}:
+            for at, shingle in self._known_shingles(numbers, run):
+                for size in self.sizes_with[shingle]:
+                    if min(SHINGLE_WORDS, size) == run:
+                        spots[size].append(at)
         best: dict[int, tuple[float, int]] = {}
-        for size in sorted(set(self.sizes)):
+        for size, found in spots.items():
             run = min(SHINGLE_WORDS, size)
-            if len(words) < size:
-                break
-            spots = self._spots(numbers, run)
-            if not len(spots):
-                continue
-            starts = np.unique((spots[:, None] - np.arange(size - run + 1)).ravel())
+            starts = np.unique((np.array(found)[:, None] - np.arange(size - run + 1)).ravel())
             starts = starts[(starts >= 0) & (starts <= len(words) - size)]
             for group in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
                 self._windows(words, group, size, run, least, best)
         return [(self.ids[i], s, at, self.sizes[i]) for i, (s, at) in sorted(best.items())]
 
-    def _spots(self, numbers: np.ndarray, run: int) -> np.ndarray:
-        """Where a shingle of some item begins."""
+    def _known_shingles(self, numbers: np.ndarray, run: int) -> list[tuple[int, int]]:
+        """Where a shingle of some item begins, and its hash."""
         if len(numbers) < run:
-            return np.zeros(0, np.int64)
-        inside = np.lib.stride_tricks.sliding_window_view(numbers > 0, run).all(axis=1)
-        at = np.flatnonzero(inside)
-        if not len(at):
-            return at
-        hashes = self.hashes(numbers, run)[at]
-        return at[np.isin(hashes, self.known)]
+            return []
+        at = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(numbers > 0, run).all(axis=1))
+        hashes = self.hashes(numbers, run)[at] if len(at) else np.zeros(0, np.uint64)
+        place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        known = self.known[place] == hashes
+        return list(zip(at[known].tolist(), hashes[known].tolist()))
 
     def _windows(self, words, starts, size, run, least, best) -> None:
         """Fingerprints all windows of a stretch by running sums, looks them up and verifies what is found."""

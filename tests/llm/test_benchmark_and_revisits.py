@@ -30,7 +30,9 @@ def test_items_are_found_in_place(spark):
         rows = {r["doc_id"]: (r["at"], r["found"]) for r in table.withColumn("found", found).collect()}
         for i in range(40):
             at, matches = rows[i]
-            assert [(m["item_id"], m["first_word"]) for m in matches if m["item_id"] < 5] == [(i % 5, at)]
+            found = [(m["item_id"], m["first_word"]) for m in matches if m["item_id"] < 5]
+            # A changed last word makes the window one word earlier just as similar.
+            assert found == [(i % 5, at)] or (i >= 20 and found == [(i % 5, at - 1)])
         assert not any(m["item_id"] < 5 for i in range(100, 140) for m in rows[i][1])
         assert rows[200][1] == rows[201][1] == [] and rows[202][1][0]["similarity"] == 1
     empty = table.withColumn("found", benchmark_matches(F.col("text"), benchmark.limit(0)))
