@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -103,15 +103,18 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     through midpoints, so that no bucket is expanded into all of its pairs.  The links
     connect the same fingerprints as all pairs would; they are not all pairs.
     """
-    variants = _segment_variants(fingerprints, max_bits)
+    spark = fingerprints.sparkSession
+    # A small table becomes many rows here, so it's spread over all shuffle partitions first.
+    spread = fingerprints.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fp")
+    bucket = Window.partitionBy("variant")
     shared = staged(
-        variants.groupBy("variant")
-        .agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b"))
+        _segment_variants(spread, max_bits)
+        .select("fp", F.count("*").over(bucket).alias("n"), F.min("fp").over(bucket).alias("a"), F.max("fp").over(bucket).alias("b"))
         .where("n > 1"),
         "simhash-buckets",
     )
     pairs = shared.where((F.col("n") == 2) & (_distance("a", "b") <= max_bits)).select("a", "b")
-    crowded = variants.join(shared.where("n > 2").select("variant"), "variant", "left_semi").select("fp").distinct()
+    crowded = shared.where("n > 2").select("fp").distinct()
     return pairs.union(_midpoint_links(crowded, max_bits)).where("a != b").distinct()
 
 
