@@ -1,122 +1,120 @@
-"""Gradient-boosted regression trees (MLlib) with patience-based early stopping.
-
-MLlib's ``GBTRegressor`` has no patience setting, so a fit runs with a tree
-budget, scores every prefix of the ensemble on the validation rows with
-``evaluateEachIteration``, and doubles the budget until the best round is
-followed by ``patience`` rounds without improvement (or the tree limit is
-reached).  The kept model is refit with exactly the best number of trees;
-with no row or feature subsampling the fit is deterministic, so the refit
-reproduces the prefix of the longer fit.
+"""Gradient-boosted regression trees for one site and fold.
+
+A site's labelled rows are bounded by the calendar (72 a day), so a fit is small and there are
+many of them: Spark deals out the fits, and each runs in one task.  The trees are symmetric: all
+nodes of a level share one split, which resists overfitting on few rows and makes a tree a short
+table.  A missing feature counts as lower than any value.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from dataclasses import dataclass, field
 
-from flowcast.operators.features import FEATURES, LABEL
-
-#: Value that stands in for a missing feature; every nullable feature is a count, so it sorts lowest.
-MISSING_FEATURE = -1.0
+import numpy as np
 
 
 @dataclass(frozen=True)
 class BoostingPreset:
-    """Learner settings.
-
-    ``learning_rate`` is the shrinkage per tree on the residual.  MLlib fits
-    each tree to twice the residual (the squared-error gradient), so the
-    MLlib step size is half of it.
-    """
+    """Learner settings; fitting has no random step, so equal rows give equal models."""
 
     max_trees: int = 1000
     learning_rate: float = 0.05
-    max_depth: int = 7
+    depth: int = 7
     patience: int = 50
-    seed: int = 42
-    max_bins: int = 255
-    min_instances_per_node: int = 1
-    first_budget: int = 100
-    #: Trees between checkpoints of MLlib's running predictions (cuts lineage on long fits); -1 turns it off.
-    checkpoint_interval: int = 10
-
-    @property
-    def step_size(self) -> float:
-        return self.learning_rate / 2
-
-
-#: The full preset: up to 1000 trees, rate 0.05, depth 7, patience 50, seed 42.
-FULL = BoostingPreset()
-#: A small preset for quick runs and tests: shallow trees and a short budget.
-QUICK = BoostingPreset(max_trees=30, max_depth=4, patience=8, first_budget=16, max_bins=64, checkpoint_interval=-1)
-
-
-def assemble(rows: DataFrame, features=FEATURES) -> DataFrame:
-    """Adds the ``features`` vector (missing values as -1) and a double ``label`` when present."""
-    missing = [c for c in features if c not in rows.columns]
-    if missing:
-        raise ValueError(f"feature columns missing from the input: {missing}")
-    filled = rows
-    for c in features:
-        filled = filled.withColumn(f"_f_{c}", F.coalesce(F.col(c).cast("double"), F.lit(MISSING_FEATURE)))
-    out = VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol="features").transform(filled)
-    out = out.drop(*[f"_f_{c}" for c in features])
-    if LABEL in rows.columns:
-        out = out.withColumn("label", F.col(LABEL).cast("double"))
-    return out
-
-
-def _regressor(preset: BoostingPreset, n_trees: int) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol="features",
-        labelCol="label",
-        predictionCol="prediction",
-        maxIter=n_trees,
-        maxDepth=preset.max_depth,
-        stepSize=preset.step_size,
-        maxBins=preset.max_bins,
-        minInstancesPerNode=preset.min_instances_per_node,
-        subsamplingRate=1.0,
-        featureSubsetStrategy="all",
-        lossType="squared",
-        seed=preset.seed,
-        checkpointInterval=preset.checkpoint_interval,
-    )
+    l2: float = 3.0
+    max_bins: int = 64
 
 
 @dataclass
-class FitResult:
-    model: GBTRegressionModel
-    best_iteration: int
-    curve: list[float]
+class Trees:
+    """An ensemble: ``start`` plus, per tree, the value of the leaf that a row falls into.
 
+    Row ``r`` goes right at level ``i`` of tree ``t`` if feature ``features[t, i]`` exceeds ``cuts[t, i]``.
+    """
 
-def best_round(curve: list[float]) -> int:
-    """0-based index of the lowest value, earliest on ties."""
-    return min(range(len(curve)), key=lambda i: (curve[i], i))
+    start: float
+    features: np.ndarray
+    cuts: np.ndarray
+    leaves: np.ndarray
 
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        filled = np.where(np.isnan(rows), -np.inf, rows)
+        out = np.full(len(rows), self.start)
+        for features, cuts, leaves in zip(self.features, self.cuts, self.leaves):
+            leaf = np.zeros(len(rows), np.int64)
+            for feature, cut in zip(features, cuts):
+                leaf = 2 * leaf + (filled[:, feature] > cut)
+            out += leaves[leaf]
+        return out
 
-def fit_with_early_stopping(train: DataFrame, validation: DataFrame, preset: BoostingPreset) -> FitResult:
-    """Fits on ``train`` and stops ``preset.patience`` rounds after the lowest validation RMSE.
 
-    Both inputs carry ``features`` and ``label``.  ``curve`` holds the
-    validation RMSE after each round that was run.
-    """
-    budget = min(preset.first_budget, preset.max_trees)
-    while True:
-        model = _regressor(preset, budget).fit(train)
-        curve = [math.sqrt(max(v, 0.0)) for v in model.evaluateEachIteration(validation, "squared")]
-        best = best_round(curve)
-        if best + preset.patience < len(curve) or budget >= preset.max_trees:
-            break
-        budget = min(budget * 2, preset.max_trees)
-    last = min(best + preset.patience + 1, len(curve))
-    n_best = best + 1
-    if n_best < model.getNumTrees:
-        model = _regressor(preset, n_best).fit(train)
-    return FitResult(model=model, best_iteration=n_best, curve=curve[:last])
+@dataclass
+class Fit:
+    """Trees up to the best round, the validation RMSE after every round run, and each feature's share of the gain."""
+
+    trees: Trees
+    curve: list[float] = field(default_factory=list)
+    importance: list[float] = field(default_factory=list)
+
+
+def _cut_points(column: np.ndarray, bins: int) -> np.ndarray:
+    """Values between which a feature can be split, at most ``bins - 1``; the first parts missing values from all others."""
+    known = np.unique(column[~np.isnan(column)])
+    if not len(known):
+        return np.zeros(0)
+    middles = (known[1:] + known[:-1]) / 2
+    if len(middles) > bins - 2:
+        middles = np.unique(np.quantile(column[~np.isnan(column)], np.linspace(0, 1, bins)[1:-1]))
+    return np.concatenate([[known[0] - 1], middles[middles > known[0] - 1]])[: bins - 1]
+
+
+def fit(rows: np.ndarray, labels: np.ndarray, held: np.ndarray, held_labels: np.ndarray, preset: BoostingPreset) -> Fit:
+    """Boosts on ``rows`` and stops ``patience`` rounds after the lowest RMSE on the held-out rows."""
+    cuts = [_cut_points(column, preset.max_bins) for column in rows.T]
+    width = max(map(len, cuts)) + 1
+    n_features = len(cuts)
+    filled = np.where(np.isnan(rows), -np.inf, rows)
+    # A value's bin is the number of cut points below it, shifted into its feature's own range.
+    bins = np.stack([np.searchsorted(c, v, side="left") for c, v in zip(cuts, filled.T)], axis=1)
+    cells = bins + np.arange(n_features) * width
+    splits = np.array([[i < len(c) for i in range(width)] for c in cuts]).ravel()
+
+    start = float(labels.mean())
+    left, held_at = np.full(len(rows), start), np.full(len(held), start)
+    chosen, values, leaves, gains = [], [], [], np.zeros(n_features)
+    curve: list[float] = []
+    best = 0
+    while len(curve) < preset.max_trees and len(curve) - 1 - best < preset.patience:
+        residual = labels - left
+        leaf = np.zeros(len(rows), np.int64)
+        tree, score = [], residual.sum() ** 2 / (len(rows) + preset.l2)
+        for level in range(preset.depth):
+            size = n_features * width
+            at = (leaf[:, None] * size + cells).ravel()
+            shape = (1 << level, n_features, width)
+            sums = np.bincount(at, np.repeat(residual, n_features), size << level).reshape(shape).cumsum(axis=2)
+            counts = np.bincount(at, minlength=size << level).reshape(shape).cumsum(axis=2)
+            rest, others = sums[:, :, -1:] - sums, counts[:, :, -1:] - counts
+            gain = (sums**2 / (counts + preset.l2) + rest**2 / (others + preset.l2)).sum(axis=0).ravel()
+            feature, cut = divmod(int(np.argmax(np.where(splits, gain, -1))), width)
+            if not len(cuts[feature]):
+                break
+            gains[feature] += max(gain[feature * width + cut] - score, 0)
+            score = gain[feature * width + cut]
+            tree.append((feature, cuts[feature][cut]))
+            leaf = 2 * leaf + (bins[:, feature] > cut)
+        n_leaves = 1 << len(tree)
+        value = preset.learning_rate * np.bincount(leaf, residual, n_leaves) / (np.bincount(leaf, minlength=n_leaves) + preset.l2)
+        left = left + value[leaf]
+        one = Trees(0.0, np.array([[f for f, _ in tree]], int), np.array([[c for _, c in tree]], float), value[None, :])
+        held_at = held_at + one.predict(held)
+        chosen.append(one.features[0])
+        values.append(one.cuts[0])
+        leaves.append(value)
+        curve.append(float(np.sqrt(np.mean((held_labels - held_at) ** 2))))
+        if curve[-1] < curve[best]:
+            best = len(curve) - 1
+    kept = best + 1
+    whole = gains.sum()
+    trees = Trees(start, np.array(chosen[:kept]), np.array(values[:kept]), np.array(leaves[:kept]))
+    return Fit(trees, curve, (100 * gains / whole if whole else gains).tolist())

@@ -1,39 +1,28 @@
-"""Model store: one saved MLlib model per site and fold, plus a versioned manifest.
+"""Model store: the trees of every site and fold as Parquet, plus a versioned manifest.
 
 Layout under the store root::
 
-    models/site=<site>/v=<version>/fold=<k>/   saved GBTRegressionModel
-    manifest/v=<version>/                      Parquet manifest rows
+    models/v=<version>/site=<site>/fold=<k>/   one row: the trees and what was learned on the way
+    tables/<name>/v=<version>/site=<site>/     reports on those models
+    manifest/v=<version>/                      one row per site and fold
 
-The current manifest is the one with the highest version.  A manifest
-version is written by a single Spark job, so it appears whole or not at all:
-replacing a site's models writes the new models first and then a complete new
-manifest version, and a stop in between leaves the previous version current.
-Old model folders are never deleted by the store.
+The current manifest is the one with the highest version.  It is written last and by a single job,
+so a stop in between leaves the previous version current.  Model folders are never deleted here.
 """
 
 from __future__ import annotations
 
 import time
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("site", T.StringType()),
-        T.StructField("fold", T.IntegerType()),
-        T.StructField("n_train", T.LongType()),
-        T.StructField("n_validation", T.LongType()),
-        T.StructField("best_iteration", T.IntegerType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("features", T.ArrayType(T.StringType())),
-    ]
-)
-MANIFEST_COLUMNS = [f.name for f in MANIFEST_SCHEMA.fields]
+
+from flowcast.session import path_exists, read_partitioned
+
+MANIFEST = "site string, fold int, n_train bigint, n_validation bigint, best_iteration int, path string, features array<string>"
+MANIFEST_COLUMNS = [c.split()[0] for c in MANIFEST.split(", ")]
+TREES = "start double, split_features array<array<int>>, cuts array<array<double>>, leaves array<array<double>>"
+MODEL = f"site string, fold int, n_train bigint, n_validation bigint, {TREES}, curve array<double>, importance array<double>"
 
 
 class ModelStore:
@@ -41,62 +30,51 @@ class ModelStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/manifest"
-
     def table_path(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
-    def model_path(self, site: str, fold: int, version: int) -> str:
-        return f"{self.root}/models/site={site}/v={version}/fold={fold}"
-
     @staticmethod
     def new_version() -> int:
         return int(time.time() * 1000)
 
-    def _all_manifests(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(
-                T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("v", T.LongType())])
-            ).parquet(self.manifest_path)
-        except Exception:
-            return None
-
     def current_version(self) -> int | None:
-        allm = self._all_manifests()
-        if allm is None:
+        """The newest manifest version, or None if there is none yet; a manifest that can't be read is an error."""
+        if not path_exists(self.spark, f"{self.root}/manifest"):
             return None
-        row = allm.agg(F.max("v").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        return self._manifests().agg(F.max("v")).first()[0]
+
+    def _manifests(self) -> DataFrame:
+        return self.spark.read.schema(f"{MANIFEST}, v bigint").parquet(f"{self.root}/manifest")
 
     def manifest(self) -> DataFrame:
         """The current manifest, one row per (site, fold)."""
         version = self.current_version()
         if version is None:
             raise FileNotFoundError(f"no model manifest under {self.root}")
-        return self._all_manifests().filter(F.col("v") == version).select(*MANIFEST_COLUMNS)
+        return self._manifests().filter(F.col("v") == version).select(*MANIFEST_COLUMNS)
+
+    def save_models(self, fitted: DataFrame, version: int) -> None:
+        fitted.write.partitionBy("site", "fold").parquet(f"{self.root}/models/v={version}")
+
+    def saved_models(self, version: int) -> DataFrame:
+        return self.spark.read.schema(MODEL).parquet(f"{self.root}/models/v={version}")
+
+    def models(self) -> DataFrame:
+        """The trees of the current manifest, one row per site and fold."""
+        every = self.spark.read.schema(f"{MODEL}, v bigint").parquet(f"{self.root}/models")
+        return self._of_current(every)
+
+    def save_table(self, name: str, rows: DataFrame, version: int) -> None:
+        rows.withColumn("v", F.lit(version).cast("long")).write.mode("append").partitionBy("v", "site").parquet(self.table_path(name))
+
+    def table(self, name: str) -> DataFrame:
+        """Rows of a report on the models of the current manifest (per site, its latest fit)."""
+        return self._of_current(read_partitioned(self.spark, self.table_path(name)))
+
+    def _of_current(self, rows: DataFrame) -> DataFrame:
+        version = F.regexp_extract("path", r"/v=(\d+)/", 1).cast("long").alias("v")
+        return rows.join(self.manifest().select("site", version).distinct(), ["site", "v"]).drop("v")
 
     def publish(self, rows: DataFrame, version: int) -> None:
         """Writes a complete manifest version; it becomes current when the write commits."""
-        (
-            rows.select(*MANIFEST_COLUMNS)
-            .withColumn("v", F.lit(version).cast("long"))
-            .coalesce(1)
-            .write.mode("append")
-            .partitionBy("v")
-            .parquet(self.manifest_path)
-        )
-
-    def load(self, path: str) -> GBTRegressionModel:
-        return GBTRegressionModel.load(path)
-
-    def models_by_site(self) -> dict[str, list[tuple[int, GBTRegressionModel]]]:
-        """Loads every model of the current manifest (model metadata is small)."""
-        rows = self.manifest().orderBy("site", "fold").collect()
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            models = list(pool.map(lambda r: self.load(r["path"]), rows))
-        out: dict[str, list[tuple[int, GBTRegressionModel]]] = {}
-        for r, m in zip(rows, models):
-            out.setdefault(r["site"], []).append((r["fold"], m))
-        return out
+        rows.select(*MANIFEST_COLUMNS).write.parquet(f"{self.root}/manifest/v={version}")

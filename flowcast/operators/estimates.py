@@ -10,7 +10,7 @@ key's rows to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.times import (
@@ -67,21 +67,37 @@ def input_hour_messages(estimates: DataFrame) -> DataFrame:
     ).withColumn("origin", input_hour_origin(F.col("issued_at")))
 
 
-def _latest(c_issued: str = "issued_at", c_pred: str = "predicted_at"):
+#: Moves all times from year 1 on above 0, which stands for a missing time.
+_TIME_SHIFT = 10**11
+_TIME_RANGE = 10**12
+
+
+def _latest() -> Column:
     """Ordering key of a message: later issue wins, ties go to the later prediction.
 
-    Struct comparison ranks a null field below any value, so a null prediction
-    loses a tie, yet a null prediction in a later message still wins.
+    Both times (in seconds) are packed into one decimal, which lets Spark aggregate by hashing
+    instead of sorting every message.  A missing prediction loses a tie, yet still wins in a later message.
     """
-    return F.struct(F.col(c_issued).alias("issued_at"), F.col(c_pred).alias("predicted_at"))
+    issued, predicted = (
+        F.coalesce(F.unix_seconds(c) + _TIME_SHIFT, F.lit(0)).cast("decimal(24,0)") for c in ("issued_at", "predicted_at")
+    )
+    return (issued * F.lit(_TIME_RANGE).cast("decimal(13,0)") + predicted).cast("decimal(38,0)")
+
+
+def _times(key: str) -> tuple[Column, Column]:
+    """The issue time and the predicted time of a packed key."""
+    issued = F.call_function("div", F.col(key), F.lit(_TIME_RANGE).cast("decimal(13,0)"))
+    predicted = (F.col(key) % F.lit(_TIME_RANGE).cast("decimal(13,0)")).cast("bigint")
+    return tuple(F.when(c > 0, F.timestamp_seconds(c - _TIME_SHIFT)) for c in (issued, predicted))
 
 
 def latest_estimate(messages: DataFrame, keys=("site", "feed", "entity_id")) -> DataFrame:
     """Each flight's latest message per ``keys``, keeping a blank estimate when it is latest."""
+    issued, predicted = _times("m")
     return (
         messages.groupBy(*keys)
         .agg(F.max(_latest()).alias("m"))
-        .select(*keys, F.col("m.issued_at").alias("issued_at"), F.col("m.predicted_at").alias("predicted_at"))
+        .select(*keys, issued.alias("issued_at"), predicted.alias("predicted_at"))
     )
 
 
@@ -113,18 +129,17 @@ def fused_snapshot(messages: DataFrame, fallback: str = "absent", keys=("site",
         F.max(F.when(F.col("feed") == "tfm", _latest())).alias("tfm"),
         F.max(F.when(F.col("feed") == "tbfm", _latest())).alias("tbfm"),
     )
+    (tfm_issued, tfm_predicted), (tbfm_issued, tbfm_predicted) = _times("tfm"), _times("tbfm")
     if fallback == "absent":
-        combined = F.when(F.col("tbfm").isNotNull(), F.col("tbfm.predicted_at")).otherwise(
-            F.col("tfm.predicted_at")
-        )
+        combined = F.when(F.col("tbfm").isNotNull(), tbfm_predicted).otherwise(tfm_predicted)
     else:
-        combined = F.coalesce(F.col("tbfm.predicted_at"), F.col("tfm.predicted_at"))
+        combined = F.coalesce(tbfm_predicted, tfm_predicted)
     return agg.select(
         *keys,
-        F.col("tfm.predicted_at").alias("tfm_arrival"),
-        F.col("tfm.issued_at").alias("tfm_timestamp"),
-        F.col("tbfm.predicted_at").alias("tbfm_arrival"),
-        F.col("tbfm.issued_at").alias("tbfm_timestamp"),
+        tfm_predicted.alias("tfm_arrival"),
+        tfm_issued.alias("tfm_timestamp"),
+        tbfm_predicted.alias("tbfm_arrival"),
+        tbfm_issued.alias("tbfm_timestamp"),
         combined.alias("combined"),
         F.col("tbfm").isNotNull().alias("has_tbfm"),
         F.col("tfm").isNotNull().alias("has_tfm"),

@@ -42,6 +42,18 @@ def in_template_order(filled: DataFrame) -> DataFrame:
     return filled.orderBy("ordinal").select("ID", "Value")
 
 
+def export_forecast(filled: DataFrame, folder: str) -> DataFrame:
+    """Writes the ``ID,Value`` file in template order and returns its rows.
+
+    The rows are ordered across the part files of ``folder/csv``, so a large template needs no single task.
+    """
+    spark = filled.sparkSession
+    filled.write.mode("overwrite").parquet(f"{folder}/rows")
+    rows = in_template_order(spark.read.schema(filled.schema).parquet(f"{folder}/rows"))
+    rows.write.mode("overwrite").option("header", True).csv(f"{folder}/csv")
+    return rows
+
+
 def unmatched_requests(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Requests no test row can fill, with reason 'unknown_site' or 'no_bucket'.
 

@@ -23,6 +23,8 @@ from flowcast.functions.times import (
 )
 
 
+BUCKETS_PER_DAY = 86_400 // BUCKET_SECONDS
+
 
 def bucket_counts(events: DataFrame, keys: Sequence[str], time_col: str, out: str = "n") -> DataFrame:
     """Events per ``keys`` and 15-minute bucket; null times are ignored."""
@@ -39,18 +41,21 @@ def gap_fill(counts: DataFrame, keys: Sequence[str], values: Sequence[str] = ("n
     Each counted bucket emits itself and the empty buckets up to the next
     counted bucket of its series (found with ``lead``), so the fill needs no
     grid table and no join.  The window holds one series (bounded by its
-    time span, not by the number of events), and a gap stretched by a
-    far-off time is still produced by one row, not collected anywhere.
+    time span, not by the number of events).  A gap is cut into days and then
+    into buckets, so no row ever holds a whole gap, however far off a time is.
     """
     w = Window.partitionBy(*keys).orderBy("bucket")
-    step = F.expr(f"INTERVAL {BUCKET_SECONDS} SECONDS")
-    with_next = counts.withColumn("_next", F.lead("bucket").over(w))
-    last = F.coalesce(F.timestamp_add("SECOND", F.lit(-BUCKET_SECONDS), F.col("_next")), F.col("bucket"))
-    spread = with_next.select(
+    gap = F.unix_seconds(F.lead("bucket").over(w)) - F.unix_seconds("bucket")
+    counted = counts.withColumn("_more", F.coalesce(F.floor(gap / BUCKET_SECONDS) - 1, F.lit(0)))
+    days = counted.withColumn("_day", F.explode(F.sequence(F.lit(0), F.floor(F.col("_more") / BUCKETS_PER_DAY))))
+    left = F.col("_more") - F.col("_day") * BUCKETS_PER_DAY
+    slots = days.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.least(left, F.lit(BUCKETS_PER_DAY - 1)))))
+    seconds = (F.col("_day") * BUCKETS_PER_DAY + F.col("_slot")) * BUCKET_SECONDS
+    spread = slots.select(
         *keys,
         F.col("bucket").alias("_counted"),
         *values,
-        F.explode(F.sequence(F.col("bucket"), last, step)).alias("bucket"),
+        F.timestamp_seconds(F.unix_seconds("bucket") + seconds).alias("bucket"),
     )
     own = F.col("bucket") == F.col("_counted")
     return spread.select(

@@ -1,39 +1,23 @@
-"""Scoring test rows with each site's four fold models and filling the request template."""
+"""Scoring test rows with each site's four fold models."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcast.models.boosting import assemble
 from flowcast.models.store import ModelStore
+from flowcast.operators.features import FEATURES
 from flowcast.operators.forecast import force_no_data
+from flowcast.plans.training import predict
 
 
 def ensemble_predict(store: ModelStore, features: DataFrame) -> DataFrame:
     """Equal-weight mean of a site's fold models on its test rows; 0 when the input hour has no data.
 
-    Scoring is a narrow transformation: each site's rows pass through its
-    models one after another, each adding its own prediction column.
+    Every test row is returned.  The prediction of a site without models is null unless it is 0.
     """
-    test = (
-        assemble(features.filter(F.col("split") == "test"))
-        .select("site", "bucket", "features", "total_floor_arrivals", "total_floor_departures")
-        .checkpoint(eager=True)
-    )
-    parts = []
-    for site, models in store.models_by_site().items():
-        rows = test.filter(F.col("site") == site)
-        cols = []
-        for fold, model in models:
-            col = f"_p{fold}"
-            rows = model.copy().setPredictionCol(col).transform(rows)
-            cols.append(F.col(col))
-        mean = reduce(lambda a, b: a + b, cols) / len(cols)
-        parts.append(rows.withColumn("prediction", mean).select("site", "bucket", "prediction", "total_floor_arrivals", "total_floor_departures"))
-    if not parts:
-        raise FileNotFoundError("the model store holds no models")
-    scored = reduce(DataFrame.unionByName, parts)
-    return force_no_data(scored).select("site", "bucket", "prediction")
+    test = features.filter(F.col("split") == "test").select("site", "bucket", *FEATURES)
+    scored = predict(test, store.models(), "site string, bucket timestamp, model_fold int, prediction double")
+    means = scored.groupBy("site", "bucket").agg(F.avg("prediction").alias("prediction"))
+    rows = test.select("site", "bucket", "total_floor_arrivals", "total_floor_departures").join(means, ["site", "bucket"], "left")
+    return force_no_data(rows).select("site", "bucket", "prediction")

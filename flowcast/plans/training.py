@@ -1,143 +1,123 @@
 """Cross-validated training per site and fold, and the reports it stores.
 
-The labelled rows are assembled once and checkpointed into the shared
-checkpoint folder; every fit then reads only its own site.  Fits are launched
-from a small pool of driver threads so that the many short MLlib jobs of
-different (site, fold) pairs overlap.  Per-site fits suit tens of sites; each
-fit itself is an ordinary distributed MLlib job.
+Every fit is one group of a Spark job, so fits run side by side on all executors and each reads
+its own site only.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from flowcast.models.boosting import QUICK, BoostingPreset, assemble, fit_with_early_stopping
-from flowcast.models.store import MANIFEST_SCHEMA, ModelStore
+from flowcast.models.boosting import BoostingPreset, Trees, fit
+from flowcast.models.store import MODEL, ModelStore
 from flowcast.operators.features import FEATURES, LABEL
-from flowcast.operators.validation import N_FOLDS, blocked_folds, regression_metrics, METRIC_COLUMNS
-
-CURVE_SCHEMA = T.StructType(
-    [
-        T.StructField("site", T.StringType()),
-        T.StructField("fold", T.IntegerType()),
-        T.StructField("iteration", T.IntegerType()),
-        T.StructField("validation_rmse", T.DoubleType()),
-        T.StructField("best", T.BooleanType()),
-    ]
-)
-IMPORTANCE_SCHEMA = T.StructType(
-    [
-        T.StructField("site", T.StringType()),
-        T.StructField("fold", T.IntegerType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("importance", T.DoubleType()),
-    ]
-)
+from flowcast.operators.validation import METRIC_COLUMNS, N_FOLDS, blocked_folds, cv_summary, regression_metrics
+
+PREDICTIONS = "site string, fold int, role string, bucket timestamp, label bigint, prediction double"
+
+
+def feature_matrix(rows: pd.DataFrame) -> np.ndarray:
+    """The 22 features in their fixed order, missing ones as NaN."""
+    return rows[list(FEATURES)].to_numpy(dtype=float, na_value=np.nan)
 
 
 def labelled_rows(features: DataFrame) -> DataFrame:
     """Training rows with a label, each with its validation fold."""
-    rows = features.filter((F.col("split") == "train") & F.col(LABEL).isNotNull())
-    return blocked_folds(rows)
-
-
-def _fit_one(store: ModelStore, data: DataFrame, site: str, fold: int, counts: dict, preset: BoostingPreset, version: int):
-    n_train, n_valid = counts.get((site, fold), (0, 0))
-    if n_valid == 0 or n_train == 0:
-        raise ValueError(f"site {site}: fold {fold} has {n_train} training and {n_valid} validation rows")
-    # One site's rows are small: a single partition keeps each per-tree job to one task,
-    # so the fits of different (site, fold) pairs run side by side.
-    rows = data.filter(F.col("site") == site)
-    train = rows.filter(F.col("fold") != fold).select("features", "label").coalesce(1)
-    valid = rows.filter(F.col("fold") == fold).select("features", "label").coalesce(1)
-    result = fit_with_early_stopping(train, valid, preset)
-    path = store.model_path(site, fold, version)
-    result.model.write().overwrite().save(path)
-    imp = result.model.featureImportances.toArray()
-    total = float(imp.sum())
-    importances = [(site, fold, f, (100.0 * float(imp[i]) / total) if total > 0 else 0.0) for i, f in enumerate(FEATURES)]
-    best = result.best_iteration
-    curve = [(site, fold, i + 1, float(v), i + 1 == best) for i, v in enumerate(result.curve)]
-    manifest = (site, fold, int(n_train), int(n_valid), int(best), path, list(FEATURES))
-    return manifest, curve, importances
+    missing = [c for c in FEATURES if c not in features.columns]
+    if missing:
+        raise ValueError(f"feature columns missing from the input: {missing}")
+    rows = blocked_folds(features.filter((F.col("split") == "train") & F.col(LABEL).isNotNull()))
+    return rows.select("site", "bucket", "fold", F.col(LABEL).alias("label"), *FEATURES)
+
+
+def fit_models(rows: DataFrame, preset: BoostingPreset) -> DataFrame:
+    """One model per site and fold: fitted to the site's other folds, stopped on this one."""
+
+    def fit_one(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        site, fold = key
+        held = (group["fold"] == fold).to_numpy()
+        if held.all() or not held.any():
+            raise ValueError(f"site {site}: fold {fold} has {(~held).sum()} training and {held.sum()} validation rows")
+        data, labels = feature_matrix(group), group["label"].to_numpy(dtype=float)
+        found = fit(data[~held], labels[~held], data[held], labels[held], preset)
+        trees = found.trees
+        row = (
+            site, fold, int((~held).sum()), int(held.sum()), trees.start,
+            trees.features.tolist(), trees.cuts.tolist(), trees.leaves.tolist(), found.curve, found.importance,
+        )
+        return pd.DataFrame([row], columns=[c.split()[0] for c in MODEL.split(", ")])
+
+    # Few small rows, but much work: an explicit number of partitions keeps them apart.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    every = rows.withColumn("model", F.explode(F.sequence(F.lit(1), F.lit(N_FOLDS)))).repartition(tasks, "site", "model")
+    return every.groupBy("site", "model").applyInPandas(fit_one, MODEL)
+
+
+def predict(rows: DataFrame, models: DataFrame, schema: str) -> DataFrame:
+    """``rows`` (with ``site`` and the features) scored by every model of their site.
+
+    Returns the columns of ``schema``, among them ``model_fold`` and ``prediction``.  Rows of sites
+    without models give none.
+    """
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def score(data: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        if data.empty or own.empty:
+            return pd.DataFrame(columns=names)
+        matrix = feature_matrix(data)
+        parts = []
+        for m in own.sort_values("fold").itertuples():
+            trees = Trees(m.start, np.stack(m.split_features), np.stack(m.cuts), np.stack(m.leaves))
+            parts.append(data.assign(model_fold=m.fold, prediction=trees.predict(matrix))[names])
+        return pd.concat(parts)
+
+    columns = [c for c in ("site", "fold", "start", "split_features", "cuts", "leaves")]
+    return rows.groupBy("site").cogroup(models.select(*columns).groupBy("site")).applyInPandas(score, schema)
+
+
+def fold_predictions(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Each fold model scored on its site's rows: role 'validation' on its own fold, else 'train'."""
+    scored = predict(rows, models, "site string, fold int, bucket timestamp, label bigint, model_fold int, prediction double")
+    role = F.when(F.col("fold") == F.col("model_fold"), "validation").otherwise("train")
+    return scored.select("site", F.col("model_fold").alias("fold"), role.alias("role"), "bucket", "label", "prediction")
 
 
 def train_fold_models(
     spark: SparkSession,
     features: DataFrame,
     store: ModelStore,
-    preset: BoostingPreset = QUICK,
+    preset: BoostingPreset = BoostingPreset(),
     sites: list[str] | None = None,
-    parallelism: int = 16,
 ) -> DataFrame:
-    """Fits N_FOLDS models per site, saves them and publishes a new manifest version.
+    """Fits four models per site, saves them with their reports and publishes a new manifest version.
 
-    With ``sites`` only those sites are refit; the new manifest keeps the
-    current rows of every other site, so the swap of a site's models is a
-    single manifest commit.  Returns the new manifest.
+    With ``sites`` only those sites are built and refit; the new manifest keeps the current rows
+    of every other site, so the swap of a site's models is a single manifest commit.  Returns the
+    new manifest.
     """
-    data = assemble(labelled_rows(features)).select("site", "bucket", "fold", "features", "label").checkpoint(eager=True)
-    count_rows = (
-        data.groupBy("site", "fold").agg(F.count("*").alias("n_valid"))
-        .withColumn("n_total", F.sum("n_valid").over(Window.partitionBy("site")))
-        .collect()
-    )
-    counts = {(r["site"], f): (0, 0) for r in count_rows for f in range(1, N_FOLDS + 1)}
-    totals = {r["site"]: r["n_total"] for r in count_rows}
-    valid_counts = {(r["site"], r["fold"]): r["n_valid"] for r in count_rows}
-    for (site, f) in list(counts):
-        nv = valid_counts.get((site, f), 0)
-        counts[(site, f)] = (totals[site] - nv, nv)
-    all_sites = sorted(totals)
-    targets = all_sites if sites is None else [s for s in all_sites if s in set(sites)]
+    if sites is not None:
+        features = features.filter(F.col("site").isin(*sites))
     version = store.new_version()
-    jobs = [(s, f) for s in targets for f in range(1, N_FOLDS + 1)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(lambda sf: _fit_one(store, data, sf[0], sf[1], counts, preset, version), jobs))
-    manifest = spark.createDataFrame([r[0] for r in results], schema=MANIFEST_SCHEMA)
-    curves = spark.createDataFrame([row for r in results for row in r[1]], schema=CURVE_SCHEMA)
-    importances = spark.createDataFrame([row for r in results for row in r[2]], schema=IMPORTANCE_SCHEMA)
+    rows = labelled_rows(features)
+    store.save_models(fit_models(rows, preset), version)
+    models = store.saved_models(version)
+    best = F.size("leaves")
+    curve = models.select("site", "fold", best.alias("best"), F.posexplode("curve").alias("i", "validation_rmse"))
+    store.save_table("early_stopping_curve", curve.select("site", "fold", (F.col("i") + 1).alias("iteration"), "validation_rmse", (F.col("i") + 1 == F.col("best")).alias("best")), version)
+    names = F.array(*map(F.lit, FEATURES))
+    shares = models.select("site", "fold", F.posexplode("importance").alias("i", "importance"))
+    store.save_table("feature_importance", shares.select("site", "fold", F.get(names, F.col("i")).alias("feature"), "importance"), version)
+    store.save_table("fold_predictions", fold_predictions(rows, models), version)
+    predictions = spark.read.schema(f"{PREDICTIONS}, v bigint").parquet(store.table_path("fold_predictions")).where(F.col("v") == version)
+    store.save_table("metrics", regression_metrics(predictions).select(*METRIC_COLUMNS), version)
+    metrics = spark.read.parquet(f"{store.table_path('metrics')}/v={version}")
+    store.save_table("mean_metrics", cv_summary(metrics.withColumn("site", F.col("site").cast("string"))), version)
+    path = F.format_string(f"{store.root}/models/v={version}/site=%s/fold=%d".replace("%3A", ":"), "site", "fold")
+    manifest = models.select("site", "fold", "n_train", "n_validation", best.alias("best_iteration"), path.alias("path"), names.alias("features"))
     if sites is not None and store.current_version() is not None:
-        keep = store.manifest().filter(~F.col("site").isin(*targets))
-        manifest = keep.unionByName(manifest)
-    _write_reports(store, data, curves, importances, manifest, targets, version)
+        manifest = store.manifest().filter(~F.col("site").isin(*sites)).unionByName(manifest)
     store.publish(manifest, version)
     return store.manifest()
-
-
-def _write_reports(store: ModelStore, data: DataFrame, curves: DataFrame, importances: DataFrame, manifest: DataFrame, sites, version: int):
-    """Stores curves, importances, fold predictions and metrics of the fits of ``sites``."""
-    predictions = fold_predictions(store, data, manifest.filter(F.col("site").isin(*sites)).collect())
-    metrics = regression_metrics(predictions).select(*METRIC_COLUMNS)
-    for name, df in (("early_stopping_curve", curves), ("feature_importance", importances), ("fold_predictions", predictions), ("metrics", metrics)):
-        df.withColumn("v", F.lit(version).cast("long")).write.mode("append").partitionBy("v", "site").parquet(store.table_path(name))
-
-
-def fold_predictions(store: ModelStore, data: DataFrame, manifest_rows) -> DataFrame:
-    """Each fold model scored on its site's rows: role 'validation' on its own fold, else 'train'."""
-    parts = []
-    for r in manifest_rows:
-        model = store.load(r["path"])
-        rows = data.filter(F.col("site") == r["site"])
-        scored = model.transform(rows).select(
-            "site",
-            F.lit(r["fold"]).cast("int").alias("fold"),
-            F.when(F.col("fold") == r["fold"], F.lit("validation")).otherwise(F.lit("train")).alias("role"),
-            "bucket",
-            F.col("label").cast("bigint").alias("label"),
-            F.col("prediction").cast("double").alias("prediction"),
-        )
-        parts.append(scored)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def stored_table(store: ModelStore, name: str) -> DataFrame:
-    """Rows of a stored report for the models of the current manifest (per site, its latest fit)."""
-    table = store.spark.read.parquet(store.table_path(name))
-    current = store.manifest().select("site", F.regexp_extract("path", r"/v=(\d+)/", 1).cast("long").alias("v")).distinct()
-    return table.join(current, ["site", "v"]).drop("v")

@@ -9,7 +9,6 @@ manifests) nothing is collected to the driver.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +21,11 @@ from flowcast.operators import forecast as fc
 from flowcast.operators import monitoring, quality
 from flowcast.operators import validation as val
 from flowcast import __version__
-from flowcast.models.boosting import QUICK, BoostingPreset
+from flowcast.models.boosting import BoostingPreset
 from flowcast.models.store import ModelStore
 from flowcast.plans import forecasting, ingest, run, training
 from flowcast.plans.features import feature_table_from
-from flowcast.session import checkpoint_root, configure, new_work_dir
+from flowcast.session import checkpoint_root, configure, new_work_dir, staged
 from flowcast.sources.feeds import RUNWAYS, TBFM, TFM, read_feed, table_path
 from flowcast.sources.requests import decode_requests, read_template
 
@@ -73,7 +72,7 @@ def latest_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fused_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per flight: latest fallback-feed and preferred-feed estimates and the combined estimate."""
-    return _snapshot(spark, data_dir).select(*est.FUSED_COLUMNS)
+    return staged(_snapshot(spark, data_dir).select(*est.FUSED_COLUMNS), "fused-snapshot")
 
 
 def fused_snapshot_null_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +119,9 @@ def dedupe_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense 15-minute counts of actual arrivals and departures per site and split."""
-    return mov.actual_counts(mov.dedupe_movements(_movements(spark, data_dir)))
+    """Dense 15-minute counts of actual arrivals and departures per site and split, stored by kind and split."""
+    counts = mov.actual_counts(mov.dedupe_movements(_movements(spark, data_dir)))
+    return staged(counts, "actual-counts", ("kind", "split"))
 
 
 def daily_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +223,7 @@ def no_data_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22-feature table per site, split and target bucket, with the label on train rows."""
-    return _features(spark, data_dir).select(*feat.FEATURE_TABLE_COLUMNS)
+    return staged(_features(spark, data_dir).select(*feat.FEATURE_TABLE_COLUMNS), "feature-table")
 
 
 def feature_table_honest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +281,7 @@ def _baseline_predictions(features: DataFrame) -> DataFrame:
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request template filled with combined_arrivals as the prediction."""
     filled = fc.fill_requests(_requests(spark, data_dir), _baseline_predictions(_features(spark, data_dir)))
-    return fc.in_template_order(filled)
+    return fc.export_forecast(filled, new_work_dir(spark, "baseline-forecast"))
 
 
 def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +314,7 @@ def raw_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time cells that are neither missing nor a valid time, with their file and flight."""
-    return quality.time_parse_quarantine(_raw_feeds(spark, data_dir))
+    return staged(quality.time_parse_quarantine(_raw_feeds(spark, data_dir)), "quarantined-times")
 
 
 def late_delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,32 +353,31 @@ def arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- models ------------------------------------------------------------------------------------
 
-#: Learner settings of the registered model queries; pass ``preset=FULL`` for the full budget.
-MODEL_PRESET: BoostingPreset = QUICK
-
+def _input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file of the input tables does, wherever they are stored."""
+    found = []
+    for table in ("tfm_track", "tbfm_track", "runways", "request_template"):
+        files = spark.read.parquet(table_path(data_dir, table)).select(
+            F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+        )
+        found.append(str(files.distinct().agg(F.count("*"), F.bit_xor("file")).first()))
+    return "|".join(found)
 
-def _input_fingerprint(data_dir: str) -> str:
-    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
-    for t in ("tfm_track", "tbfm_track", "runways", "request_template"):
-        p = table_path(data_dir, t)
-        if os.path.exists(p):
-            st = os.stat(p)
-            parts.append(f"{t}:{st.st_size}:{int(st.st_mtime)}")
-    return "|".join(parts)
 
-
-def model_store(spark: SparkSession, data_dir: str, variant: str = "standard", preset: BoostingPreset | None = None) -> ModelStore:
+def model_store(
+    spark: SparkSession, data_dir: str, variant: str = "standard", preset: BoostingPreset = BoostingPreset()
+) -> ModelStore:
     """The model store for ``data_dir``, trained on first use and reused afterwards.
 
     It lives in the session's shared checkpoint folder, keyed by the library
-    version, the input tables, the feature variant and the learner settings.
+    version, the input files, the feature variant and the learner settings.
     """
-    preset = preset or MODEL_PRESET
-    key = hashlib.sha1(f"{__version__}|{_input_fingerprint(data_dir)}|{variant}|{preset}".encode()).hexdigest()[:16]
-    store = ModelStore(configure(spark), f"{checkpoint_root(spark)}/model-store-{variant}-{key}")
+    configure(spark)
+    key = hashlib.sha1(f"{__version__}|{_input_fingerprint(spark, data_dir)}|{variant}|{preset}".encode()).hexdigest()[:16]
+    store = ModelStore(spark, f"{checkpoint_root(spark)}/model-store-{variant}-{key}")
     if store.current_version() is None:
         features = _honest_features(spark, data_dir) if variant == "honest" else _features(spark, data_dir)
-        training.train_fold_models(spark, features, store, preset)
+        training.train_fold_models(spark, staged(features, "features"), store, preset)
     return store
 
 
@@ -389,19 +388,19 @@ def fit_fold_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, fold and role: rows, RMSE, MAE and R squared of the fold models."""
-    return training.stored_table(model_store(spark, data_dir), "metrics").select(*val.METRIC_COLUMNS)
+    return model_store(spark, data_dir).table("metrics").select(*val.METRIC_COLUMNS)
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE after each boosting round of each fold model, with the kept round."""
-    return training.stored_table(model_store(spark, data_dir), "early_stopping_curve").select(
+    return model_store(spark, data_dir).table("early_stopping_curve").select(
         "site", "fold", "iteration", "validation_rmse", "best"
     )
 
 
 def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold model's predictions on its training and validation rows, with labels."""
-    return training.stored_table(model_store(spark, data_dir), "fold_predictions").select(
+    return model_store(spark, data_dir).table("fold_predictions").select(
         "site", "fold", "role", "bucket", "label", "prediction"
     )
 
@@ -412,7 +411,7 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.stored_table(model_store(spark, data_dir), "feature_importance")
+    return model_store(spark, data_dir).table("feature_importance")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,7 +435,7 @@ def ensemble_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request template filled with the ensemble predictions, in template order."""
     preds = forecasting.ensemble_predict(model_store(spark, data_dir), _features(spark, data_dir))
-    return fc.in_template_order(fc.fill_requests(_requests(spark, data_dir), preds))
+    return fc.export_forecast(fc.fill_requests(_requests(spark, data_dir), preds), new_work_dir(spark, "forecast"))
 
 
 def model_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,7 +459,7 @@ def model_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def honest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation of models trained on the leak-free feature table."""
-    return training.stored_table(model_store(spark, data_dir, variant="honest"), "metrics").select(*val.METRIC_COLUMNS)
+    return model_store(spark, data_dir, variant="honest").table("metrics").select(*val.METRIC_COLUMNS)
 
 
 def retrain_site(spark: SparkSession, data_dir: str, site: str | None = None) -> DataFrame:
@@ -468,7 +467,7 @@ def retrain_site(spark: SparkSession, data_dir: str, site: str | None = None) ->
     store = model_store(spark, data_dir)
     if site is None:
         site = store.manifest().agg(F.min("site")).first()[0]
-    return training.train_fold_models(spark, _features(spark, data_dir), store, MODEL_PRESET, sites=[site])
+    return training.train_fold_models(spark, _features(spark, data_dir), store, sites=[site])
 
 
 # --- ingest ------------------------------------------------------------------------------------
@@ -485,4 +484,4 @@ def full_forecast_run(spark: SparkSession, data_dir: str, run_root: str | None =
     configure(spark)
     run_root = run_root or new_work_dir(spark, "forecast-run")
     raw = {spec.feed: read_feed(spark, data_dir, spec) for spec in (TFM, TBFM, RUNWAYS)}
-    return run.full_forecast_run(spark, raw, table_path(data_dir, "request_template"), run_root, MODEL_PRESET)
+    return run.full_forecast_run(spark, raw, table_path(data_dir, "request_template"), run_root)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 #: All feed times are naive UTC text, so the session must read and print them in UTC.
 SESSION_TIME_ZONE = "UTC"
@@ -49,7 +50,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any storage that Spark can reach; storage errors are raised."""
+    sc = spark.sparkContext
+    location = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(sc._jsc.hadoopConfiguration()).exists(location)
+
+
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a partitioned table whose partition columns keep their text, such as a site named ``007``."""
+    found = spark.read.parquet(path)
+    schema = StructType([StructField(f.name, StringType()) if f.name in ("split", "site") else f for f in found.schema])
+    return spark.read.schema(schema).parquet(path)
+
+
+def staged(df: DataFrame, name: str, partitions: tuple[str, ...] = ()) -> DataFrame:
     """Writes ``df`` once to the shared work folder and reads it back.
 
     Later uses read the stored rows instead of computing them again, also after
@@ -57,9 +72,9 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partitions).parquet(path)
     _STAGED.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*(f"`{c}`" for c in df.columns))
 
 
 def drop_staged(spark: SparkSession) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowcast import queries as q
 from flowcast.plans.ingest import ingest_feeds, reingest_partitions
-from flowcast.sources.feeds import FEEDS, file_name, read_feed, site_of
+from flowcast.sources.feeds import FEEDS, TBFM, file_name, read_feed, site_of
 
 TOKENS = {"NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "#N/A", "<NA>"}
 SUFFIX = {"tfm_track": "TFM_track_data_set", "tbfm_track": "TBFM_data_set", "runways": "runways_data_set"}
@@ -106,3 +106,11 @@ def test_quarantined_cells_are_junk_only(spark, small):
     assert rows, "the odd tables hold junk time cells"
     for r in rows:
         assert r["raw_value"] not in TOKENS and r["raw_value"] != ""
+
+
+def test_numeric_site_names_stay_text(spark, tmp_path):
+    columns = ["gufi", "timestamp", "arrival_runway_sta", "arrival_runway_eta", "meter_fix", "archive", "member"]
+    member = "007/007_2022-09-01.TBFM_data_set.csv"
+    raw = spark.createDataFrame([(f"g{i}", "", "", "", "", "test/archive_test.zip", member) for i in range(50)], columns)
+    rows = ingest_feeds(spark, [(TBFM, raw)], str(tmp_path)).collect()
+    assert [tuple(r) for r in rows] == [("tbfm", "test", "007", 1, 50)] and isinstance(rows[0]["site"], str)

@@ -1,25 +1,27 @@
-"""Model checks: early stopping, beating the constant-mean forecast, store round trip.
+"""Model checks: early stopping, beating simple forecasts, store round trip, swapping one site's models.
 
 The training rows are made up for the test: a count that depends on two features plus noise.
 """
 
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowcast.models.boosting import BoostingPreset, assemble, best_round, fit_with_early_stopping
+from flowcast import queries as q
+from flowcast.models.boosting import BoostingPreset, fit
 from flowcast.models.store import ModelStore
 from flowcast.operators.features import FEATURES, LABEL
 from flowcast.plans.forecasting import ensemble_predict
-from flowcast.plans.training import stored_table, train_fold_models
+from flowcast.plans.training import train_fold_models
 
-PRESET = BoostingPreset(max_trees=12, max_depth=3, patience=3, first_budget=6, max_bins=32)
+SHORT = BoostingPreset(max_trees=12, depth=3, patience=3, max_bins=32)
 
 
-def _features(spark, n=800):
+def _features(spark, n=800, sites=("S", "007")):
     base = spark.range(n).select(
-        F.lit("S").alias("site"),
+        F.explode(F.array(*map(F.lit, sites))).alias("site"),
         F.when(F.col("id") % 10 == 0, "test").otherwise("train").alias("split"),
         F.timestamp_seconds(F.lit(1661994000) + F.col("id") * 3600).alias("bucket"),
         *[(F.rand(i) * 5).cast("bigint").alias(c) for i, c in enumerate(FEATURES)],
@@ -30,37 +32,75 @@ def _features(spark, n=800):
     return base.withColumn(LABEL, F.when(F.col("split") == "train", label))
 
 
-def test_best_round_is_earliest_minimum():
-    assert best_round([3.0, 2.0, 2.0, 2.5]) == 1
+def _noisy_rows(n, seed):
+    rng = np.random.default_rng(seed)
+    rows = rng.integers(0, 6, (n, 5)).astype(float)
+    rows[rng.random(rows.shape) < 0.1] = np.nan
+    return rows, np.nan_to_num(rows[:, 0]) * (rows[:, 1] > 2) + rng.normal(0, 1, n)
 
 
-def test_early_stopping_keeps_the_best_round(spark):
-    data = assemble(_features(spark).filter("split = 'train'"))
-    hour_index = F.floor(F.unix_seconds("bucket") / 3600)
-    train, valid = data.filter(hour_index % 4 != 0), data.filter(hour_index % 4 == 0)
-    result = fit_with_early_stopping(train, valid, PRESET)
-    assert result.model.getNumTrees == result.best_iteration
-    assert min(result.curve) == result.curve[result.best_iteration - 1]
+def test_boosting_stops_after_the_best_round():
+    found = fit(*_noisy_rows(600, 1), *_noisy_rows(300, 2), BoostingPreset())
+    best = int(np.argmin(found.curve))
+    assert len(found.trees.leaves) == best + 1 and len(found.curve) == best + 51
+    held, labels = _noisy_rows(300, 2)
+    assert np.sqrt(np.mean((found.trees.predict(held) - labels) ** 2)) == pytest.approx(min(found.curve))
+    assert min(found.curve) < 0.8 * labels.std() and sum(found.importance) == pytest.approx(100)
+
+
+def test_boosting_of_constant_and_missing_features():
+    rows = np.full((20, 3), np.nan)
+    rows[:, 0] = 4
+    found = fit(rows, np.arange(20.0), rows[:5], np.arange(5.0), SHORT)
+    assert found.trees.predict(rows) == pytest.approx(np.full(20, 9.5)) and found.importance == [0, 0, 0]
 
 
 def test_training_store_and_forecast(spark):
     feats = _features(spark).cache()
     store = ModelStore(spark, tempfile.mkdtemp(prefix="models-"))
-    manifest = train_fold_models(spark, feats, store, PRESET).collect()
-    assert len(manifest) == 4 and all(r["features"] == FEATURES for r in manifest)
-    metrics = stored_table(store, "metrics")
-    val_rmse = metrics.filter("role = 'validation'").agg(F.avg("rmse")).first()[0]
-    labelled = feats.filter("split = 'train'")
-    std = labelled.agg(F.stddev_pop(LABEL)).first()[0]
-    assert val_rmse < std
-    imp = stored_table(store, "feature_importance").groupBy("fold").agg(F.sum("importance").alias("s")).collect()
-    assert all(r["s"] == pytest.approx(100.0) for r in imp)
-    preds = ensemble_predict(store, feats)
-    assert preds.count() == feats.filter("split = 'test'").count()
-    again = ensemble_predict(store, feats)
-    a = sorted(preds.collect())
-    assert a == sorted(again.collect())
+    manifest = train_fold_models(spark, feats, store, SHORT).collect()
+    assert len(manifest) == 8 and all(r["features"] == FEATURES for r in manifest)
+    assert {r["site"] for r in manifest} == {"S", "007"}
+    assert all(spark.read.parquet(r["path"]).count() == 1 for r in manifest)
+    val_rmse = store.table("metrics").filter("role = 'validation'").agg(F.avg("rmse")).first()[0]
+    assert val_rmse < feats.filter("split = 'train'").agg(F.stddev_pop(LABEL)).first()[0]
+    assert store.table("mean_metrics").count() == 4
+    imp = store.table("feature_importance").groupBy("site", "fold").agg(F.sum("importance").alias("s")).collect()
+    assert len(imp) == 8 and all(r["s"] == pytest.approx(100.0) for r in imp)
+    curve = store.table("early_stopping_curve").where("best").collect()
+    assert {(r["site"], r["fold"]): r["iteration"] for r in curve} == {(r["site"], r["fold"]): r["best_iteration"] for r in manifest}
     before = {(r["site"], r["fold"]): r["path"] for r in store.manifest().collect()}
-    train_fold_models(spark, feats, store, PRESET, sites=["S"])
+    preds = sorted(ensemble_predict(store, feats).collect())
+    train_fold_models(spark, feats, store, SHORT, sites=["S"])
     after = {(r["site"], r["fold"]): r["path"] for r in store.manifest().collect()}
-    assert set(before) == set(after) and all(before[k] != after[k] for k in before)
+    assert set(before) == set(after) and all((before[k] != after[k]) == (k[0] == "S") for k in before)
+    assert sorted(ensemble_predict(store, feats).collect()) == preds
+
+
+def test_sites_without_models_keep_their_rows(spark):
+    feats = _features(spark, sites=("S",))
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="models-"))
+    train_fold_models(spark, feats, store, SHORT)
+    new = feats.where("split = 'test'").withColumn("site", F.lit("N"))
+    silent = new.withColumn("site", F.lit("Q")).withColumn("total_floor_arrivals", F.lit(None)).withColumn("total_floor_departures", F.lit(None))
+    rows = ensemble_predict(store, feats.union(new).union(silent)).groupBy("site").agg(F.count("*").alias("n"), F.max("prediction").alias("top")).collect()
+    assert {r["site"]: r["n"] for r in rows} == {"S": 80, "N": 80, "Q": 80}
+    assert {r["site"]: r["top"] for r in rows if r["site"] != "S"} == {"N": None, "Q": 0.0}
+
+
+def test_unreadable_manifest_is_an_error(spark, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    assert store.current_version() is None
+    (tmp_path / "manifest" / "v=1").mkdir(parents=True)
+    (tmp_path / "manifest" / "v=1" / "part-0.parquet").write_text("damaged")
+    with pytest.raises(Exception, match="parquet|Parquet"):
+        store.current_version()
+
+
+def test_models_beat_the_mean_of_the_given_data(spark, data_root):
+    rows = q.model_vs_baselines(spark, f"{data_root}/sf0.01").collect()
+    assert len(rows) == 12
+    assert sum(r["model_rmse"] < r["mean_rmse"] for r in rows) >= 9
+    ranks = q.mean_importance_ranking(spark, f"{data_root}/sf0.01").where("site = 'QALT'").orderBy("rank").collect()
+    assert [r["rank"] for r in ranks] == list(range(1, 23))
+    assert all(a["importance"] >= b["importance"] for a, b in zip(ranks, ranks[1:]))

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowcast.models.boosting import BoostingPreset
-from flowcast.plans.run import STAGES, StageFailed, full_forecast_run
+from flowcast.plans.run import StageFailed, full_forecast_run
 from flowcast.sources.feeds import FEEDS, read_feed, table_path
 
-TINY = BoostingPreset(max_trees=3, max_depth=2, patience=1, first_budget=3, max_bins=16, checkpoint_interval=-1)
+TINY = BoostingPreset(max_trees=3, depth=2, patience=1, max_bins=16)
 
 
 def test_failure_stops_and_rerun_resumes(spark, data_root):
@@ -21,12 +21,16 @@ def test_failure_stops_and_rerun_resumes(spark, data_root):
     with pytest.raises(StageFailed) as failed:
         full_forecast_run(spark, raw, missing_template, run_root, TINY)
     assert failed.value.stage == "features"
-    assert os.path.exists(f"{run_root}/stages/ingest") and not os.path.exists(f"{run_root}/stages/features")
-    ingest_marker = os.path.getmtime(f"{run_root}/stages/ingest")
-    out = full_forecast_run(spark, raw, table_path(d, "request_template"), run_root, TINY)
-    ids = pq.read_table(table_path(d, "request_template")).column("id").to_pylist()
-    rows = out.collect()
-    assert [r["ID"] for r in rows] == ids
+    ingested = os.path.getmtime(f"{run_root}/feed_summary/_SUCCESS")
+    assert len(os.listdir(f"{run_root}/feed_store")) == len(FEEDS) and not os.path.exists(f"{run_root}/features")
+    template = table_path(d, "request_template")
+    rows = full_forecast_run(spark, raw, template, run_root, TINY).collect()
+    assert [r["ID"] for r in rows] == pq.read_table(template).column("id").to_pylist()
     assert all(r["Value"] is not None and r["Value"] >= 0 for r in rows)
-    assert os.path.getmtime(f"{run_root}/stages/ingest") == ingest_marker
-    assert all(os.path.exists(f"{run_root}/stages/{s}") for s in STAGES)
+    assert os.path.getmtime(f"{run_root}/feed_summary/_SUCCESS") == ingested
+    # A stage whose output is incomplete runs again, and so do the later ones; earlier ones don't.
+    trained = os.path.getmtime(f"{run_root}/models/manifest")
+    os.remove(f"{run_root}/forecast/csv/_SUCCESS")
+    again = full_forecast_run(spark, raw, template, run_root, TINY).collect()
+    assert again == rows and os.path.exists(f"{run_root}/forecast/csv/_SUCCESS")
+    assert os.path.getmtime(f"{run_root}/models/manifest") == trained

@@ -208,3 +208,22 @@ def test_fill_requests_example(spark):
     )
     got = [r["Value"] for r in fc.in_template_order(fc.fill_requests(reqs, preds)).collect()]
     assert got == [0.0, 7.25, 0.0, 0.0]
+
+
+def test_gap_fill_survives_a_far_off_time(spark):
+    rows = [("a", T(2022, 9, 1, 0, 15), 2), ("a", T(2022, 9, 1, 1), 1), ("a", T(2300, 1, 1), 1), ("b", T(2022, 9, 1), 1)]
+    filled = series.gap_fill(spark.createDataFrame(rows, "site string, bucket timestamp, n long"), ["site"])
+    days = (T(2300, 1, 1) - T(2022, 9, 1)).days
+    assert {r["site"]: (r["count"], r["total"]) for r in filled.groupBy("site").agg(F.count("*").alias("count"), F.sum("n").alias("total")).collect()} == {
+        "a": (days * 96, 4), "b": (1, 1)
+    }
+    assert [(r["bucket"], r["n"]) for r in filled.where("site = 'a' AND bucket < '2022-09-01 01:15'").orderBy("bucket").collect()] == [
+        (T(2022, 9, 1, 0, 15), 2), (T(2022, 9, 1, 0, 30), 0), (T(2022, 9, 1, 0, 45), 0), (T(2022, 9, 1, 1), 1)
+    ]
+
+
+def test_latest_messages_are_found_by_hashing(spark):
+    msgs = est.input_hour_messages(est.parse_estimates(tfm_rows(spark, []), tbfm_rows(spark, [])))
+    for df in (est.latest_estimate(msgs), est.fused_snapshot(msgs)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
