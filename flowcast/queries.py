@@ -18,7 +18,7 @@ from flowcast.operators import movements as mov
 from flowcast.operators import series
 from flowcast.operators import features as feat
 from flowcast.operators import forecast as fc
-from flowcast.operators import monitoring, quality
+from flowcast.operators import delivered, monitoring, quality
 from flowcast.operators import validation as val
 from flowcast import __version__
 from flowcast.models.boosting import BoostingPreset
@@ -470,6 +470,28 @@ def retrain_site(spark: SparkSession, data_dir: str, site: str | None = None) ->
     return training.train_fold_models(spark, _features(spark, data_dir), store, sites=[site])
 
 
+# --- looking back at delivered days ------------------------------------------------------------
+
+
+def _runway_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    configure(spark)
+    return read_feed(spark, data_dir, RUNWAYS), spark.read.parquet(table_path(data_dir, "runways_late"))
+
+
+def forecast_accuracy_by_site_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the filled forecast per site and test day whose held-out hours have been delivered."""
+    preds = forecasting.ensemble_predict(model_store(spark, data_dir), _features(spark, data_dir))
+    requests = _requests(spark, data_dir)
+    filled = fc.fill_requests(requests, preds).join(requests.select("ordinal", "site", "bucket"), "ordinal")
+    return delivered.accuracy_by_site_day(filled, *_runway_deliveries(spark, data_dir))
+
+
+def extend_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table with the test days added whose held-out hours have been delivered."""
+    features = _features(spark, data_dir)
+    return staged(delivered.extended_training_table(features, *_runway_deliveries(spark, data_dir)), "extended-training")
+
+
 # --- ingest ------------------------------------------------------------------------------------
 
 
