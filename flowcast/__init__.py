@@ -9,7 +9,7 @@ Layout:
 - ``functions``: column expressions (time parsing, cycle arithmetic, request IDs).
 - ``sources``: reading and storing feed tables, request templates and ZIP archives.
 - ``operators``: ``DataFrame -> DataFrame`` building blocks.
-- ``models``: MLlib gradient-boosted trees with early stopping and a model store.
+- ``models``: boosted trees with early stopping and a model store.
 - ``plans``: end-to-end jobs (ingest, feature table, cross-validation, forecast).
 - ``streaming``: Structured Streaming versions of ingest and the latest-estimate state.
 - ``queries``: one function per named result, taking ``(spark, data_dir)``.
