@@ -87,7 +87,7 @@ class ItemIndex:
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weighted Jaccard similarity of two sets of shingles."""
         a, b = set(self.shingles[item].tolist()), set(window.tolist())
-        weigh = lambda hashes: sum(self.weight.get(h, self.new_weight) for h in hashes)
+        weigh = lambda hashes: sum(self.weight.get(h, self.new_weight) for h in hashes)
         return weigh(a & b) / weigh(a | b)
 
     def find(self, text: str | None, least: float) -> list[tuple[int, float, int, int]]:

@@ -48,8 +48,8 @@ def _same_validators(found: Column, asked: Column) -> Column:
 
     Entity tags are compared weakly.  If both messages have one, the date doesn't matter.
     """
-    tag = lambda h: F.regexp_replace(F.trim(h["etag"]), "^W/", "")
-    date = lambda h: F.trim(h["last-modified"])
+    tag = lambda h: F.regexp_replace(F.trim(h["etag"]), "^W/", "")
+    date = lambda h: F.trim(h["last-modified"])
     return F.coalesce(tag(found) == tag(asked), date(found) == date(asked), F.lit(True))
 
 

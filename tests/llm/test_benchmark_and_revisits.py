@@ -12,7 +12,7 @@ from flowcast.llm.revisits import canonical_url, earlier_responses, resolve_revi
 def test_items_are_found_in_place(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(400)]
-    text = lambda n: " ".join(rng.choices(words, k=n))
+    text = lambda n: " ".join(rng.choices(words, k=n))
     items = [(i, text(n)) for i, n in enumerate([14, 20, 20, 37, 59, 3, 5])] + [(7, None), (8, " ")]
     docs = []
     for i in range(40):
@@ -65,7 +65,7 @@ def test_as_of_join_spans_partitions(spark):
 
 
 def test_revisits_get_merged_headers(spark):
-    day = lambda n: datetime(2024, 1, 1) + timedelta(days=n)
+    day = lambda n: datetime(2024, 1, 1) + timedelta(days=n)
     url = "http://a.example/x"
     rows = [
         ("r1", url, day(1), False, {"ETag": '"1"', "Content-Type": "text/html", "Age": "1"}, 0),

@@ -28,7 +28,7 @@ def check(spark, texts, length):
 
 def test_every_repeated_string_is_cut(spark):
     rng = random.Random(1)
-    word = lambda: "".join(rng.choices("abcdé ", k=rng.randint(1, 9)))
+    word = lambda: "".join(rng.choices("abcdé ", k=rng.randint(1, 9)))
     passages = [" ".join(word() for _ in range(n)) for n in (8, 9, 12, 30, 60)]
     texts = [None, "", "short", passages[4], passages[4], "a" * 300, "ab" * 90]
     for _ in range(60):
@@ -43,7 +43,7 @@ def test_every_repeated_string_is_cut(spark):
 
 def test_exact_length_and_clean_texts(spark):
     rng = random.Random(2)
-    unique = lambda n: "".join(chr(rng.randrange(97, 123)) for _ in range(n))
+    unique = lambda n: "".join(chr(rng.randrange(97, 123)) for _ in range(n))
     just, less = unique(40), unique(39)
     check(spark, [unique(50) + just + unique(7), just, less, unique(3) + less, unique(200)], 40)
 
