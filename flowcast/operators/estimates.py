@@ -177,6 +177,14 @@ def cycle_messages(messages: DataFrame, target_hours: int = 3) -> DataFrame:
     )
 
 
+def messages_by_reading(messages: DataFrame, readings: tuple[int, ...]) -> DataFrame:
+    """Repeats each message for every reading (minutes before its origin) taken after it was issued."""
+    taken = F.filter(
+        F.array(*map(F.lit, readings)), lambda left: F.col("issued_at") < F.timestamp_add("MINUTE", -left, F.col("origin"))
+    )
+    return messages.withColumn("minutes_left", F.explode(taken))
+
+
 def latest_estimate_as_of_cycle(messages: DataFrame) -> DataFrame:
     """Per origin, each flight's latest qualifying message of that origin's input hour."""
     return latest_estimate(cycle_messages(messages), keys=("site", "feed", "origin", "entity_id")).select(

@@ -29,12 +29,8 @@ def parse_movements(runways_raw: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_movements(movements: DataFrame) -> DataFrame:
-    """Distinct (site, split, kind, entity_id, event_at); each kind filtered on its own time.
-
-    A row with both times gives one arrival and one departure; two different
-    times of one flight stay two rows.
-    """
+def movement_events(movements: DataFrame) -> DataFrame:
+    """One row per arrival and per departure: (site, split, kind, entity_id, event_at), repeats included."""
     events = movements.select(
         "site",
         "split",
@@ -46,7 +42,16 @@ def dedupe_movements(movements: DataFrame) -> DataFrame:
             )
         ).alias("e"),
     ).select("site", "split", "e.kind", "entity_id", "e.event_at")
-    return events.filter(F.col("event_at").isNotNull()).distinct()
+    return events.filter(F.col("event_at").isNotNull())
+
+
+def dedupe_movements(movements: DataFrame) -> DataFrame:
+    """Distinct (site, split, kind, entity_id, event_at); each kind filtered on its own time.
+
+    A row with both times gives one arrival and one departure; two different
+    times of one flight stay two rows.
+    """
+    return movement_events(movements).distinct()
 
 
 def actual_counts(deduped: DataFrame) -> DataFrame:

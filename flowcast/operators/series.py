@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowcast.operators.estimates import ESTIMATE_CTES
+from flowcast.operators.estimates import ESTIMATE_CTES, cycle_messages, fused_snapshot, messages_by_reading
 from flowcast.functions.times import (
     BUCKET_SECONDS,
     floor_to_bucket,
@@ -141,6 +141,41 @@ def predicted_counts_as_of_cycle(cycle_snapshot: DataFrame) -> DataFrame:
     return _with_hour_columns(target_buckets(dense)).select(*PREDICTED_COLUMNS)
 
 
+def prediction_trend(messages: DataFrame, readings: tuple[int, ...] = (45, 30, 15, 0)) -> DataFrame:
+    """How the per-cycle counts of each bucket develop while the estimates of the input hour come in.
+
+    ``readings`` are minutes before the origin, the last of them 0.  Every bucket of
+    ``predicted_counts_as_of_cycle`` has a row for each reading, 0 where no flight is predicted yet.
+    All readings of a bucket are counted side by side in one row, so no grid is joined.
+    """
+    seen = messages_by_reading(cycle_messages(messages), readings)
+    flights = fused_snapshot(seen, keys=("site", "origin", "minutes_left", "entity_id"))
+    counts = bucket_counts(_series_events(flights, ["site", "minutes_left"]), ["site", "minutes_left", "series"], "at")
+    names = [name for name, _ in PREDICTED_SERIES]
+    columns = {(name, left): f"{name}_{left}" for left in readings for name in names}
+    per_bucket = counts.groupBy("site", "bucket").agg(
+        *(
+            F.coalesce(F.sum(F.when((F.col("series") == name) & (F.col("minutes_left") == left), F.col("n"))), F.lit(0)).alias(column)
+            for (name, left), column in columns.items()
+        )
+    )
+    dense = gap_fill(per_bucket, ["site"], values=list(columns.values()))
+    # The rows are those between the first and the last bucket with a flight at the origin itself.
+    at_origin = F.when(F.greatest(*(F.col(columns[name, 0]) for name in names)) > 0, F.col("bucket"))
+    site = Window.partitionBy("site")
+    spanned = dense.select("*", F.min(at_origin).over(site).alias("first"), F.max(at_origin).over(site).alias("last"))
+    reading = F.explode(
+        F.array(
+            *(
+                F.struct(F.lit(left).alias("minutes_left"), *(F.col(columns[name, left]).alias(name) for name in names))
+                for left in readings
+            )
+        )
+    )
+    kept = target_buckets(spanned.where("bucket BETWEEN first AND last"))
+    return kept.select("site", "bucket", reading.alias("r")).select("site", "bucket", "r.*")
+
+
 # --- Expected-result SQL (DuckDB) over the raw tables, used by the tests as an independent check ---
 
 #: Dense predicted counts: union of the three series' spans per site, target hours only.
@@ -202,3 +237,27 @@ predicted_counts_cycle AS (
   WHERE hour(g.bucket) % 4 <> 0)"""
 
 PREDICTED_COUNTS_AS_OF_CYCLE_SQL = f"WITH {CYCLE_COUNT_CTES} SELECT * FROM predicted_counts_cycle"
+
+#: Per-cycle counts as they stood 45, 30, 15 and 0 minutes before each origin.
+PREDICTION_TREND_SQL = f"""WITH {CYCLE_COUNT_CTES},
+readings AS (SELECT unnest([45, 30, 15, 0]) AS minutes_left),
+reading_latest AS (
+  SELECT * FROM (
+    SELECT m.*, r.minutes_left,
+           row_number() OVER (PARTITION BY site, feed, origin, entity_id, minutes_left
+                              ORDER BY issued_at DESC, predicted_at DESC) AS rn
+    FROM input_hour_messages m, readings r
+    WHERE predicted_at >= origin AND predicted_at < origin + INTERVAL 3 HOUR
+      AND issued_at < origin - to_minutes(r.minutes_left)) WHERE rn = 1),
+reading_events AS (
+  SELECT site, minutes_left, feed AS s, time_bucket(INTERVAL 15 MINUTE, predicted_at) AS bucket FROM reading_latest
+  UNION ALL
+  SELECT site, minutes_left, 'combined', time_bucket(INTERVAL 15 MINUTE,
+         coalesce(max(predicted_at) FILTER (WHERE feed = 'tbfm'), max(predicted_at)))
+  FROM reading_latest GROUP BY site, minutes_left, origin, entity_id)
+SELECT p.site, p.bucket, CAST(r.minutes_left AS INTEGER) AS minutes_left,
+       count(*) FILTER (WHERE s = 'tfm') AS tfm_arrivals, count(*) FILTER (WHERE s = 'tbfm') AS tbfm_arrivals,
+       count(*) FILTER (WHERE s = 'combined') AS combined_arrivals
+FROM predicted_counts_cycle p CROSS JOIN readings r
+LEFT JOIN reading_events e ON e.site = p.site AND e.bucket = p.bucket AND e.minutes_left = r.minutes_left
+GROUP BY p.site, p.bucket, r.minutes_left"""

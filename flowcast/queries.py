@@ -108,6 +108,11 @@ def predicted_counts_as_of_cycle(spark: SparkSession, data_dir: str) -> DataFram
     return series.predicted_counts_as_of_cycle(cycle)
 
 
+def prediction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-cycle predicted counts as they stood 45, 30, 15 and 0 minutes before each origin."""
+    return series.prediction_trend(_messages(spark, data_dir))
+
+
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: flights per estimate feed, flights in both, and how many landed."""
     return est.feed_coverage(_snapshot(spark, data_dir), _movements(spark, data_dir))
@@ -462,6 +467,12 @@ def honest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_store(spark, data_dir, variant="honest").table("metrics").select(*val.METRIC_COLUMNS)
 
 
+def forecast_at_origin(spark: SparkSession, data_dir: str, origin: str = "2022-10-31 17:00:00") -> DataFrame:
+    """Forecast of every site for the three hours after ``origin``, by the leak-free models, without a template."""
+    store = model_store(spark, data_dir, variant="honest")
+    return forecasting.forecast_at_origin(store, _messages(spark, data_dir), dedupe_movements(spark, data_dir), origin)
+
+
 def retrain_site(spark: SparkSession, data_dir: str, site: str | None = None) -> DataFrame:
     """Refits one site's four models (by default the first site of the manifest) and swaps them in."""
     store = model_store(spark, data_dir)

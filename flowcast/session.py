@@ -57,6 +57,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(sc._jsc.hadoopConfiguration()).exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its storage scheme, as Spark's file sources report it; no slash at the end."""
+    sc = spark.sparkContext
+    location = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(location).toString()
+
+
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """Reads a partitioned table whose partition columns keep their text, such as a site named ``007``."""
     found = spark.read.parquet(path)

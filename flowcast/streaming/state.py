@@ -13,15 +13,19 @@ forward (a later message, or a key seen once).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowcast.operators.estimates import input_hour_messages, latest_estimate, parse_estimates
-from flowcast.operators.movements import parse_movements
+from flowcast.operators.movements import movement_events, parse_movements
+
 
+def changelog_writer(path: str):
+    """Writes a batch of changed keys as the partition of its batch id."""
 
-def _changelog_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -38,15 +42,12 @@ def _changelog_writer(path: str):
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(updates: DataFrame, changelog: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def run_updates(updates: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Starts a stream that hands the changed keys of each batch to ``write``."""
     spark = updates.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(_changelog_writer(changelog))
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -57,7 +58,7 @@ def start_latest_estimate_stream(
 ) -> StreamingQuery:
     """Maintains each flight's latest input-hour message per (site, feed)."""
     messages = input_hour_messages(parse_estimates(tfm_stream, tbfm_stream, input_hours_only=True))
-    return _run(latest_estimate(messages), changelog, checkpoint, available_now)
+    return run_updates(latest_estimate(messages), changelog_writer(changelog), checkpoint, available_now)
 
 
 def current_latest_estimate(spark: SparkSession, changelog: str) -> DataFrame:
@@ -67,22 +68,9 @@ def current_latest_estimate(spark: SparkSession, changelog: str) -> DataFrame:
 
 def start_movement_stream(runways_stream: DataFrame, changelog: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintains the set of distinct (site, split, kind, entity_id, event_at) movements."""
-    moves = parse_movements(runways_stream)
-    events = moves.select(
-        "site",
-        "split",
-        "entity_id",
-        F.explode(
-            F.array(
-                F.struct(F.lit("arrival").alias("kind"), F.col("arrived_at").alias("event_at")),
-                F.struct(F.lit("departure").alias("kind"), F.col("departed_at").alias("event_at")),
-            )
-        ).alias("e"),
-    ).select("site", "split", "e.kind", "entity_id", "e.event_at")
-    keys = events.filter(F.col("event_at").isNotNull()).groupBy("site", "split", "kind", "entity_id", "event_at").agg(
-        F.count("*").alias("copies")
-    )
-    return _run(keys, changelog, checkpoint, available_now)
+    events = movement_events(parse_movements(runways_stream))
+    keys = events.groupBy("site", "split", "kind", "entity_id", "event_at").agg(F.count("*").alias("copies"))
+    return run_updates(keys, changelog_writer(changelog), checkpoint, available_now)
 
 
 def current_movements(spark: SparkSession, changelog: str) -> DataFrame:

@@ -18,6 +18,7 @@ CASES = {
     "latest_estimate_as_of_cycle": (q.latest_estimate_as_of_cycle, estimates.LATEST_ESTIMATE_AS_OF_CYCLE_SQL),
     "predicted_counts": (q.predicted_counts, series.PREDICTED_COUNTS_SQL),
     "predicted_counts_as_of_cycle": (q.predicted_counts_as_of_cycle, series.PREDICTED_COUNTS_AS_OF_CYCLE_SQL),
+    "prediction_trend": (q.prediction_trend, series.PREDICTION_TREND_SQL),
     "parsed_movements": (q.parsed_movements, movements.PARSED_MOVEMENTS_SQL),
     "dedupe_movements": (q.dedupe_movements, movements.DEDUPE_MOVEMENTS_SQL),
     "actual_counts": (q.actual_counts, movements.ACTUAL_COUNTS_SQL),
