@@ -63,13 +63,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    shares: np.ndarray, labels: list[str], epochs: int = 30, rate: float = 0.5, max_error: float = 0.01, seed: int = 7
+    shares: np.ndarray, labels: list[str], epochs: int = 30, rate: float = 0.5, least_score: float = 0.5, seed: int = 7
 ) -> LanguageModel:
     """Trains the embeddings and the softmax layer by stochastic gradient descent.
 
-    Every fifth row is set aside to calibrate: a temperature that makes scores
-    match how often they are right, and the lowest score at which at most
-    ``max_error`` of the accepted predictions are wrong (never below one half).
+    Every fifth row is set aside to find a temperature that makes scores match how often they
+    are right.  So a prediction below ``least_score``, one half by default, is more likely wrong
+    than right, whatever rows the model was fitted to.
     """
     names = sorted(set(labels))
     target = np.array([names.index(x) for x in labels])
@@ -97,12 +97,7 @@ def fit(
     logits = shares[check] @ weights + bias
     right = np.arange(len(check)), target[check]
     temperature = min(np.geomspace(0.05, 5, 40), key=lambda t: -np.log(_softmax(logits / t)[right] + 1e-9).mean())
-    found = _softmax(logits / temperature)
-    order = np.argsort(-found.max(axis=1), kind="stable")
-    errors = np.cumsum(found.argmax(axis=1)[order] != target[check][order]) / np.arange(1, len(order) + 1)
-    accepted = np.flatnonzero(errors <= max_error)
-    least = found.max(axis=1)[order][accepted[-1]] if len(accepted) and accepted[-1] < len(order) - 1 else 0.5
-    return LanguageModel(names, weights, bias, float(temperature), float(max(least, 0.5)))
+    return LanguageModel(names, weights, bias, float(temperature), least_score)
 
 
 def _with_letter(text: Column) -> Column:

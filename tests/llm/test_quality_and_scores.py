@@ -3,10 +3,11 @@
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from flowcast.llm.host_rules import host_verdicts, judge_documents
-from flowcast.llm.language_id import identify, train
+from flowcast.llm.language_id import fit, identify, train
 from flowcast.llm.masked_lm import score_documents
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -77,3 +78,10 @@ def test_shuffled_texts_score_lower(spark, data_root):
     assert ordered > shuffled + 0.1
     assert rows[9999]["log_likelihood"] == 0 and rows[9999]["per_token"] is None and rows[9999]["n_tokens"] == 0
     assert score_documents(docs.limit(0)).count() == 0
+
+
+def test_rejection_does_not_depend_on_the_sampled_rows():
+    rng = np.random.default_rng(5)
+    shares = rng.random((600, 64), dtype=np.float32)
+    labels = [("xx" if row[:32].sum() > row[32:].sum() else "yy") for row in shares]
+    assert {fit(shares[i::3], labels[i::3]).least_score for i in range(3)} == {0.5}
