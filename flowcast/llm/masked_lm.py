@@ -102,20 +102,26 @@ def ending_class(word: str) -> int:
 
 @dataclass
 class Vocabulary:
-    """Class of each frequent word, and log-probability of known and unknown words within their class."""
+    """Class of each frequent word, and log-probability of the more common words within their class.
+
+    ``log_size`` holds the logarithm of each class's number of words in all texts.
+    """
 
     frequent: dict[str, int]
     within: dict[str, float]
-    unknown: np.ndarray
+    log_size: np.ndarray
     class_share: np.ndarray
 
-    def encode(self, text: str | None) -> tuple[bytes, float]:
-        """Classes of a text's words, one byte each, and the sum of their log-probabilities within the classes."""
+    def encode(self, text: str | None) -> tuple[bytes, float, list[str]]:
+        """Classes of a text's words, one byte each, the sum of their log-probabilities within the classes, and its rare words.
+
+        The sum still lacks the logarithm of each rare word's count.
+        """
         words = words_of(text)
         classes = np.array([self.frequent.get(w) if w in self.frequent else ending_class(w) for w in words], np.uint8)
-        known = [self.within.get(w, 1.0) for w in words]
-        inside = sum(self.unknown[c] if k == 1.0 else k for k, c in zip(known, classes))
-        return classes.tobytes(), float(inside)
+        rare = [w not in self.within for w in words]
+        inside = sum(-self.log_size[c] if r else self.within[w] for w, r, c in zip(words, rare, classes))
+        return classes.tobytes(), float(inside), [w for w, r in zip(words, rare) if r]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -131,32 +137,33 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_vocabulary(texts: DataFrame, known_words: int = 20_000) -> Vocabulary:
-    """Counts all words of all texts; the most frequent get probabilities of their own.
+def build_vocabulary(counts: DataFrame, common_words: int = 20_000) -> Vocabulary:
+    """Classes of all counted words, and the shares that the most common ones have of theirs.
 
-    The others divide what their class has left evenly.  Only ``known_words`` words and one row
-    per class come to the driver.
+    Only ``common_words`` words and one row per class come to the driver; the counts of all
+    others stay in ``counts``.
     """
-    counts = staged(count_words(texts), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(known_words).collect()
+    top = counts.orderBy(F.desc("n"), "word").limit(common_words).collect()
     frequent = {r["word"]: i for i, r in enumerate(top[:FREQUENT_WORDS])}
     ending = F.crc32(F.encode(F.right("word", F.lit(ENDING_LETTERS)), "UTF-8")) % FREQUENT_WORDS + FREQUENT_WORDS
     own = F.col("word").isin(*frequent) if frequent else F.lit(False)
-    sizes = counts.where(~own).groupBy(ending.cast("int").alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-    tokens, types = np.zeros(CLASSES), np.zeros(CLASSES)
+    sizes = counts.where(~own).groupBy(ending.cast("int").alias("class")).agg(F.sum("n").alias("n"))
+    tokens = np.zeros(CLASSES)
     for r in sizes.collect():
-        tokens[r["class"]], types[r["class"]] = r["n"], r["words"]
+        tokens[r["class"]] = r["n"]
     for r in top[:FREQUENT_WORDS]:
-        tokens[frequent[r["word"]]], types[frequent[r["word"]]] = r["n"], 1
-    left_tokens, left_types = tokens.copy(), types.copy()
-    within = {}
-    for r in top:
-        group = frequent.get(r["word"], ending_class(r["word"]))
-        within[r["word"]] = log(r["n"] / tokens[group])
-        left_tokens[group] -= r["n"]
-        left_types[group] -= 1
-    unknown = np.log((left_tokens + 1) / (tokens + 1) / (left_types + 1))
-    return Vocabulary(frequent, within, unknown, (tokens + 1) / (tokens.sum() + CLASSES))
+        tokens[frequent[r["word"]]] = r["n"]
+    within = {r["word"]: log(r["n"] / tokens[frequent.get(r["word"], ending_class(r["word"]))]) for r in top}
+    return Vocabulary(frequent, within, np.log(np.maximum(tokens, 1)), (tokens + 1) / (tokens.sum() + CLASSES))
+
+
+def rare_word_counts(encoded: DataFrame, counts: DataFrame) -> DataFrame:
+    """``row, rare``: sum of the logarithms of how often each rare word of a text occurs in all texts.
+
+    Words that occur once add nothing, so they aren't joined, and texts without others have no row.
+    """
+    words = encoded.select("row", F.explode("rare").alias("word"))
+    return words.join(counts.where("n > 1"), "word").groupBy("row").agg(F.sum(F.log("n")).alias("rare"))
 
 
 def train(encoded: DataFrame, network: Network, rounds: int, one_in: int, rate: float) -> Network:
@@ -215,13 +222,15 @@ def score_documents(
     an empty result; other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    vocabulary = build_vocabulary(texts.select("text"))
+    counts = staged(count_words(texts.select("text")), "word-counts")
+    vocabulary = build_vocabulary(counts)
 
-    @pandas_udf("classes binary, inside double")
+    @pandas_udf("classes binary, inside double, rare array<string>")
     def encode(values: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([vocabulary.encode(t) for t in values], columns=["classes", "inside"])
+        return pd.DataFrame([vocabulary.encode(t) for t in values], columns=["classes", "inside", "rare"])
 
-    encoded = staged(texts.select("doc_id", encode("text").alias("e")).select("doc_id", "e.*"), "encoded-texts")
+    rows = texts.select("doc_id", F.monotonically_increasing_id().alias("row"), encode("text").alias("e"))
+    encoded = staged(rows.select("doc_id", "row", "e.*"), "encoded-texts")
     network = train(encoded, Network.initial(vocabulary.class_share), rounds, one_in, rate)
 
     @pandas_udf("double")
@@ -230,7 +239,11 @@ def score_documents(
 
     scored = encoded.select(
         "doc_id",
+        "row",
         F.octet_length("classes").cast("bigint").alias("n_tokens"),
-        (likelihood("classes") + F.col("inside")).alias("log_likelihood"),
+        (likelihood("classes") + F.col("inside")).alias("common"),
+    )
+    whole = scored.join(rare_word_counts(encoded, counts), "row", "left").select(
+        "doc_id", "n_tokens", (F.col("common") + F.coalesce("rare", F.lit(0.0))).alias("log_likelihood")
     )
-    return scored.withColumn("per_token", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+    return whole.withColumn("per_token", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))

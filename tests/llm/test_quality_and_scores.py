@@ -80,6 +80,16 @@ def test_shuffled_texts_score_lower(spark, data_root):
     assert score_documents(docs.limit(0)).count() == 0
 
 
+def test_rare_words_score_by_their_own_counts(spark):
+    common = " ".join(f"w{i}" for i in range(21_000))
+    texts = [common] * 9 + ["w1 seldoming w2"] * 8 + ["w1 onceing w2", "w1 w3 w2"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r["log_likelihood"] for r in score_documents(table).collect()}
+    assert len(rows) == len(texts)
+    # Both words have the same ending and neighbours, so only their counts, 8 and 1, tell them apart.
+    assert abs(rows[9] - rows[17] - np.log(8)) < 1e-3
+
+
 def test_rejection_does_not_depend_on_the_sampled_rows():
     rng = np.random.default_rng(5)
     shares = rng.random((600, 64), dtype=np.float32)
