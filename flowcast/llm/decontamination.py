@@ -104,10 +104,11 @@ class ItemIndex:
         for size, found in spots.items():
             run = min(SHINGLE_WORDS, size)
             starts = np.unique((np.array(found)[:, None] - np.arange(size - run + 1)).ravel())
-            starts = starts[(starts >= 0) & (starts <= len(words) - size)]
+            # A text with fewer words than the item is one window.
+            starts = starts[(starts >= 0) & (starts <= max(0, len(words) - size))]
             for group in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
                 self._windows(words, group, size, run, least, best)
-        return [(self.ids[i], s, at, self.sizes[i]) for i, (s, at) in sorted(best.items())]
+        return [(self.ids[i], s, at, min(self.sizes[i], len(words))) for i, (s, at) in sorted(best.items())]
 
     def _known_shingles(self, numbers: np.ndarray, run: int) -> list[tuple[int, int]]:
         """Where a shingle of some item begins, and its hash."""
@@ -131,7 +132,7 @@ class ItemIndex:
         shingles = self.hashes(numbers, run)
         weights = np.array([self.weight.get(h, self.new_weight) for h in shingles.tolist()], np.float32)
         sums = np.vstack([np.zeros(BITS), np.cumsum(_sign_bits(shingles) * weights[:, None], axis=0, dtype=np.float64)])
-        per = size - run + 1
+        per = min(size - run + 1, len(shingles))
         at = starts - low
         for start, value in zip(at.tolist(), _packed(np.round(sums[at + per] - sums[at], 6)).tolist()):
             for item in self.within_radius(size, value):
@@ -153,7 +154,7 @@ def benchmark_matches(
 
     Words are lower-cased and separated by white space.  Every window of as many words as an
     item has is a candidate if it holds a five-word shingle of some item (no window without one
-    can be similar).  It gets a SimHash fingerprint; items within ``max_bits`` of it are all
+    can be similar); a text with fewer words is one window.  It gets a SimHash fingerprint; items within ``max_bits`` of it are all
     found through blocks of the fingerprint, and verified by the weighted Jaccard similarity of
     their shingles.  At a similarity of 0.8 the expected distance is 10 bits of 64, and 18 are
     exceeded about once in a thousand times.

@@ -39,6 +39,19 @@ def test_items_are_found_in_place(spark):
     assert all(r["found"] == [] for r in empty.collect())
 
 
+def test_item_cut_short_is_found_alone(spark):
+    rng = random.Random(7)
+    items = [(i, " ".join(f"w{rng.randrange(400)}" for _ in range(38))) for i in range(20)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = [(i, text.rsplit(" ", 1)[0]) for i, text in items] + [(100, " ".join(items[0][1].split()[:12])), (101, "w1 w2")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    rows = {r["doc_id"]: r["found"] for r in table.withColumn("found", benchmark_matches(F.col("text"), benchmark)).collect()}
+    for i in range(20):
+        assert [(m["item_id"], m["first_word"], m["n_words"]) for m in rows[i]] == [(i, 0, 37)]
+        assert abs(rows[i][0]["similarity"] - 33 / 34) < 1e-6
+    assert rows[100] == rows[101] == []
+
+
 def test_canonical_urls(spark):
     cases = {
         "HTTP://www.Example.com:80/a/?b=2&a=1&utm_source=x#top": "example.com/a?a=1&b=2",
