@@ -26,31 +26,37 @@ def _packed(sums: np.ndarray) -> np.ndarray:
     return np.packbits(sums > 0, axis=1).view(">u8").astype(np.uint64).ravel()
 
 
+def _number(word: str) -> int:
+    """The same number for equal words everywhere, never 0."""
+    return xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) | 1 << 63
+
+
 class ItemIndex:
     """Benchmark items by the shingles they hold and by blocks of their fingerprints.
 
-    Shingles are weighted by their rarity among the items, so that stock phrases which many
-    items share say little about any of them.
+    Shingles are weighted by their rarity in the whole benchmark, so that stock phrases which many
+    items share say little about any of them.  ``shared`` tells how many of its ``n_texts``
+    distinct texts hold a shingle, for those held by more than one.
     """
 
-    def __init__(self, items: list[tuple[int, str]], max_bits: int):
+    def __init__(self, items: list[tuple[int, str]], max_bits: int, shared: dict[int, int], n_texts: int):
         self.max_bits = max_bits
         self.words: dict[str, int] = {}
         self.ids, self.sizes, self.shingles = [], [], []
         for item_id, text in items:
             words = (text or "").lower().split()
             if words:
-                numbers = np.array([self.words.setdefault(w, len(self.words) + 1) for w in words], np.uint64)
+                self.words.update((w, _number(w)) for w in words if w not in self.words)
                 self.ids.append(item_id)
                 self.sizes.append(len(words))
-                self.shingles.append(self.hashes(numbers, min(SHINGLE_WORDS, len(words))))
+                self.shingles.append(self.shingles_of(words))
         held: dict[int, list[int]] = defaultdict(list)
         for size, shingles in zip(self.sizes, self.shingles):
             for h in set(shingles.tolist()):
                 held[h].append(size)
-        #: Weight of a shingle that no item has.
-        self.new_weight = float(np.log1p(len(self.ids)))
-        self.weight = {h: float(np.log1p(len(self.ids) / len(sizes))) for h, sizes in held.items()}
+        #: Weight of a shingle that one text of the benchmark has, or none.
+        self.new_weight = float(np.log1p(n_texts))
+        self.weight = {h: float(np.log1p(n_texts / n)) for h, n in shared.items()}
         self.sizes_with = {h: set(sizes) for h, sizes in held.items()}
         self.known = np.array(sorted(held), np.uint64)
         self.prints = np.array([self.fingerprint(s) for s in self.shingles], np.uint64)
@@ -71,6 +77,11 @@ class ItemIndex:
             code ^= code >> np.uint64(32)
         return code
 
+    @staticmethod
+    def shingles_of(words: list[str]) -> np.ndarray:
+        """Hashes of all shingles of an item."""
+        return ItemIndex.hashes(np.array([_number(w) for w in words], np.uint64), min(SHINGLE_WORDS, len(words)))
+
     def fingerprint(self, shingles: np.ndarray) -> int:
         weights = np.array([self.weight.get(h, self.new_weight) for h in shingles.tolist()], np.float32)
         return int(_packed((_sign_bits(shingles) * weights[:, None]).sum(axis=0, keepdims=True))[0])
@@ -125,10 +136,7 @@ class ItemIndex:
         if not len(starts):
             return
         low, high = int(starts[0]), int(starts[-1]) + size
-        # A word that no item has gets a number from its own text, so that equal words stay equal.
-        numbers = np.array(
-            [self.words.get(w) or xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) | 1 << 63 for w in words[low:high]], np.uint64
-        )
+        numbers = np.array([self.words.get(w) or _number(w) for w in words[low:high]], np.uint64)
         shingles = self.hashes(numbers, run)
         weights = np.array([self.weight.get(h, self.new_weight) for h in shingles.tolist()], np.float32)
         sums = np.vstack([np.zeros(BITS), np.cumsum(_sign_bits(shingles) * weights[:, None], axis=0, dtype=np.float64)])
@@ -141,6 +149,23 @@ class ItemIndex:
                     best[item] = (found, low + start)
 
 
+def shared_shingles(items: DataFrame) -> tuple[dict[int, int], int]:
+    """How many distinct texts hold each shingle that more than one holds, and the number of distinct texts.
+
+    Texts that differ only in case or white space count as one.
+    """
+
+    @pandas_udf("words string, shingles array<bigint>")
+    def cut(texts: pd.Series) -> pd.DataFrame:
+        found = [t.lower().split() for t in texts]
+        hashes = [np.unique(ItemIndex.shingles_of(words)).view(np.int64) if words else [] for words in found]
+        return pd.DataFrame({"words": [" ".join(words) for words in found], "shingles": hashes})
+
+    distinct = items.select(cut("text").alias("t")).select("t.*").where("words != ''").dropDuplicates(["words"])
+    counts = distinct.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    return {r["shingle"] % (1 << BITS): r["n"] for r in counts.collect()}, distinct.count()
+
+
 def benchmark_matches(
     text: Column,
     benchmark: DataFrame,
@@ -160,25 +185,27 @@ def benchmark_matches(
     exceeded about once in a thousand times.
 
     Items are shipped to the tasks in blocks of about ``items_at_once``, so a large benchmark
-    costs more passes over the text, not more memory.  Null and empty texts and items match
+    costs more passes over the text; only the weights of shingles that several items share
+    are known to every pass, so results don't depend on the blocks.  Null and empty texts and items match
     nothing; items with fewer than five words are one shingle; repeated items are all reported.
     """
     items = benchmark.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     blocks = max(1, -(-items.count() // items_at_once))
+    shared, n_texts = shared_shingles(items)
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        found.append(_matches_of([(r["id"], r["text"]) for r in rows], min_similarity, max_bits)(text))
+        found.append(_matches_of([(r["id"], r["text"]) for r in rows], min_similarity, max_bits, shared, n_texts)(text))
     return F.concat(*found)
 
 
-def _matches_of(items: list[tuple[int, str]], least: float, max_bits: int):
+def _matches_of(items: list[tuple[int, str]], least: float, max_bits: int, shared: dict[int, int], n_texts: int):
     index: list[ItemIndex] = []
 
     @pandas_udf(FOUND)
     def matches(texts: pd.Series) -> pd.Series:
         if not index:
-            index.append(ItemIndex(items, max_bits))
+            index.append(ItemIndex(items, max_bits, shared, n_texts))
         names = ("item_id", "similarity", "first_word", "n_words")
         return pd.Series([[dict(zip(names, m)) for m in index[0].find(t, least)] for t in texts], dtype="object")
 

@@ -52,6 +52,25 @@ def test_item_cut_short_is_found_alone(spark):
     assert rows[100] == rows[101] == []
 
 
+def test_repeated_items_and_blocks_leave_similarity_alone(spark):
+    rng = random.Random(9)
+    text = lambda n: " ".join(f"w{rng.randrange(4000)}" for _ in range(n))
+    often, phrase = text(38), text(8)
+    items = [(i, often if i % 2 else often.upper()) for i in range(67)] + [(i, f"{phrase} {text(30)}") for i in range(67, 200)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    near = lambda item: " ".join(item.split()[:-2] + ["new", "end"])
+    table = spark.createDataFrame([(0, near(often)), (1, near(items[100][1])), (2, f"{phrase} {often}")], "doc_id long, text string")
+    results = []
+    for at_once in (50_000, 30):
+        found = benchmark_matches(F.col("text"), benchmark, items_at_once=at_once)
+        rows = table.withColumn("found", found).collect()
+        results.append({(r["doc_id"], m["item_id"]): round(m["similarity"], 6) for r in rows for m in r["found"]})
+    assert results[0] == results[1]
+    # 32 of 36 different shingles agree.
+    assert all(results[0][0, i] == round(32 / 36, 6) for i in range(67))
+    assert 0.8 < results[0][1, 100] < 32 / 36
+
+
 def test_canonical_urls(spark):
     cases = {
         "HTTP://www.Example.com:80/a/?b=2&a=1&utm_source=x#top": "example.com/a?a=1&b=2",
