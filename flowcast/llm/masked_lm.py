@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from math import log
 
 import numpy as np
@@ -17,111 +19,157 @@ from pyspark.sql.functions import pandas_udf
 
 from flowcast.session import staged
 
-#: Words that are classes of their own; all others share as many classes by their endings.
-FREQUENT_WORDS = 64
-CLASSES = 2 * FREQUENT_WORDS
+#: The most common words are units of their own; all others are grouped into units by their endings.
+COMMON_WORDS = 20_000
+ENDINGS = 4096
+UNITS = COMMON_WORDS + ENDINGS
 ENDING_LETTERS = 3
 #: Stands for what lies beyond either end of a text.
-OUTSIDE = CLASSES
+OUTSIDE = UNITS
 OFFSETS = (-2, -1, 1, 2)
 HIDDEN = 32
-TOKENS_AT_ONCE = 8192
+TOKENS_AT_ONCE = 2048
 PARTIAL_SUMS = 16
+#: Each copy of the network learns from about so many words, so that copies take little room beside the texts.
+WORDS_A_COPY = 2_000_000
+
+
+@dataclass
+class Tree:
+    """Binary tree over all units: a unit is told by a left or right turn at each node on the way to it.
+
+    Units with many words have short ways (Huffman's code), so a text needs few decisions.
+    """
+
+    first: np.ndarray  # unit: where its way begins in the next two
+    nodes: np.ndarray
+    turns: np.ndarray  # 1 or -1
+    odds: np.ndarray  # node: logarithm of the words beyond turn 1 against those beyond turn -1
+
+    @staticmethod
+    def of(sizes: np.ndarray) -> Tree:
+        heap = [(float(n), i) for i, n in enumerate(sizes)]
+        heapq.heapify(heap)
+        above, turn, odds = np.zeros(2 * len(sizes) - 1, np.int64), np.zeros(2 * len(sizes) - 1, np.int8), []
+        while len(heap) > 1:
+            (less, a), (more, b) = heapq.heappop(heap), heapq.heappop(heap)
+            node = len(sizes) + len(odds)
+            above[a] = above[b] = node
+            turn[a], turn[b] = 1, -1
+            odds.append(log(less / more))
+            heapq.heappush(heap, (less + more, node))
+        at, owner, found = np.arange(len(sizes)), np.arange(len(sizes)), []
+        while len(at):
+            found.append((owner, above[at] - len(sizes), turn[at]))
+            at, owner = above[at], owner[above[at] < len(above) - 1]
+            at = at[at < len(above) - 1]
+        owners, nodes, turns = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(owners, kind="stable")
+        first = np.searchsorted(owners[order], np.arange(len(sizes) + 1))
+        return Tree(first, nodes[order].astype(np.uint16), turns[order].astype(np.float32), np.array(odds, np.float32))
+
+    def ways(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Nodes and turns on the ways to some units, one after the other, and where each way begins."""
+        lengths = self.first[units + 1] - self.first[units]
+        begins = np.cumsum(lengths) - lengths
+        at = np.repeat(self.first[units] - begins, lengths) + np.arange(lengths.sum())
+        return self.nodes[at], self.turns[at], begins
+
+
+def _add_by_row(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, values: np.ndarray, rate: float) -> None:
+    """Steps against the summed gradients of each row, shorter where a row has had large ones (Adagrad)."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    sums, rows = np.add.reduceat(values[order], starts, axis=0), rows[starts]
+    squares[rows] += np.einsum("ij,ij->i", sums, sums) / sums.shape[1]
+    table[rows] -= rate * sums / np.sqrt(squares[rows])[:, None]
 
 
 @dataclass
 class Network:
-    """Context words are looked up by position, summed, squashed and turned into class logits."""
+    """The words around a place are looked up, weighted by position, summed and squashed; each tree node decides by the result."""
 
-    context: np.ndarray  # offset, class, hidden
-    output: np.ndarray  # hidden, class
-    bias: np.ndarray
+    words: np.ndarray  # unit, hidden
+    output: np.ndarray  # node, hidden and a constant
 
     @staticmethod
-    def initial(class_share: np.ndarray, seed: int = 3) -> Network:
-        rng = np.random.default_rng(seed)
-        context = rng.normal(0, 0.3, (len(OFFSETS), CLASSES + 1, HIDDEN)).astype(np.float32)
-        return Network(context, np.zeros((HIDDEN, CLASSES), np.float32), np.log(class_share).astype(np.float32))
+    def initial(tree: Tree, seed: int = 3) -> Network:
+        words = np.random.default_rng(seed).normal(0, 0.3, (UNITS + 1, HIDDEN)).astype(np.float32)
+        return Network(words, np.hstack([np.zeros((UNITS - 1, HIDDEN), np.float32), tree.odds[:, None]]))
+
+    #: Fixed signs by position, so that the order of the words around a place matters.
+    SIDES = np.random.default_rng(4).choice(np.array([-1, 1], np.float32), (len(OFFSETS), HIDDEN))
 
     def to_bytes(self) -> bytes:
-        return np.concatenate([self.context.ravel(), self.output.ravel(), self.bias]).astype("<f4").tobytes()
+        return np.concatenate([self.words.ravel(), self.output.ravel()]).astype("<f4").tobytes()
 
     @staticmethod
     def from_array(flat: np.ndarray) -> Network:
-        ends = np.cumsum([len(OFFSETS) * (CLASSES + 1) * HIDDEN, HIDDEN * CLASSES])
-        context, output, bias = np.split(np.array(flat, np.float32), ends)
-        return Network(context.reshape(len(OFFSETS), CLASSES + 1, HIDDEN), output.reshape(HIDDEN, CLASSES), bias)
-
-    def predict(self, tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and class probabilities at some positions of a text padded with ``OUTSIDE``."""
-        hidden = self.context[0, tokens[at + OFFSETS[0]]]
-        for table, offset in zip(self.context[1:], OFFSETS[1:]):
-            hidden = hidden + table[tokens[at + offset]]
-        hidden = np.tanh(hidden)
-        logits = hidden @ self.output + self.bias
-        logits -= logits.max(axis=1, keepdims=True)
-        np.exp(logits, out=logits)
-        logits /= logits.sum(axis=1, keepdims=True)
-        return hidden, logits
-
-    def learn(self, tokens: np.ndarray, at: np.ndarray, rate: float) -> None:
+        words, output = np.split(np.array(flat, np.float32), [(UNITS + 1) * HIDDEN])
+        return Network(words.reshape(-1, HIDDEN), output.reshape(-1, HIDDEN + 1))
+
+    def hidden(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Hidden layer at some positions of a text padded with ``OUTSIDE``, with a constant 1 as last column."""
+        total = sum(self.words[tokens[at + offset]] * side for offset, side in zip(OFFSETS, self.SIDES))
+        return np.hstack([np.tanh(total), np.ones((len(at), 1), np.float32)])
+
+    def learn(self, tree: Tree, tokens: np.ndarray, at: np.ndarray, rate: float, squares: tuple[np.ndarray, np.ndarray]) -> None:
         """One gradient step on the words at the given positions."""
-        hidden, error = self.predict(tokens, at)
-        error[np.arange(len(at)), tokens[at]] -= 1
-        back = (error @ self.output.T) * (1 - hidden * hidden)
-        step = np.float32(rate / len(at))
-        self.output -= step * (hidden.T @ error)
-        self.bias -= step * error.sum(axis=0)
-        for table, offset in zip(self.context, OFFSETS):
-            # Sums the gradients of equal words by a product with their indicator matrix.
-            table -= step * (np.eye(CLASSES + 1, dtype=np.float32)[tokens[at + offset]].T @ back)
-
-    def log_probability(self, classes: np.ndarray) -> float:
-        """Sum of the log-probabilities of all words of a text, each given its neighbours."""
-        tokens = _padded([classes])
+        hidden = self.hidden(tokens, at)
+        nodes, turns, begins = tree.ways(tokens[at])
+        seen = np.repeat(hidden, np.diff(np.append(begins, len(nodes))), axis=0)
+        weights = self.output[nodes]
+        error = (-turns / (1 + np.exp(turns * np.einsum("ij,ij->i", seen, weights))))[:, None]
+        back = np.add.reduceat(error * weights, begins, axis=0)[:, :-1] * (1 - hidden[:, :-1] ** 2)
+        _add_by_row(self.output, squares[1], nodes, error * seen, rate)
+        around = np.concatenate([tokens[at + offset] for offset in OFFSETS]).astype(np.uint16)
+        _add_by_row(self.words, squares[0], around, np.concatenate([back * side for side in self.SIDES]), rate)
+
+    def log_probability(self, tree: Tree, units: np.ndarray) -> float:
+        """Sum of the log-probabilities of all units of a text, each given its neighbours."""
+        tokens = _padded([units])
         total = 0.0
-        for start in range(0, len(classes), TOKENS_AT_ONCE):
-            at = np.arange(start, min(start + TOKENS_AT_ONCE, len(classes))) + max(OFFSETS)
-            _, found = self.predict(tokens, at)
-            total += float(np.log(found[np.arange(len(at)), tokens[at]] + 1e-12).sum(dtype=np.float64))
+        for start in range(0, len(units), TOKENS_AT_ONCE):
+            at = np.arange(start, min(start + TOKENS_AT_ONCE, len(units))) + max(OFFSETS)
+            nodes, turns, begins = tree.ways(tokens[at])
+            seen = np.repeat(self.hidden(tokens, at), np.diff(np.append(begins, len(nodes))), axis=0)
+            logits = turns * np.einsum("ij,ij->i", seen, self.output[nodes])
+            total -= float(np.logaddexp(0, -logits).sum(dtype=np.float64))
         return total
 
 
 def _padded(texts: list[np.ndarray]) -> np.ndarray:
     edge = np.full(max(OFFSETS), OUTSIDE)
-    return np.concatenate([edge, *(part for text in texts for part in (text, edge))]).astype(np.int64)
+    return np.concatenate([edge, *(part for text in texts for part in (text, edge))]).astype(np.int32)
 
 
 def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def ending_class(word: str) -> int:
-    return FREQUENT_WORDS + zlib.crc32(word[-ENDING_LETTERS:].encode("utf-8", "replace")) % FREQUENT_WORDS
+def ending_unit(word: str) -> int:
+    return COMMON_WORDS + zlib.crc32(word[-ENDING_LETTERS:].encode("utf-8", "replace")) % ENDINGS
 
 
 @dataclass
 class Vocabulary:
-    """Class of each frequent word, and log-probability of the more common words within their class.
-
-    ``log_size`` holds the logarithm of each class's number of words in all texts.
-    """
+    """Unit of each common word, and how many words of all texts each unit has."""
 
-    frequent: dict[str, int]
-    within: dict[str, float]
-    log_size: np.ndarray
-    class_share: np.ndarray
+    common: dict[str, int]
+    sizes: np.ndarray
 
     def encode(self, text: str | None) -> tuple[bytes, float, list[str]]:
-        """Classes of a text's words, one byte each, the sum of their log-probabilities within the classes, and its rare words.
+        """Units of a text's words, two bytes each, the sum of their log-probabilities within the units, and its rare words.
 
         The sum still lacks the logarithm of each rare word's count.
         """
         words = words_of(text)
-        classes = np.array([self.frequent.get(w) if w in self.frequent else ending_class(w) for w in words], np.uint8)
-        rare = [w not in self.within for w in words]
-        inside = sum(-self.log_size[c] if r else self.within[w] for w, r, c in zip(words, rare, classes))
-        return classes.tobytes(), float(inside), [w for w, r in zip(words, rare) if r]
+        units = np.fromiter(map(self.common.get, words, repeat(OUTSIDE)), np.uint16, len(words))
+        places = np.flatnonzero(units == OUTSIDE)
+        rare = [words[i] for i in places.tolist()]
+        units[places] = [ending_unit(w) for w in rare]
+        return units.tobytes(), -float(np.log(self.sizes[units[places]]).sum()), rare
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -137,24 +185,21 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_vocabulary(counts: DataFrame, common_words: int = 20_000) -> Vocabulary:
-    """Classes of all counted words, and the shares that the most common ones have of theirs.
+def build_vocabulary(counts: DataFrame) -> Vocabulary:
+    """Units of all counted words.
 
-    Only ``common_words`` words and one row per class come to the driver; the counts of all
+    Only the common words and one row per ending come to the driver; the counts of all
     others stay in ``counts``.
     """
-    top = counts.orderBy(F.desc("n"), "word").limit(common_words).collect()
-    frequent = {r["word"]: i for i, r in enumerate(top[:FREQUENT_WORDS])}
-    ending = F.crc32(F.encode(F.right("word", F.lit(ENDING_LETTERS)), "UTF-8")) % FREQUENT_WORDS + FREQUENT_WORDS
-    own = F.col("word").isin(*frequent) if frequent else F.lit(False)
-    sizes = counts.where(~own).groupBy(ending.cast("int").alias("class")).agg(F.sum("n").alias("n"))
-    tokens = np.zeros(CLASSES)
-    for r in sizes.collect():
-        tokens[r["class"]] = r["n"]
-    for r in top[:FREQUENT_WORDS]:
-        tokens[frequent[r["word"]]] = r["n"]
-    within = {r["word"]: log(r["n"] / tokens[frequent.get(r["word"], ending_class(r["word"]))]) for r in top}
-    return Vocabulary(frequent, within, np.log(np.maximum(tokens, 1)), (tokens + 1) / (tokens.sum() + CLASSES))
+    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    ending = F.crc32(F.encode(F.right("word", F.lit(ENDING_LETTERS)), "UTF-8")) % ENDINGS + COMMON_WORDS
+    sizes = np.zeros(UNITS)
+    for r in counts.groupBy(ending.cast("int").alias("unit")).agg(F.sum("n").alias("n")).collect():
+        sizes[r["unit"]] = r["n"]
+    for i, r in enumerate(top):
+        sizes[i] = r["n"]
+        sizes[ending_unit(r["word"])] -= r["n"]
+    return Vocabulary({r["word"]: i for i, r in enumerate(top)}, sizes)
 
 
 def rare_word_counts(encoded: DataFrame, counts: DataFrame) -> DataFrame:
@@ -166,8 +211,8 @@ def rare_word_counts(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     return words.join(counts.where("n > 1"), "word").groupBy("row").agg(F.sum(F.log("n")).alias("rare"))
 
 
-def train(encoded: DataFrame, network: Network, rounds: int, one_in: int, rate: float) -> Network:
-    """Fits the network to every ``one_in``-th word of all texts, others in each round.
+def train(encoded: DataFrame, tree: Tree, copies: int, rounds: int, rate: float) -> Network:
+    """Fits a network to all words of all texts, each in one of the rounds.
 
     Every task improves a copy on its own texts, and the copies are averaged by the number of
     words they saw.  They are summed up in a fixed number of tasks, so the driver gets few.
@@ -177,15 +222,16 @@ def train(encoded: DataFrame, network: Network, rounds: int, one_in: int, rate:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, seen = Network.from_array(np.frombuffer(start, "<f4")), 0
             rng = np.random.default_rng(turn)
+            squares = np.ones(len(own.words), np.float32), np.ones(len(own.output), np.float32)
             for rows in batches:
-                texts = [np.frombuffer(c, np.uint8) for c in rows["classes"] if c]
+                texts = [np.frombuffer(c, np.uint16) for c in rows["units"] if c]
                 if not texts:
                     continue
                 tokens = _padded(texts)
-                at = np.flatnonzero(tokens != OUTSIDE)[turn % one_in :: one_in]
+                at = np.flatnonzero(tokens != OUTSIDE)[turn::rounds]
                 rng.shuffle(at)
-                for i in range(0, len(at), 256):
-                    own.learn(tokens, at[i : i + 256], rate)
+                for i in range(0, len(at), 512):
+                    own.learn(tree, tokens, at[i : i + 512], rate, squares)
                 seen += len(at)
             if seen:
                 yield pd.DataFrame({"weight": [float(seen)], "network": [own.to_bytes()]})
@@ -200,10 +246,11 @@ def train(encoded: DataFrame, network: Network, rounds: int, one_in: int, rate:
         if weight:
             yield pd.DataFrame({"weight": [weight], "network": [(total / weight).astype("<f4").tobytes()]})
 
+    network = Network.initial(tree)
     schema = "weight double, network binary"
     for turn in range(rounds):
-        copies = encoded.select("classes").mapInPandas(improve(network.to_bytes(), turn), schema)
-        sums = copies.repartition(PARTIAL_SUMS, F.xxhash64("network")).mapInPandas(add_up, schema).collect()
+        improved = encoded.select("units").coalesce(copies).mapInPandas(improve(network.to_bytes(), turn), schema)
+        sums = improved.repartition(PARTIAL_SUMS, F.xxhash64("network")).mapInPandas(add_up, schema).collect()
         whole = sum(r["weight"] for r in sums)
         if whole:
             network = Network.from_array(sum(r["weight"] / whole * np.frombuffer(r["network"], "<f4") for r in sums))
@@ -211,13 +258,14 @@ def train(encoded: DataFrame, network: Network, rounds: int, one_in: int, rate:
 
 
 def score_documents(
-    docs: DataFrame, rounds: int = 2, one_in: int = 4, rate: float = 1.0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, rounds: int = 2, rate: float = 0.2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Pseudo-log-likelihood of every whole text under a model trained on all of them.
 
     Returns one row per input row: ``doc_id, n_tokens, log_likelihood`` and
-    ``per_token`` (its mean; null for texts without a word, whose sum is 0).  A word's probability is that of its
-    class, predicted from the two words on either side, times its share of the class.  Words are
+    ``per_token`` (its mean; null for texts without a word, whose sum is 0).  A common word is
+    predicted from the two words on either side; a rare one's probability is that of its ending,
+    predicted likewise, times its share of the rare words with that ending.  Words are
     lower-cased and separated by white space.  Repeated rows count each time; an empty table gives
     an empty result; other columns are not read.
     """
@@ -225,23 +273,24 @@ def score_documents(
     counts = staged(count_words(texts.select("text")), "word-counts")
     vocabulary = build_vocabulary(counts)
 
-    @pandas_udf("classes binary, inside double, rare array<string>")
+    @pandas_udf("units binary, inside double, rare array<string>")
     def encode(values: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([vocabulary.encode(t) for t in values], columns=["classes", "inside", "rare"])
+        return pd.DataFrame([vocabulary.encode(t) for t in values], columns=["units", "inside", "rare"])
 
     rows = texts.select("doc_id", F.monotonically_increasing_id().alias("row"), encode("text").alias("e"))
     encoded = staged(rows.select("doc_id", "row", "e.*"), "encoded-texts")
-    network = train(encoded, Network.initial(vocabulary.class_share), rounds, one_in, rate)
+    tree = Tree.of(vocabulary.sizes + 0.01)
+    network = train(encoded, tree, int(vocabulary.sizes.sum() // WORDS_A_COPY) + 1, rounds, rate)
 
     @pandas_udf("double")
-    def likelihood(classes: pd.Series) -> pd.Series:
-        return pd.Series([network.log_probability(np.frombuffer(c, np.uint8)) for c in classes], dtype="float64")
+    def likelihood(units: pd.Series) -> pd.Series:
+        return pd.Series([network.log_probability(tree, np.frombuffer(u, np.uint16)) for u in units], dtype="float64")
 
     scored = encoded.select(
         "doc_id",
         "row",
-        F.octet_length("classes").cast("bigint").alias("n_tokens"),
-        (likelihood("classes") + F.col("inside")).alias("common"),
+        (F.octet_length("units") / 2).cast("bigint").alias("n_tokens"),
+        (likelihood("units") + F.col("inside")).alias("common"),
     )
     whole = scored.join(rare_word_counts(encoded, counts), "row", "left").select(
         "doc_id", "n_tokens", (F.col("common") + F.coalesce("rare", F.lit(0.0))).alias("log_likelihood")

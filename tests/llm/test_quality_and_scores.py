@@ -90,6 +90,15 @@ def test_rare_words_score_by_their_own_counts(spark):
     assert abs(rows[9] - rows[17] - np.log(8)) < 1e-3
 
 
+def test_words_with_equal_endings_are_told_apart_by_their_neighbours(spark):
+    filler = " ".join(f"w{i}" for i in range(80)) + " "
+    usual = ["red baking sun " * 30, "low making sea " * 30]
+    texts = usual * 300 + ["red making sun " * 30, "low baking sea " * 30] + [filler * 300] * 4
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r["per_token"] for r in score_documents(table).collect()}
+    assert rows[0] + rows[1] > rows[600] + rows[601] + 0.2
+
+
 def test_rejection_does_not_depend_on_the_sampled_rows():
     rng = np.random.default_rng(5)
     shares = rng.random((600, 64), dtype=np.float32)
