@@ -99,6 +99,12 @@ def test_words_with_equal_endings_are_told_apart_by_their_neighbours(spark):
     assert rows[0] + rows[1] > rows[600] + rows[601] + 0.2
 
 
+def test_words_at_all_places_are_learned(spark):
+    table = spark.createDataFrame([(i, "north east south west " * 30) for i in range(300)], "doc_id long, text string")
+    # By their counts alone, each word would score log(1/4).
+    assert all(r["per_token"] > -0.5 for r in score_documents(table).collect())
+
+
 def test_rejection_does_not_depend_on_the_sampled_rows():
     rng = np.random.default_rng(5)
     shares = rng.random((600, 64), dtype=np.float32)
