@@ -16,6 +16,7 @@ from flowcast.llm import (
     personal_data,
     repeated_passages,
     simhash_dedup,
+    source_mixing,
     token_counts,
 )
 from flowcast.session import configure
@@ -25,6 +26,7 @@ CONTEXT_TOKENS = 512
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 REPEATED_BYTES = 400
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def byte_pair_file() -> str:
@@ -93,3 +95,8 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies that it belongs to."""
     return simhash_dedup.near_duplicates(documents(spark, data_dir), shingle_words=3, max_bits=2)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a training mix in which sources have fixed weights."""
+    return source_mixing.taken_words(documents(spark, data_dir), SOURCE_WEIGHTS)
