@@ -21,7 +21,7 @@ SHARD_BLOCKS = 1024
 MOST_EPOCHS = 3
 ROUNDS = 16
 #: Rows of one source that share a running total, and slots written out from one row.
-ROWS_PER_LOT = 100_000
+ROWS_PER_LOT = 5_000
 SLOTS_AT_ONCE = 10_000
 
 
@@ -139,7 +139,8 @@ def mix_documents(docs: DataFrame, weights: Sequence[float], seed: int = 42) ->
         "number", "block", "row", "doc_id", "mark", (begin % BLOCK_WORDS).alias("start"),
         (begin - F.col("start")).alias("first_word"), (end - begin).alias("n_words"),
     )
-    mix = _slots(sources, seed).join(runs, ["number", "block"]).drop("number", "block")
+    # Slots come from a few rows but are as many as the blocks, so they must not be broadcast.
+    mix = _slots(sources, seed).hint("merge").join(runs, ["number", "block"]).drop("number", "block")
     return placed.select("row", "doc_id", "size", "source_size", "target"), mix
 
 
