@@ -7,76 +7,105 @@ import re
 from collections.abc import Iterable
 from functools import cache
 from heapq import heapify, heappop, heappush
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from tokenizers import Tokenizer
 
-from flowcast.llm.vocabulary import read_vocabulary
+from flowcast.llm.vocabulary import PIECES, letter_bytes, read_vocabulary
 
 #: Counts kept per Python worker; beyond that, the memory starts anew.
 REMEMBERED = 500_000
-SPACE_AFTER_SPACE = re.compile(r"\s ")
+BEFORE_WORD_SPACE = re.compile(r"(?<=\S)(?= )")
+#: Letters, numbers and white space of Latin-1, whose classes don't change with the version of Unicode.
+LETTERS, NUMBERS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+LATIN_PIECES = re.compile(
+    PIECES.replace(r"[^\s\p{L}\p{N}]", f"[^{SPACES}{LETTERS}{NUMBERS}]")
+    .replace(r"\p{L}", f"[{LETTERS}]").replace(r"\p{N}", f"[{NUMBERS}]").replace(r"\s", f"[{SPACES}]").replace(r"\S", f"[^{SPACES}]")
+).findall
+#: Room for the number of a symbol; the highest one stands for none.
+BITS = 24
+NO_SYMBOL = (1 << BITS) - 1
 
 
-def merged_length(symbols: Iterable[str], ranks: dict[tuple[str, str], int]) -> int:
+def numbered_merges(merges: Iterable[tuple[str, str]], numbers: dict[str, int]) -> dict[int, int]:
+    """Rank and result of every merge by the numbers of its two symbols, each pair packed into one integer."""
+    return {numbers[a] << BITS | numbers[b]: rank << BITS | numbers[a + b] for rank, (a, b) in enumerate(merges)}
+
+
+def merged_length(symbols: list[int], merges: dict[int, int]) -> int:
     """Number of symbols left after all merges.
 
     The adjacent pair of the lowest rank (the leftmost of equals) is taken from a heap and
     merged in a linked list, until no pair can be merged: initial symbols minus merges.
     """
-    symbols = list(symbols)
-    count = len(symbols)
-    after = [*range(1, count), -1]
-    before = [*range(-1, count - 1)]
-    heap = [(ranks[pair], i, *pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+    count = size = len(symbols)
+    symbols = [*symbols, NO_SYMBOL]  # both ends of the list lead here
+    place_bits = size.bit_length()
+    heap = [
+        merge >> BITS << place_bits | i
+        for i in range(size - 1)
+        if (merge := merges.get(symbols[i] << BITS | symbols[i + 1])) is not None
+    ]
+    if not heap:
+        return count
     heapify(heap)
+    after, before = [*range(1, size + 1), size], [*range(-1, size - 1), size]
     while heap:
-        _, i, left, right = heappop(heap)
+        lowest = heappop(heap)
+        i = lowest & (1 << place_bits) - 1
         j = after[i]
-        if symbols[i] != left or j < 0 or symbols[j] != right:
+        merge = merges.get(symbols[i] << BITS | symbols[j])
+        if merge is None or merge >> BITS != lowest >> place_bits:
             continue  # one of the two was merged meanwhile
-        symbols[i], symbols[j] = left + right, ""
+        symbols[i], symbols[j] = merge & NO_SYMBOL, NO_SYMBOL
         count -= 1
-        after[i] = after[j]
-        if after[j] >= 0:
-            before[after[j]] = i
-        for a, b in ((before[i], i), (i, after[i])):
-            if a >= 0 and b >= 0 and (rank := ranks.get((symbols[a], symbols[b]))) is not None:
-                heappush(heap, (rank, a, symbols[a], symbols[b]))
+        k = after[i] = after[j]
+        before[k] = i
+        for left, right in ((before[i], i), (i, k)):
+            if (merge := merges.get(symbols[left] << BITS | symbols[right])) is not None:
+                heappush(heap, merge >> BITS << place_bits | left)
     return count
 
 
 class _Counts(dict):
-    """Token counts of stretches of text, each worked out once."""
+    """Token counts of the pieces of texts, each worked out once."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
-        self.ranks = {tuple(m) if isinstance(m, list) else tuple(m.split(" ")): i for i, m in enumerate(spec["model"]["merges"])}
+        numbers = spec["model"]["vocab"]
+        self.merges = numbered_merges((m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]), numbers)
+        self.of_byte = [numbers[letter] for letter, _ in sorted(letter_bytes().items(), key=itemgetter(1))]
         self.special = [t["content"] for t in spec["added_tokens"]]
-        self.pieces = Tokenizer.from_str(vocabulary).pre_tokenizer.pre_tokenize_str
+        self.split = Tokenizer.from_str(vocabulary).pre_tokenizer.pre_tokenize_str
 
-    def __missing__(self, stretch: str) -> int:
+    def __missing__(self, piece: str) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        count = self[stretch] = sum(merged_length(piece, self.ranks) for piece, _ in self.pieces(stretch))
+        count = self[piece] = merged_length([self.of_byte[b] for b in piece.encode()], self.merges)
         return count
 
-    def of_text(self, text: str) -> int:
-        """Tokens of a whole text.
+    def pieces(self, text: str) -> Iterable[str]:
+        """The parts of a text that are merged on their own.
 
-        Pieces never reach across a space that follows a visible character, so words are
-        counted one by one; a text with a space after other white space is counted whole.
+        Texts beyond Latin-1 are split by the library.  It gets them in stretches, cut before spaces that follow a
+        visible character, since no piece reaches across these.
         """
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return (s[start:end] for s in BEFORE_WORD_SPACE.split(text) for _, (start, end) in self.split(s))
+        return LATIN_PIECES(text)
+
+    def of_text(self, text: str) -> int:
+        """Tokens of a whole text."""
         for special in self.special:
             if special in text:
                 parts = text.split(special)
                 return len(parts) - 1 + sum(map(self.of_text, parts))
-        if SPACE_AFTER_SPACE.search(text):
-            return sum(merged_length(piece, self.ranks) for piece, _ in self.pieces(text))
-        first, *rest = text.split(" ")
-        return self[first] + sum(map(self.__getitem__, [" " + word for word in rest]))
+        return sum(map(self.__getitem__, self.pieces(text)))
 
 
 @cache

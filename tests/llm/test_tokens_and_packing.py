@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowcast.llm.packing import assign, pack_documents
-from flowcast.llm.token_counts import merged_length, token_count
+from flowcast.llm.token_counts import merged_length, numbered_merges, token_count
 
 ODD_TEXTS = [
     None, "", " ", "  ", "a  b", "a\n b", "a \n b ", "\n\n\n", " lead", "tail ", "it's we'll 'S", "<|endoftext|>", "x<|endoftext|> y<|endoftext|>",
@@ -22,10 +22,15 @@ def library_ids(byte_pairs, text):
 
 
 def test_merges_follow_rank_then_position():
-    ranks = {("a", "a"): 1, ("b", "a"): 0, ("aa", "a"): 2}
-    assert merged_length("aaa", ranks) == 1  # aa a, then aaa
-    assert merged_length("baaa", ranks) == 2  # ba aa
-    assert merged_length("", ranks) == 0 and merged_length("x", ranks) == 1
+    numbers = {symbol: i for i, symbol in enumerate(["a", "b", "x", "ba", "aa", "aaa"])}
+    merges = numbered_merges([("b", "a"), ("a", "a"), ("aa", "a")], numbers)
+
+    def left(text):
+        return merged_length([numbers[c] for c in text], merges)
+
+    assert left("aaa") == 1  # aa a, then aaa
+    assert left("baaa") == 2  # ba aa
+    assert left("") == 0 and left("x") == 1
 
 
 def test_counts_equal_the_library(spark, documents, byte_pairs):
