@@ -19,19 +19,22 @@ from pyspark.sql.functions import pandas_udf
 
 from flowcast.session import staged
 
-#: The most common words are units of their own; all others are grouped into units by their endings.
+#: The most common words are units of their own; all others share units with a few words of like endings.
 COMMON_WORDS = 20_000
-ENDINGS = 4096
+WORDS_APART = 16
+ENDINGS = 2816 * WORDS_APART
 UNITS = COMMON_WORDS + ENDINGS
 ENDING_LETTERS = 3
 #: Stands for what lies beyond either end of a text.
 OUTSIDE = UNITS
 OFFSETS = (-2, -1, 1, 2)
-HIDDEN = 32
+HIDDEN = 16
+WORDS_A_STEP = 4096
 TOKENS_AT_ONCE = 2048
 PARTIAL_SUMS = 16
-#: Each copy of the network learns from about so many words, so that copies take little room beside the texts.
+#: Each copy of the network learns from about so many words or more, so that copies take little room beside the texts.
 WORDS_A_COPY = 2_000_000
+MOST_COPIES = 4096
 
 
 @dataclass
@@ -149,7 +152,9 @@ def words_of(text: str | None) -> list[str]:
 
 
 def ending_unit(word: str) -> int:
-    return COMMON_WORDS + zlib.crc32(word[-ENDING_LETTERS:].encode("utf-8", "replace")) % ENDINGS
+    """Words with one ending are spread over several units, next to each other, by a hash of the whole word."""
+    ending, whole = (zlib.crc32(part.encode("utf-8", "replace")) for part in (word[-ENDING_LETTERS:], word))
+    return COMMON_WORDS + ending % (ENDINGS // WORDS_APART) * WORDS_APART + whole % WORDS_APART
 
 
 @dataclass
@@ -192,9 +197,10 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     others stay in ``counts``.
     """
     top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
-    ending = F.crc32(F.encode(F.right("word", F.lit(ENDING_LETTERS)), "UTF-8")) % ENDINGS + COMMON_WORDS
+    ending = F.crc32(F.encode(F.right("word", F.lit(ENDING_LETTERS)), "UTF-8")) % (ENDINGS // WORDS_APART)
+    unit = COMMON_WORDS + ending * WORDS_APART + F.crc32(F.encode("word", "UTF-8")) % WORDS_APART
     sizes = np.zeros(UNITS)
-    for r in counts.groupBy(ending.cast("int").alias("unit")).agg(F.sum("n").alias("n")).collect():
+    for r in counts.groupBy(unit.cast("int").alias("unit")).agg(F.sum("n").alias("n")).collect():
         sizes[r["unit"]] = r["n"]
     for i, r in enumerate(top):
         sizes[i] = r["n"]
@@ -211,11 +217,11 @@ def rare_word_counts(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     return words.join(counts.where("n > 1"), "word").groupBy("row").agg(F.sum(F.log("n")).alias("rare"))
 
 
-def train(encoded: DataFrame, tree: Tree, copies: int, rounds: int, rate: float) -> Network:
-    """Fits a network to all words of all texts, each in one of the rounds.
+def train(encoded: DataFrame, tree: Tree, copies: int, rounds: int, rate: float, one_in: int) -> Network:
+    """Fits a network to one in ``one_in`` words of every text, drawn anew in each round from all places.
 
     Every task improves a copy on its own texts, and the copies are averaged by the number of
-    words they saw.  They are summed up in a fixed number of tasks, so the driver gets few.
+    words they saw.  They are summed up in a few tasks first and then in one, so the driver gets one.
     """
 
     def improve(start: bytes, turn: int):
@@ -228,10 +234,10 @@ def train(encoded: DataFrame, tree: Tree, copies: int, rounds: int, rate: float)
                 if not texts:
                     continue
                 tokens = _padded(texts)
-                at = np.flatnonzero(tokens != OUTSIDE)[turn::rounds]
-                rng.shuffle(at)
-                for i in range(0, len(at), 512):
-                    own.learn(tree, tokens, at[i : i + 512], rate, squares)
+                at = rng.permutation(np.flatnonzero(tokens != OUTSIDE))
+                at = at[: -(-len(at) // one_in)]
+                for i in range(0, len(at), WORDS_A_STEP):
+                    own.learn(tree, tokens, at[i : i + WORDS_A_STEP], rate, squares)
                 seen += len(at)
             if seen:
                 yield pd.DataFrame({"weight": [float(seen)], "network": [own.to_bytes()]})
@@ -250,22 +256,21 @@ def train(encoded: DataFrame, tree: Tree, copies: int, rounds: int, rate: float)
     schema = "weight double, network binary"
     for turn in range(rounds):
         improved = encoded.select("units").coalesce(copies).mapInPandas(improve(network.to_bytes(), turn), schema)
-        sums = improved.repartition(PARTIAL_SUMS, F.xxhash64("network")).mapInPandas(add_up, schema).collect()
-        whole = sum(r["weight"] for r in sums)
-        if whole:
-            network = Network.from_array(sum(r["weight"] / whole * np.frombuffer(r["network"], "<f4") for r in sums))
+        sums = improved.repartition(PARTIAL_SUMS, F.xxhash64("network")).mapInPandas(add_up, schema)
+        for r in sums.repartition(1).mapInPandas(add_up, schema).collect():
+            network = Network.from_array(np.frombuffer(r["network"], "<f4"))
     return network
 
 
 def score_documents(
-    docs: DataFrame, rounds: int = 2, rate: float = 0.2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, rounds: int = 1, rate: float = 0.2, one_in: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Pseudo-log-likelihood of every whole text under a model trained on all of them.
 
     Returns one row per input row: ``doc_id, n_tokens, log_likelihood`` and
     ``per_token`` (its mean; null for texts without a word, whose sum is 0).  A common word is
-    predicted from the two words on either side; a rare one's probability is that of its ending,
-    predicted likewise, times its share of the rare words with that ending.  Words are
+    predicted from the two words on either side; a rare one's probability is that of its unit, a few words with
+    like endings, predicted likewise, times its share of these words.  Words are
     lower-cased and separated by white space.  Repeated rows count each time; an empty table gives
     an empty result; other columns are not read.
     """
@@ -280,7 +285,8 @@ def score_documents(
     rows = texts.select("doc_id", F.monotonically_increasing_id().alias("row"), encode("text").alias("e"))
     encoded = staged(rows.select("doc_id", "row", "e.*"), "encoded-texts")
     tree = Tree.of(vocabulary.sizes + 0.01)
-    network = train(encoded, tree, int(vocabulary.sizes.sum() // WORDS_A_COPY) + 1, rounds, rate)
+    copies = min(int(vocabulary.sizes.sum() // WORDS_A_COPY) + 1, MOST_COPIES)
+    network = train(encoded, tree, copies, rounds, rate, one_in)
 
     @pandas_udf("double")
     def likelihood(units: pd.Series) -> pd.Series:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowcast.llm.host_rules import host_verdicts, judge_documents
 from flowcast.llm.language_id import fit, identify, train
-from flowcast.llm.masked_lm import score_documents
+from flowcast.llm.masked_lm import OFFSETS, OUTSIDE, UNITS, Network, Tree, ending_unit, score_documents
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -82,11 +82,12 @@ def test_shuffled_texts_score_lower(spark, data_root):
 
 def test_rare_words_score_by_their_own_counts(spark):
     common = " ".join(f"w{i}" for i in range(21_000))
-    texts = [common] * 9 + ["w1 seldoming w2"] * 8 + ["w1 onceing w2", "w1 w3 w2"]
+    seldom, once = [w for w in (f"x{i}ing" for i in range(999)) if ending_unit(w) == ending_unit("x0ing")][:2]
+    texts = [common] * 9 + [f"w1 {seldom} w2"] * 8 + [f"w1 {once} w2", "w1 w3 w2"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = {r["doc_id"]: r["log_likelihood"] for r in score_documents(table).collect()}
     assert len(rows) == len(texts)
-    # Both words have the same ending and neighbours, so only their counts, 8 and 1, tell them apart.
+    # Both words have the same unit and neighbours, so only their counts, 8 and 1, tell them apart.
     assert abs(rows[9] - rows[17] - np.log(8)) < 1e-3
 
 
@@ -110,3 +111,21 @@ def test_rejection_does_not_depend_on_the_sampled_rows():
     shares = rng.random((600, 64), dtype=np.float32)
     labels = [("xx" if row[:32].sum() > row[32:].sum() else "yy") for row in shares]
     assert {fit(shares[i::3], labels[i::3]).least_score for i in range(3)} == {0.5}
+
+
+def test_probabilities_follow_the_neighbours_and_add_up_to_one():
+    rng = np.random.default_rng(8)
+    tree = Tree.of(rng.integers(1, 1000, UNITS))
+    network = Network.initial(tree)
+    network.output[:] = rng.normal(0, 0.5, network.output.shape)
+    text = rng.integers(0, UNITS, 9)
+
+    def log_probabilities(place, units):
+        around = [text[place + o] if 0 <= place + o < len(text) else OUTSIDE for o in OFFSETS]
+        seen = np.append(np.tanh(sum(network.words[u] * side for u, side in zip(around, network.SIDES))), 1)
+        nodes, turns, begins = tree.ways(units)
+        return np.add.reduceat(-np.log1p(np.exp(-turns * (network.output[nodes] @ seen))), begins)
+
+    assert abs(np.exp(log_probabilities(4, np.arange(UNITS))).sum() - 1) < 1e-3
+    expected = sum(log_probabilities(i, text[i : i + 1])[0] for i in range(len(text)))
+    assert abs(network.log_probability(tree, text) - expected) < 1e-3
