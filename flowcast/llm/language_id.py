@@ -16,8 +16,6 @@ BUCKETS = 1 << BUCKET_BITS
 #: Lengths of the hashed byte sequences; the texts are lower-cased UTF-8.
 SUBWORD_BYTES = (1, 2, 3, 4)
 DIMENSIONS = 16
-#: Labels learned at most, the most frequent first, so that damaged labels cannot swamp the model.
-MAX_LABELS = 500
 BYTES_AT_ONCE = 1 << 20
 
 
@@ -107,28 +105,33 @@ def _with_letter(text: Column) -> Column:
 def train(labelled: DataFrame, sample_rows: int = 4000, text_col: str = "text", label_col: str = "lang") -> LanguageModel:
     """Fits a model on at most ``sample_rows`` rows with a letter and a label, spread over the labels.
 
-    Rare labels are taken whole, frequent ones are thinned.  Only bucket shares of the
-    sampled rows come to the driver, 8 kB a row whatever the length of the text.
+    Rare labels are taken whole, frequent ones are thinned by a hash of the text, so the sample doesn't depend on
+    the layout of the files.  Only bucket shares of the sampled texts come to the driver, 8 kB each whatever their
+    length.  Without such a row the model knows no language and every text stays undetermined.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).where(
         F.col("label").isNotNull() & _with_letter(F.col("text"))
     )
-    counts = rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_LABELS).collect()
-    if not counts:
-        raise ValueError("no row has both a text with a letter and a label")
-    chance = {r["label"]: min(1.0, sample_rows / len(counts) / r["count"]) for r in counts}
+    counts = rows.groupBy("label").count()
+    labels = counts.count()
 
     @pandas_udf("binary")
     def shares_of(texts: pd.Series) -> pd.Series:
         return pd.Series([subwords(t).astype(np.float16).tobytes() for t in texts])
 
-    share = F.create_map(*(F.lit(x) for pair in chance.items() for x in pair))
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     sample = (
-        rows.where(F.rand(11) < F.coalesce(F.element_at(share, F.col("label")), F.lit(0.0)))
+        rows.join(counts, "label")
+        .where(draw * F.col("count") * labels < sample_rows)
+        .select("label", "text", F.xxhash64("text", "label").alias("mark"))
+        .dropDuplicates(["mark"])
+        .orderBy("mark")
         .limit(sample_rows + sample_rows // 4)
         .select("label", shares_of("text").alias("shares"))
         .collect()
     )
+    if not sample:
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 1.0)
     sample.sort(key=lambda r: (bytes(r["shares"]), r["label"]))
     order = np.random.default_rng(0).permutation(len(sample))
     shares = np.stack([np.frombuffer(sample[i]["shares"], np.float16) for i in order]).astype(np.float32)
@@ -143,6 +146,9 @@ def identify(text: Column, model: LanguageModel) -> Column:
     model's least score.
     """
 
+    if not model.labels:
+        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+
     @pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         found = [model.scores(subwords(t or "")[None, :])[0] for t in texts]

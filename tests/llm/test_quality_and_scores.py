@@ -129,3 +129,16 @@ def test_probabilities_follow_the_neighbours_and_add_up_to_one():
     assert abs(np.exp(log_probabilities(4, np.arange(UNITS))).sum() - 1) < 1e-3
     expected = sum(log_probabilities(i, text[i : i + 1])[0] for i in range(len(text)))
     assert abs(network.log_probability(tree, text) - expected) < 1e-3
+
+
+def test_without_usable_labels_languages_stay_undetermined(spark):
+    for rows in ([], [("123", "en"), (None, "en"), ("words", None)]):
+        table = spark.createDataFrame(rows, "text string, lang string")
+        found = table.select(identify(F.col("text"), train(table)).alias("f")).select("f.*").collect()
+        assert [tuple(r) for r in found] == [("und", 0.0, True)] * len(rows)
+
+
+def test_many_labels_are_learned(spark):
+    rows = [(f"{chr(97 + i // 26)}{chr(97 + i % 26)}{k % 3} " * 20 + str(k), f"l{i}") for i in range(600) for k in range(6)]
+    model = train(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(model.labels) == 600
