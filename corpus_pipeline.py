@@ -17,12 +17,10 @@ from flowcast.session import configure, staged
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents whose language can't be told, such as those without a letter.
 
-    The model is learned from the labels that the documents have; without any, all stay.
+    The model is learned from the labels of documents with a letter; without any, all documents stay.
     """
-    if docs.where("lang IS NOT NULL AND text IS NOT NULL").isEmpty():
-        return docs
     model = language_id.train(docs)
-    return docs.where(~language_id.identify(F.col("text"), model)["rejected"])
+    return docs if not model.labels else docs.where(~language_id.identify(F.col("text"), model)["rejected"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
