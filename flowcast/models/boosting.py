@@ -50,7 +50,7 @@ class Trees:
 
 @dataclass
 class Fit:
-    """Trees up to the best round, the validation RMSE after every round run, and each feature's share of the gain."""
+    """Trees up to the best round, the validation RMSE after every round run, and each feature's importance."""
 
     trees: Trees
     curve: list[float] = field(default_factory=list)
@@ -68,6 +68,21 @@ def _cut_points(column: np.ndarray, bins: int) -> np.ndarray:
     return np.concatenate([[known[0] - 1], middles[middles > known[0] - 1]])[: bins - 1]
 
 
+def prediction_changes(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How much each level of a symmetric tree changes predictions, summed over the training rows.
+
+    Leaves that differ in one level alone are compared: the squared deviation of their values from
+    their common mean, weighted by the rows in each.
+    """
+    depth = len(values).bit_length() - 1
+    values, counts = values.reshape((2,) * depth), counts.reshape((2,) * depth)
+    changes = []
+    for level in range(depth):
+        (a, b), (n, m) = np.moveaxis(values, level, 0), np.moveaxis(counts, level, 0)
+        changes.append(((a - b) ** 2 * n * m / np.maximum(n + m, 1)).sum())
+    return np.array(changes)
+
+
 def fit(rows: np.ndarray, labels: np.ndarray, held: np.ndarray, held_labels: np.ndarray, preset: BoostingPreset) -> Fit:
     """Boosts on ``rows`` and stops ``patience`` rounds after the lowest RMSE on the held-out rows."""
     cuts = [_cut_points(column, preset.max_bins) for column in rows.T]
@@ -81,13 +96,13 @@ def fit(rows: np.ndarray, labels: np.ndarray, held: np.ndarray, held_labels: np.
 
     start = float(labels.mean())
     left, held_at = np.full(len(rows), start), np.full(len(held), start)
-    chosen, values, leaves, gains = [], [], [], np.zeros(n_features)
+    chosen, values, leaves, changes = [], [], [], []
     curve: list[float] = []
     best = 0
     while len(curve) < preset.max_trees and len(curve) - 1 - best < preset.patience:
         residual = labels - left
         leaf = np.zeros(len(rows), np.int64)
-        tree, score = [], residual.sum() ** 2 / (len(rows) + preset.l2)
+        tree = []
         for level in range(preset.depth):
             size = n_features * width
             at = (leaf[:, None] * size + cells).ravel()
@@ -99,12 +114,12 @@ def fit(rows: np.ndarray, labels: np.ndarray, held: np.ndarray, held_labels: np.
             feature, cut = divmod(int(np.argmax(np.where(splits, gain, -1))), width)
             if not len(cuts[feature]):
                 break
-            gains[feature] += max(gain[feature * width + cut] - score, 0)
-            score = gain[feature * width + cut]
             tree.append((feature, cuts[feature][cut]))
             leaf = 2 * leaf + (bins[:, feature] > cut)
         n_leaves = 1 << len(tree)
-        value = preset.learning_rate * np.bincount(leaf, residual, n_leaves) / (np.bincount(leaf, minlength=n_leaves) + preset.l2)
+        in_leaf = np.bincount(leaf, minlength=n_leaves)
+        value = preset.learning_rate * np.bincount(leaf, residual, n_leaves) / (in_leaf + preset.l2)
+        changes.append(prediction_changes(value, in_leaf))
         left = left + value[leaf]
         one = Trees(0.0, np.array([[f for f, _ in tree]], int), np.array([[c for _, c in tree]], float), value[None, :])
         held_at = held_at + one.predict(held)
@@ -115,6 +130,9 @@ def fit(rows: np.ndarray, labels: np.ndarray, held: np.ndarray, held_labels: np.
         if curve[-1] < curve[best]:
             best = len(curve) - 1
     kept = best + 1
-    whole = gains.sum()
+    importance = np.zeros(n_features)
+    for features, change in zip(chosen[:kept], changes):
+        np.add.at(importance, features, change)
+    whole = importance.sum()
     trees = Trees(start, np.array(chosen[:kept]), np.array(values[:kept]), np.array(leaves[:kept]))
-    return Fit(trees, curve, (100 * gains / whole if whole else gains).tolist())
+    return Fit(trees, curve, (100 * importance / whole if whole else importance).tolist())

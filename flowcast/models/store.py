@@ -7,17 +7,20 @@ Layout under the store root::
     manifest/v=<version>/                      one row per site and fold
 
 The current manifest is the one with the highest version.  It is written last and by a single job,
-so a stop in between leaves the previous version current.  Model folders are never deleted here.
+so a stop in between leaves the previous version current.  ``remove_old_models`` removes what neither
+the current models nor those they replaced need; it only touches versions written by the same process.
 """
 
 from __future__ import annotations
 
+import re
 import time
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowcast.session import path_exists, read_partitioned
+from flowcast.session import path_exists, read_partitioned, remove_folder
 
 MANIFEST = "site string, fold int, n_train bigint, n_validation bigint, best_iteration int, path string, features array<string>"
 MANIFEST_COLUMNS = [c.split()[0] for c in MANIFEST.split(", ")]
@@ -25,10 +28,15 @@ TREES = "start double, split_features array<array<int>>, cuts array<array<double
 MODEL = f"site string, fold int, n_train bigint, n_validation bigint, {TREES}, curve array<double>, importance array<double>"
 
 
+#: Versions written by this process, by store.
+_WRITTEN: dict[str, set[int]] = {}
+
+
 class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written = _WRITTEN.setdefault(self.root, set())
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
@@ -54,15 +62,52 @@ class ModelStore:
         return self._manifests().filter(F.col("v") == version).select(*MANIFEST_COLUMNS)
 
     def save_models(self, fitted: DataFrame, version: int) -> None:
+        self._written.add(version)
         fitted.write.partitionBy("site", "fold").parquet(f"{self.root}/models/v={version}")
 
     def saved_models(self, version: int) -> DataFrame:
         return self.spark.read.schema(MODEL).parquet(f"{self.root}/models/v={version}")
 
     def models(self) -> DataFrame:
-        """The trees of the current manifest, one row per site and fold."""
-        every = self.spark.read.schema(f"{MODEL}, v bigint").parquet(f"{self.root}/models")
-        return self._of_current(every)
+        """The trees of the current manifest, one row per site and fold; folders of other models are not read."""
+        return self._read_models([r["path"] for r in self.manifest().select("path").collect()])
+
+    def _read_models(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{MODEL}, v bigint")
+        if not paths:
+            return self.spark.createDataFrame([], MODEL)
+        return reader.option("basePath", f"{self.root}/models").parquet(*paths).drop("v")
+
+    def versions(self) -> DataFrame:
+        """``site, v, version``: each site's models in use ('current') and those that they replaced ('previous')."""
+        version = F.regexp_extract("path", r"/v=(\d+)/", 1).cast("long")
+        published = self._manifests().select("site", version.alias("v")).distinct()
+        place = F.row_number().over(Window.partitionBy("site").orderBy(F.desc("v")))
+        named = F.when(place == 1, "current").when(place == 2, "previous").alias("version")
+        return published.select("site", "v", named).where("version IS NOT NULL")
+
+    def _folders(self) -> list[tuple[str, int, int, str]]:
+        """Site, version, fold and path of every model found in storage, whether a manifest names it or not."""
+        sc = self.spark.sparkContext
+        every = sc._jvm.org.apache.hadoop.fs.Path(f"{self.root}/models/v=*/site=*/fold=*")
+        paths = [f.getPath().toString() for f in every.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(every)]
+        parts = [re.search(r"/v=(\d+)/site=([^/]*)/fold=(\d+)$", path).groups() for path in paths]
+        return [(unquote(site), int(v), int(fold), path) for (v, site, fold), path in zip(parts, paths)]
+
+    def remove_old_models(self) -> DataFrame:
+        """Removes models that are neither in use nor what those in use replaced, also those of a fit that stopped half-way.
+
+        No training may run meanwhile; forecasts may.  Versions that other processes wrote stay.  A
+        second call removes nothing.  Returns the models left: ``site, version, fold``.
+        """
+        named = {(r["site"], r["v"]): r["version"] for r in self.versions().collect()}
+        left = []
+        for site, v, fold, path in self._folders():
+            if (site, v) not in named and v in self._written:
+                remove_folder(self.spark, path)
+            else:
+                left.append((site, named.get((site, v)), fold))
+        return self.spark.createDataFrame(left, "site string, version string, fold int")
 
     def save_table(self, name: str, rows: DataFrame, version: int) -> None:
         rows.withColumn("v", F.lit(version).cast("long")).write.mode("append").partitionBy("v", "site").parquet(self.table_path(name))
@@ -71,6 +116,11 @@ class ModelStore:
         """Rows of a report on the models of the current manifest (per site, its latest fit)."""
         return self._of_current(read_partitioned(self.spark, self.table_path(name)))
 
+    def metrics_of(self, version: str) -> DataFrame:
+        """Fold metrics of each site's 'current' or 'previous' models."""
+        named = self.versions().where(F.col("version") == version).select("site", "v")
+        return read_partitioned(self.spark, self.table_path("metrics")).join(named, ["site", "v"]).drop("v")
+
     def _of_current(self, rows: DataFrame) -> DataFrame:
         version = F.regexp_extract("path", r"/v=(\d+)/", 1).cast("long").alias("v")
         return rows.join(self.manifest().select("site", version).distinct(), ["site", "v"]).drop("v")

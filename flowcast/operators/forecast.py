@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.operators.features import FEATURE_CTES
+from flowcast.session import join_files
 
 #: Value the request template carries before it is filled.
 PLACEHOLDER = 99.0
+FORECAST_FILE = "forecast.csv"
 
 
 def force_no_data(predictions: DataFrame, prediction: str = "prediction") -> DataFrame:
@@ -24,13 +28,13 @@ def force_no_data(predictions: DataFrame, prediction: str = "prediction") -> Dat
 def fill_requests(requests: DataFrame, predictions: DataFrame, placeholder: float | None = PLACEHOLDER) -> DataFrame:
     """``(ID, Value, ordinal)``: each request takes the prediction of its site and bucket.
 
-    An unmatched request keeps its template value.  Then a value equal to the
+    A request without a prediction keeps its template value.  Then a value equal to the
     placeholder becomes 0 and negative values become 0 (no rounding, no upper
     bound).  Predictions must be unique per (site, bucket).
     """
-    preds = predictions.select("site", "bucket", F.col("prediction").alias("_p"), F.lit(True).alias("_hit"))
+    preds = predictions.select("site", "bucket", F.col("prediction").alias("_p"))
     joined = requests.join(preds, ["site", "bucket"], "left")
-    v = F.when(F.col("_hit"), F.col("_p")).otherwise(F.col("value"))
+    v = F.coalesce("_p", "value")
     if placeholder is not None:
         v = F.when(v == F.lit(placeholder), F.lit(0.0)).otherwise(v)
     v = F.when(v < 0, F.lit(0.0)).otherwise(v)
@@ -43,14 +47,16 @@ def in_template_order(filled: DataFrame) -> DataFrame:
 
 
 def export_forecast(filled: DataFrame, folder: str) -> DataFrame:
-    """Writes the ``ID,Value`` file in template order and returns its rows.
+    """Writes ``folder/forecast.csv``, one ``ID,Value`` file in template order, and returns its rows.
 
-    The rows are ordered across the part files of ``folder/csv``, so a large template needs no single task.
+    Many tasks sort and write the rows as parts, which are then joined byte by byte under one header.
     """
     spark = filled.sparkSession
     filled.write.mode("overwrite").parquet(f"{folder}/rows")
     rows = in_template_order(spark.read.schema(filled.schema).parquet(f"{folder}/rows"))
-    rows.write.mode("overwrite").option("header", True).csv(f"{folder}/csv")
+    parts = f"{folder}/parts-{uuid.uuid4().hex[:12]}"
+    rows.write.csv(parts)
+    join_files(spark, parts, f"{folder}/{FORECAST_FILE}", "ID,Value\n")
     return rows
 
 

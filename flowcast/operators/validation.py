@@ -84,6 +84,22 @@ def cv_summary(metrics: DataFrame, with_folds: bool = False) -> DataFrame:
     return metrics.filter(F.col("n_rows") > 0).groupBy("site", "role").agg(*aggs)
 
 
+def model_drift(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """How each site's mean validation error changed from the previous models to the current ones.
+
+    Both tables hold fold metrics.  ``previous_rows`` and ``current_rows`` count the labelled rows, each of which
+    one fold validates on.  A side without models has 0 rows and no error.
+    """
+
+    def summary(metrics: DataFrame, name: str) -> DataFrame:
+        held = metrics.filter(F.col("role") == "validation").groupBy("site")
+        return held.agg(F.sum("n_rows").alias(f"{name}_rows"), F.avg("rmse").alias(f"{name}_rmse"))
+
+    both = summary(previous, "previous").join(summary(current, "current"), "site", "full").fillna(0, ["previous_rows", "current_rows"])
+    change = (F.col("current_rmse") - F.col("previous_rmse")).alias("change")
+    return both.select("site", "previous_rows", "current_rows", "previous_rmse", "current_rmse", change)
+
+
 def horizon_error_profile(labelled: DataFrame, predictor: str = "combined_arrivals") -> DataFrame:
     """Baseline error by position in the forecast cycle."""
     e = F.col(predictor).cast("double") - F.col(LABEL).cast("double")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowcast.models.boosting import BoostingPreset
 from flowcast.models.store import ModelStore
-from flowcast.operators.forecast import export_forecast, fill_requests, in_template_order
+from flowcast.operators.forecast import FORECAST_FILE, export_forecast, fill_requests, in_template_order
 from flowcast.plans.features import feature_table_from
 from flowcast.plans.forecasting import ensemble_predict
 from flowcast.plans.ingest import ingest_feeds
@@ -68,7 +68,7 @@ def full_forecast_run(
         ("ingest", ingest, lambda: [f"{run_root}/feed_summary/_SUCCESS", *(feed_path(store_root, spec) for spec in FEEDS)]),
         ("features", features, lambda: [f"{features_path}/_SUCCESS"]),
         ("models", train, lambda: [f"{models.root}/manifest/v={models.current_version()}/_SUCCESS"]),
-        ("forecast", forecast, lambda: [f"{output}/rows/_SUCCESS", f"{output}/csv/_SUCCESS"]),
+        ("forecast", forecast, lambda: [f"{output}/rows/_SUCCESS", f"{output}/{FORECAST_FILE}"]),
     )
     resumed = False
     for stage, step, outputs in stages:

@@ -16,6 +16,7 @@ from flowcast.models.store import MODEL, ModelStore
 from flowcast.operators.features import FEATURES, LABEL
 from flowcast.operators.validation import METRIC_COLUMNS, N_FOLDS, blocked_folds, cv_summary, regression_metrics
 
+METRICS = "site string, fold int, role string, n_rows bigint, rmse double, mae double, r2 double"
 PREDICTIONS = "site string, fold int, role string, bucket timestamp, label bigint, prediction double"
 
 
@@ -34,13 +35,17 @@ def labelled_rows(features: DataFrame) -> DataFrame:
 
 
 def fit_models(rows: DataFrame, preset: BoostingPreset) -> DataFrame:
-    """One model per site and fold: fitted to the site's other folds, stopped on this one."""
+    """One model per site and fold: fitted to the site's other folds, stopped on this one.
+
+    A fold that has no rows of its own, or all of its site's, gets no model.
+    """
 
     def fit_one(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         site, fold = key
         held = (group["fold"] == fold).to_numpy()
-        if held.all() or not held.any():
-            raise ValueError(f"site {site}: fold {fold} has {(~held).sum()} training and {held.sum()} validation rows")
+        columns = [c.split()[0] for c in MODEL.split(", ")]
+        if held.all() or not held.any():  # a short history has no rows to train on or none to stop by
+            return pd.DataFrame(columns=columns)
         data, labels = feature_matrix(group), group["label"].to_numpy(dtype=float)
         found = fit(data[~held], labels[~held], data[held], labels[held], preset)
         trees = found.trees
@@ -48,7 +53,7 @@ def fit_models(rows: DataFrame, preset: BoostingPreset) -> DataFrame:
             site, fold, int((~held).sum()), int(held.sum()), trees.start,
             trees.features.tolist(), trees.cuts.tolist(), trees.leaves.tolist(), found.curve, found.importance,
         )
-        return pd.DataFrame([row], columns=[c.split()[0] for c in MODEL.split(", ")])
+        return pd.DataFrame([row], columns=columns)
 
     # Few small rows, but much work: an explicit number of partitions keeps them apart.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -92,7 +97,7 @@ def train_fold_models(
     preset: BoostingPreset = BoostingPreset(),
     sites: list[str] | None = None,
 ) -> DataFrame:
-    """Fits four models per site, saves them with their reports and publishes a new manifest version.
+    """Fits up to four models per site, saves them with their reports and publishes a new manifest version.
 
     With ``sites`` only those sites are built and refit; the new manifest keeps the current rows
     of every other site, so the swap of a site's models is a single manifest commit.  Returns the
@@ -113,8 +118,8 @@ def train_fold_models(
     store.save_table("fold_predictions", fold_predictions(rows, models), version)
     predictions = spark.read.schema(f"{PREDICTIONS}, v bigint").parquet(store.table_path("fold_predictions")).where(F.col("v") == version)
     store.save_table("metrics", regression_metrics(predictions).select(*METRIC_COLUMNS), version)
-    metrics = spark.read.parquet(f"{store.table_path('metrics')}/v={version}")
-    store.save_table("mean_metrics", cv_summary(metrics.withColumn("site", F.col("site").cast("string"))), version)
+    metrics = spark.read.schema(f"{METRICS}, v bigint").parquet(store.table_path("metrics")).where(F.col("v") == version)
+    store.save_table("mean_metrics", cv_summary(metrics), version)
     path = F.format_string(f"{store.root}/models/v={version}/site=%s/fold=%d".replace("%3A", ":"), "site", "fold")
     manifest = models.select("site", "fold", "n_train", "n_validation", best.alias("best_iteration"), path.alias("path"), names.alias("features"))
     if sites is not None and store.current_version() is not None:

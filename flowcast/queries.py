@@ -481,6 +481,24 @@ def retrain_site(spark: SparkSession, data_dir: str, site: str | None = None) ->
     return training.train_fold_models(spark, _features(spark, data_dir), store, sites=[site])
 
 
+def clean_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of a fresh store after one site was retrained twice and old models were removed."""
+    store = ModelStore(spark, new_work_dir(configure(spark), "cleaned-models"))
+    features = staged(_features(spark, data_dir), "features")
+    first = training.train_fold_models(spark, features, store).agg(F.min("site")).first()[0]
+    for _ in range(2):
+        training.train_fold_models(spark, features, store, sites=[first])
+    return store.remove_old_models()
+
+
+def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's validation error before and after retraining with the delivered test days."""
+    store = ModelStore(spark, new_work_dir(configure(spark), "drifting-models"))
+    training.train_fold_models(spark, staged(_features(spark, data_dir), "features"), store)
+    training.train_fold_models(spark, extend_training_data(spark, data_dir).withColumn("split", F.lit("train")), store)
+    return val.model_drift(store.metrics_of("previous"), store.metrics_of("current"))
+
+
 # --- looking back at delivered days ------------------------------------------------------------
 
 

@@ -57,6 +57,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(sc._jsc.hadoopConfiguration()).exists(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that this process has written, with all that it holds."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """The path with its storage scheme, as Spark's file sources report it; no slash at the end."""
     sc = spark.sparkContext
@@ -71,6 +77,33 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def join_files(spark: SparkSession, parts: str, target: str, header: str = "") -> None:
+    """Joins the part files that a job of this run wrote to ``parts`` into one file, and removes them.
+
+    Bytes are copied through a small buffer.  The file appears under its name when it's complete, replacing an older one.
+    """
+    sc = spark.sparkContext
+    hadoop, conf = sc._jvm.org.apache.hadoop, sc._jsc.hadoopConfiguration()
+    folder, whole, unfinished = (hadoop.fs.Path(p) for p in (parts, target, f"{parts}.joined"))
+    storage = folder.getFileSystem(conf)
+    files = [f.getPath() for f in storage.listStatus(folder) if f.getPath().getName().startswith("part-")]
+    output = storage.create(unfinished)
+    try:
+        output.write(header.encode())
+        for file in sorted(files, key=lambda f: int(f.getName().split("-")[1])):
+            part = storage.open(file)
+            try:
+                hadoop.io.IOUtils.copyBytes(part, output, conf, False)
+            finally:
+                part.close()
+    finally:
+        output.close()
+    options = sc._gateway.new_array(hadoop.fs.Options.Rename, 1)
+    options[0] = hadoop.fs.Options.Rename.OVERWRITE
+    hadoop.fs.FileContext.getFileContext(storage.getUri(), conf).rename(unfinished, whole, options)
+    storage.delete(folder, True)
+
+
 def staged(df: DataFrame, name: str, partitions: tuple[str, ...] = ()) -> DataFrame:
     """Writes ``df`` once to the shared work folder and reads it back.
 
@@ -86,7 +119,5 @@ def staged(df: DataFrame, name: str, partitions: tuple[str, ...] = ()) -> DataFr
 
 def drop_staged(spark: SparkSession) -> None:
     """Removes the folders that ``staged`` wrote in this process, once no result needs them any more."""
-    jvm = spark.sparkContext._jvm
     while _STAGED:
-        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        remove_folder(spark, _STAGED.pop())

@@ -3,16 +3,20 @@
 The training rows are made up for the test: a count that depends on two features plus noise.
 """
 
+import os
 import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowcast import queries as q
-from flowcast.models.boosting import BoostingPreset, fit
+from flowcast.models.boosting import BoostingPreset, fit, prediction_changes
 from flowcast.models.store import ModelStore
 from flowcast.operators.features import FEATURES, LABEL
+from flowcast.operators.forecast import export_forecast, fill_requests
+from flowcast.operators.validation import model_drift
 from flowcast.plans.forecasting import ensemble_predict
 from flowcast.plans.training import train_fold_models
 
@@ -55,6 +59,58 @@ def test_boosting_of_constant_and_missing_features():
     assert found.trees.predict(rows) == pytest.approx(np.full(20, 9.5)) and found.importance == [0, 0, 0]
 
 
+def test_importance_follows_the_change_in_predictions():
+    # Two levels, leaves 1, 3 | 5, 5 with 1, 1 | 2, 0 rows.  First level: 1 against 5 (1 and 2 rows), 3 against 5 (1 and 0 rows);
+    # second level: 1 against 3 (1 and 1 rows), 5 against 5.
+    changes = prediction_changes(np.array([1.0, 3, 5, 5]), np.array([1, 1, 2, 0]))
+    assert changes == pytest.approx([16 * 2 / 3, 4 / 2])
+
+
+def test_short_histories_get_the_models_they_can(spark):
+    weeks = {"one": 1, "two": 2, "S": 5}
+    feats = _features(spark, 24 * 35, tuple(weeks))
+    start = F.min("bucket").over(Window.partitionBy("site"))
+    days = F.create_map(*(F.lit(x) for site, n in weeks.items() for x in (site, 7 * n)))
+    feats = feats.withColumn("start", start).where(F.date_diff("bucket", "start") < F.element_at(days, F.col("site")) - 1).cache()
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="models-"))
+    manifest = train_fold_models(spark, feats, store, SHORT).collect()
+    assert {(r["site"], r["fold"]) for r in manifest} == {("two", 1), ("two", 2), *(("S", k) for k in range(1, 5))}
+    preds = ensemble_predict(store, feats)
+    assert {r["site"] for r in preds.where("prediction IS NULL").collect()} == {"one"}
+    requests = preds.select(F.concat_ws("_", "site", "bucket").alias("id"), "site", "bucket", F.lit(99.0).alias("value"), F.lit(0).alias("ordinal"))
+    filled = fill_requests(requests, preds).collect()
+    assert len(filled) == preds.count() and all(r["Value"] is not None for r in filled)
+    assert all(r["Value"] == 0 for r in filled if r["ID"].startswith("one"))
+
+
+def test_the_forecast_is_one_file_in_template_order(spark):
+    folder = tempfile.mkdtemp(prefix="export-")
+    filled = spark.range(5000).select(F.concat(F.lit("r"), "id").alias("ID"), (F.col("id") / 2).alias("Value"), (-F.col("id")).alias("ordinal"))
+    for _ in range(2):  # a rerun replaces the file
+        export_forecast(filled.repartition(7), folder)
+        lines = open(f"{folder}/forecast.csv").read().splitlines()
+        assert lines == ["ID,Value", *(f"r{i},{i / 2}" for i in reversed(range(5000)))]
+    assert sorted(os.listdir(folder)) == [".forecast.csv.crc", "forecast.csv", "rows"] or sorted(os.listdir(folder)) == ["forecast.csv", "rows"]
+
+
+def test_old_models_are_removed(spark):
+    feats = _features(spark, 24 * 30).cache()
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="models-"))
+    train_fold_models(spark, feats, store, SHORT)
+    for _ in range(2):
+        train_fold_models(spark, feats, store, SHORT, sites=["007"])
+    store.save_models(store.models(), store.new_version())  # a fit that stopped before its manifest
+    running = ensemble_predict(store, feats)
+    expected = {("S", "current", k) for k in range(1, 5)} | {("007", v, k) for v in ("current", "previous") for k in range(1, 5)}
+    left = store.remove_old_models().collect()
+    assert set(map(tuple, left)) == expected and len(left) == 12
+    assert running.where("prediction IS NULL").count() == 0
+    assert set(map(tuple, store.remove_old_models().collect())) == expected
+    drift = {r["site"]: r for r in model_drift(store.metrics_of("previous"), store.metrics_of("current")).collect()}
+    assert drift["007"]["change"] == 0 and drift["007"]["previous_rows"] == drift["007"]["current_rows"] > 0
+    assert drift["S"]["previous_rows"] == 0 and drift["S"]["change"] is None
+
+
 def test_training_store_and_forecast(spark):
     feats = _features(spark).cache()
     store = ModelStore(spark, tempfile.mkdtemp(prefix="models-"))

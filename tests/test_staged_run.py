@@ -30,7 +30,7 @@ def test_failure_stops_and_rerun_resumes(spark, data_root):
     assert os.path.getmtime(f"{run_root}/feed_summary/_SUCCESS") == ingested
     # A stage whose output is incomplete runs again, and so do the later ones; earlier ones don't.
     trained = os.path.getmtime(f"{run_root}/models/manifest")
-    os.remove(f"{run_root}/forecast/csv/_SUCCESS")
+    os.remove(f"{run_root}/forecast/forecast.csv")
     again = full_forecast_run(spark, raw, template, run_root, TINY).collect()
-    assert again == rows and os.path.exists(f"{run_root}/forecast/csv/_SUCCESS")
+    assert again == rows and os.path.exists(f"{run_root}/forecast/forecast.csv")
     assert os.path.getmtime(f"{run_root}/models/manifest") == trained
