@@ -20,7 +20,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowcast.session import path_exists, read_partitioned, remove_folder
+from flowcast.session import list_folders, path_exists, read_partitioned, remove_folder
 
 MANIFEST = "site string, fold int, n_train bigint, n_validation bigint, best_iteration int, path string, features array<string>"
 MANIFEST_COLUMNS = [c.split()[0] for c in MANIFEST.split(", ")]
@@ -88,9 +88,7 @@ class ModelStore:
 
     def _folders(self) -> list[tuple[str, int, int, str]]:
         """Site, version, fold and path of every model found in storage, whether a manifest names it or not."""
-        sc = self.spark.sparkContext
-        every = sc._jvm.org.apache.hadoop.fs.Path(f"{self.root}/models/v=*/site=*/fold=*")
-        paths = [f.getPath().toString() for f in every.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(every)]
+        paths = list_folders(self.spark, f"{self.root}/models/v=*/site=*/fold=*")
         parts = [re.search(r"/v=(\d+)/site=([^/]*)/fold=(\d+)$", path).groups() for path in paths]
         return [(unquote(site), int(v), int(fold), path) for (v, site, fold), path in zip(parts, paths)]
 

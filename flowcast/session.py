@@ -57,6 +57,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(sc._jsc.hadoopConfiguration()).exists(location)
 
 
+def list_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern such as ``/root/*/site=*``, in any storage that Spark can reach."""
+    every = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = every.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(every)
+    return [f.getPath().toString() for f in found or []]
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Removes a folder that this process has written, with all that it holds."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
