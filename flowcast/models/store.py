@@ -114,6 +114,11 @@ class ModelStore:
         """Rows of a report on the models of the current manifest (per site, its latest fit)."""
         return self._of_current(read_partitioned(self.spark, self.table_path(name)))
 
+    def newest_table(self, name: str) -> DataFrame:
+        """Each site's latest rows of a report that isn't about the models in use."""
+        rows = read_partitioned(self.spark, self.table_path(name))
+        return rows.join(rows.groupBy("site").agg(F.max("v").alias("v")), ["site", "v"]).drop("v")
+
     def metrics_of(self, version: str) -> DataFrame:
         """Fold metrics of each site's 'current' or 'previous' models."""
         named = self.versions().where(F.col("version") == version).select("site", "v")

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowcast.functions.times import horizon_interval
 from flowcast.operators.features import FEATURE_CTES
 from flowcast.session import join_files
 
@@ -60,6 +61,34 @@ def export_forecast(filled: DataFrame, folder: str) -> DataFrame:
     return rows
 
 
+def error_ranges(held_out: DataFrame, low: int = 10, high: int = 90) -> DataFrame:
+    """``site, interval, low_error, high_error``: two percentiles of label - prediction over held-out rows.
+
+    A percentile is the error at that share of the rows, rounded up, so at least ``high - low`` percent of the
+    errors lie within.  A site and interval have at most one row per cycle, six a day.
+    """
+    errors = F.sort_array(F.collect_list(F.col("label") - F.col("prediction")))
+    grouped = held_out.groupBy("site", horizon_interval(F.col("bucket")).alias("interval")).agg(errors.alias("errors"))
+    at = {name: F.element_at("errors", F.ceil(F.size("errors") * p / 100).cast("int")) for name, p in (("low_error", low), ("high_error", high))}
+    return grouped.select("site", "interval", *(error.alias(name) for name, error in at.items()))
+
+
+def forecast_ranges(requests: DataFrame, predictions: DataFrame, no_data: DataFrame, errors: DataFrame) -> DataFrame:
+    """``ID, Value, lower, upper``: the filled requests with the range that past errors suggest.
+
+    There is no range without a prediction, input data or past errors.
+    """
+    sure = predictions.where("prediction IS NOT NULL").join(no_data.select("site", "bucket"), ["site", "bucket"], "left_anti")
+    bounds = sure.withColumn("interval", horizon_interval(F.col("bucket"))).join(errors, ["site", "interval"]).select(
+        "site",
+        "bucket",
+        F.greatest(F.col("prediction") + F.col("low_error"), F.lit(0.0)).alias("lower"),
+        F.greatest(F.col("prediction") + F.col("high_error"), F.lit(0.0)).alias("upper"),
+    )
+    ranges = requests.select("ordinal", "site", "bucket").join(bounds, ["site", "bucket"]).select("ordinal", "lower", "upper")
+    return fill_requests(requests, predictions).join(ranges, "ordinal", "left").select("ID", "Value", "lower", "upper")
+
+
 def unmatched_requests(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Requests no test row can fill, with reason 'unknown_site' or 'no_bucket'.
 

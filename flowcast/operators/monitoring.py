@@ -9,8 +9,8 @@ from flowcast.functions.times import day_of_week
 from flowcast.operators.features import FEATURE_CTES
 
 
-def matched_estimates(estimates: DataFrame, deduped: DataFrame) -> DataFrame:
-    """Distinct messages with both times and a flight key, matched to the flight's earliest landing.
+def landed_estimates(estimates: DataFrame, deduped: DataFrame) -> DataFrame:
+    """Distinct messages with both times and a flight key, with ``arrived_at``, the flight's earliest landing.
 
     Both sides are keyed by (site, entity_id): the landing side is reduced to
     one row per flight before the join, and the blank key is excluded, so no
@@ -27,10 +27,14 @@ def matched_estimates(estimates: DataFrame, deduped: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    joined = msgs.join(landings, ["site", "entity_id"])
+    return msgs.join(landings, ["site", "entity_id"])
+
+
+def matched_estimates(estimates: DataFrame, deduped: DataFrame) -> DataFrame:
+    """Lead time and error, in minutes, of every message whose flight landed."""
     lead_min = (F.unix_seconds("arrived_at") - F.unix_seconds("issued_at")) / 60.0
     error_min = (F.unix_seconds("predicted_at") - F.unix_seconds("arrived_at")) / 60.0
-    return joined.select("site", "feed", lead_min.alias("lead_min"), error_min.alias("error_min"))
+    return landed_estimates(estimates, deduped).select("site", "feed", lead_min.alias("lead_min"), error_min.alias("error_min"))
 
 
 def estimate_error_by_lead(matched: DataFrame) -> DataFrame:

@@ -71,17 +71,23 @@ def daily_throughput(deduped: DataFrame) -> DataFrame:
 
 _VALID = r"CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
 
-#: Typed movement log, distinct movements per kind, and dense actual counts.
-MOVEMENT_CTES = f"""
-parsed_movements AS (
+
+def parsed_movements_sql(table: str) -> str:
+    """The typed movement log of a raw table."""
+    return f"""
   SELECT split_part(fn, '_', 1) AS site,
          CASE WHEN starts_with(archive, 'test/') THEN 'test' ELSE 'train' END AS split,
          coalesce(gufi, '') AS entity_id,
          {_VALID.format(c='arrival_runway_actual_time')} AS arrived_at,
          {_VALID.format(c='departure_runway_actual_time')} AS departed_at
-  FROM (SELECT *, regexp_extract(member, '[^/]*$') AS fn FROM runways)
+  FROM (SELECT *, regexp_extract(member, '[^/]*$') AS fn FROM {table})
   WHERE regexp_full_match(fn, '[^_]+_\\d{{4}}-\\d{{2}}-\\d{{2}}\\.runways_data_set\\.csv')
-    AND try_strptime(regexp_extract(fn, '_(\\d{{4}}-\\d{{2}}-\\d{{2}})\\.', 1), '%Y-%m-%d') IS NOT NULL),
+    AND try_strptime(regexp_extract(fn, '_(\\d{{4}}-\\d{{2}}-\\d{{2}})\\.', 1), '%Y-%m-%d') IS NOT NULL"""
+
+
+#: Typed movement log, distinct movements per kind, and dense actual counts.
+MOVEMENT_CTES = f"""
+parsed_movements AS ({parsed_movements_sql('runways')}),
 dedupe_movements AS (
   SELECT DISTINCT site, split, 'arrival' AS kind, entity_id, arrived_at AS event_at
   FROM parsed_movements WHERE arrived_at IS NOT NULL

@@ -22,8 +22,13 @@ def ensemble_predict(store: ModelStore, features: DataFrame) -> DataFrame:
 
     Every test row is returned.  The prediction of a site without models is null unless it is 0.
     """
-    test = features.filter(F.col("split") == "test").select("site", "bucket", *FEATURES)
-    scored = predict(test, store.models(), "site string, bucket timestamp, model_fold int, prediction double")
+    return mean_predictions(store.models(), features.filter(F.col("split") == "test"))
+
+
+def mean_predictions(models: DataFrame, rows: DataFrame) -> DataFrame:
+    """``site, bucket, prediction`` of every row, as in ``ensemble_predict``."""
+    test = rows.select("site", "bucket", *FEATURES)
+    scored = predict(test, models, "site string, bucket timestamp, model_fold int, prediction double")
     means = scored.groupBy("site", "bucket").agg(F.avg("prediction").alias("prediction"))
     rows = test.select("site", "bucket", "total_floor_arrivals", "total_floor_departures").join(means, ["site", "bucket"], "left")
     return force_no_data(rows).select("site", "bucket", "prediction")

@@ -90,22 +90,12 @@ def fold_predictions(rows: DataFrame, models: DataFrame) -> DataFrame:
     return scored.select("site", F.col("model_fold").alias("fold"), role.alias("role"), "bucket", "label", "prediction")
 
 
-def train_fold_models(
-    spark: SparkSession,
-    features: DataFrame,
-    store: ModelStore,
-    preset: BoostingPreset = BoostingPreset(),
-    sites: list[str] | None = None,
-) -> DataFrame:
-    """Fits up to four models per site, saves them with their reports and publishes a new manifest version.
+def save_fold_models(features: DataFrame, store: ModelStore, version: int, preset: BoostingPreset = BoostingPreset()) -> DataFrame:
+    """Fits up to four models per site and saves them with their reports, without putting them into use.
 
-    With ``sites`` only those sites are built and refit; the new manifest keeps the current rows
-    of every other site, so the swap of a site's models is a single manifest commit.  Returns the
-    new manifest.
+    Returns the manifest rows that would do so.
     """
-    if sites is not None:
-        features = features.filter(F.col("site").isin(*sites))
-    version = store.new_version()
+    spark = features.sparkSession
     rows = labelled_rows(features)
     store.save_models(fit_models(rows, preset), version)
     models = store.saved_models(version)
@@ -121,7 +111,26 @@ def train_fold_models(
     metrics = spark.read.schema(f"{METRICS}, v bigint").parquet(store.table_path("metrics")).where(F.col("v") == version)
     store.save_table("mean_metrics", cv_summary(metrics), version)
     path = F.format_string(f"{store.root}/models/v={version}/site=%s/fold=%d".replace("%3A", ":"), "site", "fold")
-    manifest = models.select("site", "fold", "n_train", "n_validation", best.alias("best_iteration"), path.alias("path"), names.alias("features"))
+    return models.select("site", "fold", "n_train", "n_validation", best.alias("best_iteration"), path.alias("path"), names.alias("features"))
+
+
+def train_fold_models(
+    spark: SparkSession,
+    features: DataFrame,
+    store: ModelStore,
+    preset: BoostingPreset = BoostingPreset(),
+    sites: list[str] | None = None,
+) -> DataFrame:
+    """Fits up to four models per site, saves them with their reports and publishes a new manifest version.
+
+    With ``sites`` only those sites are built and refit; the new manifest keeps the current rows
+    of every other site, so the swap of a site's models is a single manifest commit.  Returns the
+    new manifest.
+    """
+    if sites is not None:
+        features = features.filter(F.col("site").isin(*sites))
+    version = store.new_version()
+    manifest = save_fold_models(features, store, version, preset)
     if sites is not None and store.current_version() is not None:
         manifest = store.manifest().filter(~F.col("site").isin(*sites)).unionByName(manifest)
     store.publish(manifest, version)

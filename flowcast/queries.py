@@ -18,12 +18,12 @@ from flowcast.operators import movements as mov
 from flowcast.operators import series
 from flowcast.operators import features as feat
 from flowcast.operators import forecast as fc
-from flowcast.operators import delivered, monitoring, quality
+from flowcast.operators import delivered, expected, gaps, monitoring, quality
 from flowcast.operators import validation as val
 from flowcast import __version__
 from flowcast.models.boosting import BoostingPreset
 from flowcast.models.store import ModelStore
-from flowcast.plans import forecasting, ingest, run, training
+from flowcast.plans import forecasting, ingest, renewal, run, training
 from flowcast.plans.features import feature_table_from
 from flowcast.session import checkpoint_root, configure, new_work_dir, staged
 from flowcast.sources.feeds import RUNWAYS, TBFM, TFM, read_feed, table_path
@@ -341,6 +341,13 @@ def estimate_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.estimate_error_by_lead(_matched(spark, data_dir))
 
 
+def expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected arrivals per target bucket, each flight spread over buckets by the errors of past estimates."""
+    flights = staged(expected.cycle_flights(_messages(spark, data_dir)), "cycle-flights")
+    landed = monitoring.landed_estimates(_estimates(spark, data_dir), dedupe_movements(spark, data_dir))
+    return expected.expected_counts(flights, landed, predicted_counts_as_of_cycle(spark, data_dir))
+
+
 def approx_estimate_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of absolute estimate error per site and feed."""
     return monitoring.approx_estimate_error_quantiles(_matched(spark, data_dir))
@@ -369,6 +376,12 @@ def _input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return "|".join(found)
 
 
+def _store_for(spark: SparkSession, data_dir: str, variant: str = "standard", preset: BoostingPreset = BoostingPreset()) -> ModelStore:
+    configure(spark)
+    key = hashlib.sha1(f"{__version__}|{_input_fingerprint(spark, data_dir)}|{variant}|{preset}".encode()).hexdigest()[:16]
+    return ModelStore(spark, f"{checkpoint_root(spark)}/model-store-{variant}-{key}")
+
+
 def model_store(
     spark: SparkSession, data_dir: str, variant: str = "standard", preset: BoostingPreset = BoostingPreset()
 ) -> ModelStore:
@@ -377,9 +390,7 @@ def model_store(
     It lives in the session's shared checkpoint folder, keyed by the library
     version, the input files, the feature variant and the learner settings.
     """
-    configure(spark)
-    key = hashlib.sha1(f"{__version__}|{_input_fingerprint(spark, data_dir)}|{variant}|{preset}".encode()).hexdigest()[:16]
-    store = ModelStore(spark, f"{checkpoint_root(spark)}/model-store-{variant}-{key}")
+    store = _store_for(spark, data_dir, variant, preset)
     if store.current_version() is None:
         features = _honest_features(spark, data_dir) if variant == "honest" else _features(spark, data_dir)
         training.train_fold_models(spark, staged(features, "features"), store, preset)
@@ -443,6 +454,14 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.export_forecast(fc.fill_requests(_requests(spark, data_dir), preds), new_work_dir(spark, "forecast"))
 
 
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's forecast with the range that holds the actual arrivals about four times in five."""
+    features = staged(_features(spark, data_dir), "features")
+    preds = forecasting.ensemble_predict(model_store(spark, data_dir), features)
+    errors = fc.error_ranges(fold_predictions(spark, data_dir).where("role = 'validation'"))
+    return fc.forecast_ranges(_requests(spark, data_dir), preds, feat.no_data_buckets(features), errors)
+
+
 def model_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: cross-validated model RMSE against the combined-estimate and fold-mean baselines."""
     model = cv_summary(spark, data_dir).filter(F.col("role") == "validation").select("site", F.col("rmse").alias("model_rmse"))
@@ -499,6 +518,24 @@ def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return val.model_drift(store.metrics_of("previous"), store.metrics_of("current"))
 
 
+def tune_models(
+    spark: SparkSession, data_dir: str, depths: tuple[int, ...] = (4, 7), learning_rates: tuple[float, ...] = (0.05, 0.1)
+) -> DataFrame:
+    """Cross-validated error of every tree depth and learning rate per site, ranked; the ranking is stored."""
+    settings = [BoostingPreset(depth=d, learning_rate=r) for d in depths for r in learning_rates]
+    return renewal.tune_models(staged(_features(spark, data_dir), "features"), _store_for(spark, data_dir), settings)
+
+
+def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models retrained with delivered test days replace a site's current ones where they forecast its newest day better.
+
+    The models are those of a fresh store, so that forecasts from the shared one stay as they are.
+    """
+    store = ModelStore(spark, new_work_dir(configure(spark), "refreshed-models"))
+    training.train_fold_models(spark, staged(_features(spark, data_dir), "features"), store)
+    return renewal.refresh_models(extend_training_data(spark, data_dir), store)
+
+
 # --- looking back at delivered days ------------------------------------------------------------
 
 
@@ -521,6 +558,13 @@ def extend_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(delivered.extended_training_table(features, *_runway_deliveries(spark, data_dir)), "extended-training")
 
 
+def movement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a site's runway feed was silent although flights should have landed."""
+    early, late = map(mov.parse_movements, _runway_deliveries(spark, data_dir))
+    movements = mov.movement_events(early.unionByName(late))
+    return gaps.movement_gaps(movements, _snapshot(spark, data_dir), training_labels(spark, data_dir))
+
+
 # --- ingest ------------------------------------------------------------------------------------
 
 

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ("tfm_track", "tbfm_track", "runways", "request_template")
+RAW_TABLES = ("tfm_track", "tbfm_track", "runways", "runways_late", "request_template")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -3,7 +3,7 @@
 import pytest
 
 from flowcast import queries as q
-from flowcast.operators import estimates, features, forecast, monitoring, movements, quality, series, validation
+from flowcast.operators import estimates, expected, features, forecast, gaps, monitoring, movements, quality, series, validation
 
 from .helpers import assert_same_rows, duck
 
@@ -49,6 +49,8 @@ CASES = {
     "neighbour_shifts_cycle": (q.neighbour_shifts_cycle, features.NEIGHBOUR_SHIFTS_CYCLE_SQL),
     "feed_coverage": (q.feed_coverage, estimates.FEED_COVERAGE_SQL),
     "estimate_error_by_lead": (q.estimate_error_by_lead, monitoring.ESTIMATE_ERROR_BY_LEAD_SQL),
+    "expected_counts": (q.expected_counts, expected.EXPECTED_COUNTS_SQL),
+    "movement_gaps": (q.movement_gaps, gaps.MOVEMENT_GAPS_SQL),
     "arrival_profile": (q.arrival_profile, monitoring.ARRIVAL_PROFILE_SQL),
 }
 

@@ -5,6 +5,7 @@ The training rows are made up for the test: a count that depends on two features
 
 import os
 import tempfile
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from flowcast.operators.features import FEATURES, LABEL
 from flowcast.operators.forecast import export_forecast, fill_requests
 from flowcast.operators.validation import model_drift
 from flowcast.plans.forecasting import ensemble_predict
+from flowcast.plans.renewal import refresh_models, tune_models
 from flowcast.plans.training import train_fold_models
 
 SHORT = BoostingPreset(max_trees=12, depth=3, patience=3, max_bins=32)
@@ -160,3 +162,35 @@ def test_models_beat_the_mean_of_the_given_data(spark, data_root):
     ranks = q.mean_importance_ranking(spark, f"{data_root}/sf0.01").where("site = 'QALT'").orderBy("rank").collect()
     assert [r["rank"] for r in ranks] == list(range(1, 23))
     assert all(a["importance"] >= b["importance"] for a, b in zip(ranks, ranks[1:]))
+
+
+def test_tuning_ranks_settings_and_leaves_models_in_use(spark):
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="tuned-"))
+    features = _features(spark).cache()
+    before = sorted(map(tuple, train_fold_models(spark, features, store, SHORT).collect()))
+    rare = features.where("site = 'S'").limit(5).withColumn("site", F.lit("RARE"))  # one week: nothing to validate on
+    settings = [SHORT, replace(SHORT, depth=1), replace(SHORT, learning_rate=0.2)]
+    rows = tune_models(features.unionByName(rare), store, settings).collect()
+    assert {(r["site"], r["rank"]) for r in rows} == {(s, k) for s in ("S", "007", "RARE") for k in (1, 2, 3)}
+    for site in ("S", "007"):
+        own = sorted((r for r in rows if r["site"] == site), key=lambda r: r["rank"])
+        assert [r["rmse"] for r in own] == sorted(r["rmse"] for r in own)
+    assert all(r["rmse"] is None for r in rows if r["site"] == "RARE")
+    assert sorted(map(tuple, store.manifest().collect())) == before
+    validated = store.table("metrics").where("role = 'validation' AND site = 'S'").agg(F.avg("rmse")).first()[0]
+    assert [r["rmse"] for r in rows if (r["site"], r["depth"], r["learning_rate"]) == ("S", 3, 0.05)] == [pytest.approx(validated)]
+
+
+def test_new_models_are_used_only_where_they_forecast_better(spark):
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="refreshed-"))
+    features = _features(spark, sites=("S", "007", "NEW")).cache()
+    # Site S was learned from wrong labels and 007 from the right ones; NEW has no models yet.
+    wrong = features.where("site != 'NEW'").withColumn(LABEL, F.when(F.col("site") == "S", F.col(LABEL) + 40).otherwise(F.col(LABEL)))
+    train_fold_models(spark, wrong, store, replace(SHORT, max_trees=60, learning_rate=0.2))
+    before = {(r["site"], r["fold"]): r["path"] for r in store.manifest().collect()}
+    right = F.col("combined_arrivals") * 2 + F.col("day_of_week")
+    rows = refresh_models(features.withColumn(LABEL, F.coalesce(F.col(LABEL), right)), store, replace(SHORT, max_trees=2)).collect()
+    assert {r["site"]: r["replaced"] for r in rows} == {"S": True, "007": False, "NEW": True}
+    assert all(r["n_rows"] > 0 and (r["current_rmse"] is None) == (r["site"] == "NEW") for r in rows)
+    after = {(r["site"], r["fold"]): r["path"] for r in store.manifest().collect()}
+    assert {site for site, fold in after if after[site, fold] != before.get((site, fold))} == {"S", "NEW"} and len(after) == 12
