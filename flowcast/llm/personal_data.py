@@ -129,7 +129,8 @@ def _votes(kind: str, m: Column) -> list[Column]:
 
 
 def _border(char: Column) -> Column:
-    return F.when(char.isNull() | (char == ""), "edge").when(char.rlike(r"\s"), "space").when(char.rlike(r"\w"), "word").otherwise("mark")
+    """What a candidate borders on; ends of lines and of texts are the same, so a line can be searched on its own."""
+    return F.when(char.isNull() | char.isin("", "\n"), "edge").when(char.rlike(r"\s"), "space").when(char.rlike(r"\w"), "word").otherwise("mark")
 
 
 def candidates(text: Column) -> Column:

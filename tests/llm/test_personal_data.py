@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from flowcast.llm.personal_data import _running_total, estimate_reliabilities, find_personal_data, redact, summarize
+from flowcast.llm.personal_data import _running_total, candidates, estimate_reliabilities, find_personal_data, redact, summarize
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -77,3 +77,11 @@ def test_redaction_leaves_clean_texts_alone(spark):
         ("mail [EMAIL], or [IP]\nno data", 1), ("nothing here 12\n", 2), (None, 3), ("", 4), ("[EMAIL]", 5)
     ]
     assert redact(got.limit(0)).count() == 0
+
+
+def test_lines_are_searched_alike_on_their_own_and_in_a_text(spark):
+    lines = ["her number is 123-45-6789", "078-05-1120", "call (555) 010-9999 or mail a.b@x.com", ""]
+    def features(texts):
+        rows = spark.createDataFrame([(t,) for t in texts], "text string").select(F.explode(candidates(F.col("text"))).alias("c"))
+        return sorted((r["kind"], r["features"]) for r in rows.select("c.kind", "c.features").collect())
+    assert features(["\n".join(lines)]) == features(lines) != []
