@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flowcast.llm.host_rules import host_verdicts, judge_documents
 from flowcast.llm.language_id import fit, identify, train
 from flowcast.llm.masked_lm import OFFSETS, OUTSIDE, UNITS, Network, Tree, ending_unit, score_documents
+from flowcast.llm.masked_lm import train as train_network
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -106,6 +107,15 @@ def test_words_at_all_places_are_learned(spark):
     assert all(r["per_token"] > -0.5 for r in score_documents(table).collect())
 
 
+def test_every_word_is_learned_from(spark):
+    texts = spark.createDataFrame([(np.array([k, k + 1, k + 2], np.uint16).tobytes(),) for k in range(0, 300, 3)], "units binary")
+    tree = Tree.of(np.arange(1.0, UNITS + 1))
+    learned = train_network(texts, tree, copies=1, rounds=1, rate=0.2)
+    # A first node on a unit's way changes only if that unit, or the one beside it in the tree, was learned from.
+    first = tree.nodes[tree.first[np.arange(300)]]
+    assert (learned.output[first] != Network.initial(tree).output[first]).any(axis=1).all()
+
+
 def test_rejection_does_not_depend_on_the_sampled_rows():
     rng = np.random.default_rng(5)
     shares = rng.random((600, 64), dtype=np.float32)
