@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowcast.functions.text import is_missing, is_missing_token
 from flowcast.functions.times import is_junk_time, parse_time
+from flowcast.session import staged
 from flowcast.sources.feeds import PROVENANCE, FeedSpec, daily_rows, time_columns_of, with_file_info
 
 CATALOG_COLUMNS = ["feed", "archive", "member", "file_name", "site", "file_date", "split", "is_daily", "row_count"]
@@ -123,10 +124,17 @@ def late_delivery_rows(feeds: list[tuple[FeedSpec, DataFrame]]) -> DataFrame:
 
 
 def repeated_feed_rows(feeds: list[tuple[FeedSpec, DataFrame]]) -> DataFrame:
-    """Rows of daily files that occur more than once, identical in every column (null equals null)."""
+    """Rows of daily files that occur more than once, identical in every column (null equals null).
+
+    Most rows occur once, so rows are counted by a hash first, which takes a task much less memory than
+    whole rows do.  Only rows whose hash occurs again are compared in full.
+    """
     parts = []
     for spec, raw in feeds:
-        rows = daily_rows(raw, spec)
+        rows = daily_rows(raw, spec).withColumn("row_hash", F.xxhash64(*raw.columns))
+        seen_again = rows.groupBy("row_hash").agg(F.count("*").alias("n")).where("n >= 2").select("row_hash")
+        # Stored, so that its size is known when the join is planned.
+        rows = rows.join(staged(seen_again, "repeated-hashes"), "row_hash", "left_semi")
         groups = rows.groupBy(*raw.columns, "site").agg(F.count("*").alias("copies"))
         parts.append(
             groups.filter(F.col("copies") >= 2).select(F.lit(spec.feed).alias("feed"), "site", "member", "gufi", "copies")

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowcast import queries as q
+from flowcast.operators import quality
 from flowcast.plans.ingest import ingest_feeds, reingest_partitions
-from flowcast.sources.feeds import FEEDS, TBFM, file_name, read_feed, site_of
+from flowcast.sources.feeds import FEEDS, RUNWAYS, TBFM, file_name, read_feed, site_of
 
 TOKENS = {"NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "#N/A", "<NA>"}
 SUFFIX = {"tfm_track": "TFM_track_data_set", "tbfm_track": "TBFM_data_set", "runways": "runways_data_set"}
@@ -114,3 +115,13 @@ def test_numeric_site_names_stay_text(spark, tmp_path):
     raw = spark.createDataFrame([(f"g{i}", "", "", "", "", "test/archive_test.zip", member) for i in range(50)], columns)
     rows = ingest_feeds(spark, [(TBFM, raw)], str(tmp_path)).collect()
     assert [tuple(r) for r in rows] == [("tbfm", "test", "007", 1, 50)] and isinstance(rows[0]["site"], str)
+
+
+def test_only_rows_with_a_repeated_hash_are_compared_in_full(spark):
+    day = "QAAA/QAAA_2022-09-01.runways_data_set.csv"
+    times = [("a", None), (None, "a"), ("b", None), ("b", None)]  # nulls don't count in a hash, but tell rows apart
+    rows = [("f", *t, "train/a.zip", day) for t in times]
+    table = spark.createDataFrame(rows, "gufi string, timestamp string, acid string, archive string, member string")
+    found = quality.repeated_feed_rows([(RUNWAYS, table)])
+    assert [tuple(r) for r in found.collect()] == [("runways", "QAAA", day, "f", 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
