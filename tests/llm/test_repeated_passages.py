@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 
-from flowcast.llm.repeated_passages import cut_repeats, runs_of
+import pyarrow as pa
+
+from flowcast.llm.repeated_passages import RUNS_AT_ONCE, _runs, cut_repeats, runs_of
 
 
 def plain_cut(texts, length):
@@ -59,3 +61,26 @@ def test_runs_cover_every_start_once():
     text = ("the same words again and " * 20).encode()
     starts = [s for _, _, a, n in runs_of(text, 40, 20) for s in range(a, a + n - 39)]
     assert starts == list(range(len(text) - 39))
+
+
+class Segments:
+    """Stands for a table: applies a function to one batch of rows."""
+
+    def __init__(self, batch):
+        self.batch = batch
+
+    def select(self, *names):
+        return self
+
+    def mapInArrow(self, function, schema):
+        return function(iter([self.batch]))
+
+
+def test_runs_are_handed_on_in_small_batches():
+    rng = random.Random(3)
+    texts = [rng.randbytes(4000) for _ in range(500)]
+    n = len(texts)
+    batch = pa.RecordBatch.from_pydict({"key": [b"k"] * n, "part": pa.array([0] * n, pa.int32()), "asks": [True] * n, "data": texts})
+    sizes = [b.num_rows for b in _runs(Segments(batch), 40, 20)]
+    assert sum(sizes) == sum(1 for t in texts for _ in runs_of(t, 40, 20))
+    assert len(sizes) > 1 and max(sizes) <= RUNS_AT_ONCE
